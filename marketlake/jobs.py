@@ -26,6 +26,8 @@ from marketlake.plans import tickers as ticker_plans
 from marketlake.sources.archives import ARCHIVE_SCAN_COLUMNS, scan_archives
 from marketlake.sources.tables import read_table
 from marketlake.sources.tickers import named_tickers, positional_tickers
+from marketlake.streaming import filings as filing_streams
+from marketlake.streaming import prices as price_streams
 from marketlake.work import run_dir
 
 AS_OF = "2025-05-12"
@@ -459,3 +461,57 @@ def reporting_period_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Reporting period and routing labels of every run date."""
     runs = _t(spark, tables_dir, "price_replies").select("run_date").distinct()
     return runs.select("run_date", *period_labels(F.col("run_date")))
+
+
+# --------------------------------------------------------------- streaming
+
+
+def filing_ingest_stream(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Incremental filing load: landed archive files streamed, decoded and upserted.
+
+    Processes every file available now, then stops; rerunning with the same
+    ``out_dir`` resumes from its checkpoint.
+    """
+    out_dir = out_dir or run_dir(spark, "filing-stream")
+    archives = filing_streams.read_archive_stream(spark, tables_dir, table_file="filing_archives.parquet")
+    query = filing_streams.start_filing_ingest_stream(
+        archives, _t(spark, tables_dir, "filing_store"), out_dir, f"{out_dir}/checkpoint"
+    )
+    query.awaitTermination()
+    return filing_streams.stream_result(spark, out_dir)
+
+
+def _reply_stream(spark, tables_dir):
+    return price_streams.read_reply_stream(spark, tables_dir, "price_replies.parquet")
+
+
+def price_ingest_stream(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Incremental bar load: replies streamed and merged into final bars."""
+    out_dir = out_dir or run_dir(spark, "price-stream")
+    queries = price_streams.start_price_ingest_stream(
+        _reply_stream(spark, tables_dir), out_dir, f"{out_dir}/checkpoint"
+    )
+    for q in queries:
+        q.awaitTermination()
+    return price_streams.current_bars(spark, out_dir)
+
+
+def market_turnover_stream(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Daily market turnover kept current as bars are revised or arrive late."""
+    out_dir = out_dir or run_dir(spark, "turnover-stream")
+    queries = price_streams.start_price_ingest_stream(
+        _reply_stream(spark, tables_dir), out_dir, f"{out_dir}/checkpoint", with_turnover=True
+    )
+    for q in queries:
+        q.awaitTermination()
+    return price_streams.current_turnover(spark, out_dir)
+
+
+def fetch_rate_windows(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Replies per symbol and UTC hour of fetch time, from the reply stream."""
+    out_dir = out_dir or run_dir(spark, "fetch-rate")
+    query = price_streams.start_fetch_rate_windows(
+        _reply_stream(spark, tables_dir), out_dir, f"{out_dir}/checkpoint"
+    )
+    query.awaitTermination()
+    return price_streams.current_fetch_rates(spark, out_dir)
