@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 
 from marketlake.functions import period_labels
 from marketlake.operators import bars as bar_ops
+from marketlake.operators import correlation as corr_ops
+from marketlake.operators import models as model_ops
 from marketlake.operators import filings as filing_ops
 from marketlake.operators import prices as price_ops
 from marketlake.operators import report as report_ops
@@ -515,3 +517,38 @@ def fetch_rate_windows(spark: SparkSession, tables_dir: str, out_dir: str | None
     )
     query.awaitTermination()
     return price_streams.current_fetch_rates(spark, out_dir)
+
+
+# ------------------------------------------------------------- correlation
+
+
+def return_correlation_top_peers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each ticker's three most correlated peers by daily returns."""
+    return corr_ops.return_correlation_top_peers(_returns(spark, tables_dir))
+
+
+def correlation_peer_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Peer groups: tickers connected by strongly correlated daily returns."""
+    return corr_ops.correlation_peer_groups(_returns(spark, tables_dir))
+
+
+# ------------------------------------------------------------------ models
+
+
+def sector_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Predict each filing ticker's sector group from the concepts it reports."""
+    return model_ops.sector_classifier(_filings(spark, tables_dir), _t(spark, tables_dir, "issuers"))
+
+
+def issuer_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Peer clusters of issuers by financial ratios and price behaviour."""
+    bars = _bars(spark, tables_dir)
+    features = model_ops.issuer_features(
+        _filings(spark, tables_dir), bar_ops.daily_returns(bars), bar_ops.split_adjusted_closes(bars)
+    )
+    return model_ops.issuer_clusters(features)
+
+
+def bar_anomaly_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each bar scored against its ticker's recent normal behaviour."""
+    return model_ops.bar_anomaly_scores(_bars(spark, tables_dir))
