@@ -18,13 +18,23 @@ from pyspark.sql import functions as F
 from marketlake.functions import normalize_label
 from marketlake.operators.prices import positive, usable
 
-BY_DATE = Window.partitionBy("ticker").orderBy("bar_date")
-RUNNING = BY_DATE.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-LATER = (
-    Window.partitionBy("ticker")
-    .orderBy(F.desc("bar_date"))
-    .rowsBetween(Window.unboundedPreceding, -1)
-)
+def by_date():
+    """Each ticker's bars in date order."""
+    return Window.partitionBy("ticker").orderBy("bar_date")
+
+
+def running():
+    """From a ticker's first bar up to the current one."""
+    return by_date().rowsBetween(Window.unboundedPreceding, Window.currentRow)
+
+
+def later():
+    """All of a ticker's bars after the current one (as a running frame, newest first)."""
+    return (
+        Window.partitionBy("ticker")
+        .orderBy(F.desc("bar_date"))
+        .rowsBetween(Window.unboundedPreceding, -1)
+    )
 
 
 def counted_bars(bars: DataFrame) -> DataFrame:
@@ -39,7 +49,7 @@ def daily_returns(bars: DataFrame) -> DataFrame:
     when that is above zero.  Gaps in days do not matter.
     """
     c = counted_bars(bars)
-    prev = F.lag("close_price").over(BY_DATE)
+    prev = F.lag("close_price").over(by_date())
     split = F.col("stock_splits")
     prev_close = F.when(positive(split), prev / split).otherwise(prev)
     out = c.select(
@@ -58,7 +68,7 @@ def split_adjusted_closes(bars: DataFrame) -> DataFrame:
     including bars whose close does not count.
     """
     split = F.col("stock_splits")
-    factor = F.product(F.when(positive(split), split)).over(LATER)
+    factor = F.product(F.when(positive(split), split)).over(later())
     with_factor = bars.withColumn("adj_factor", F.coalesce(factor, F.lit(1.0)))
     c = counted_bars(with_factor)
     return c.select(
@@ -72,7 +82,7 @@ def split_adjusted_closes(bars: DataFrame) -> DataFrame:
 
 def _trailing(n: int, start_offset: int = 0):
     end = -start_offset
-    return BY_DATE.rowsBetween(-(n - 1) - start_offset, end)
+    return by_date().rowsBetween(-(n - 1) - start_offset, end)
 
 
 def moving_averages(adjusted: DataFrame) -> DataFrame:
@@ -113,7 +123,7 @@ def monthly_ohlcv(bars: DataFrame) -> DataFrame:
 
 def volume_spikes(bars: DataFrame, n: int = 20, factor: float = 5.0) -> DataFrame:
     """Days whose volume is at least ``factor`` times the mean of the previous n bars."""
-    w = BY_DATE.rowsBetween(-n, -1)
+    w = by_date().rowsBetween(-n, -1)
     avg = F.when(F.count("volume").over(w) == n, F.avg("volume").over(w))
     with_avg = bars.select("ticker", "bar_date", "volume", avg.alias(f"avg{n}"))
     a = F.col(f"avg{n}")
@@ -162,7 +172,7 @@ def top_movers_daily(returns: DataFrame, k: int = 5) -> DataFrame:
 
 def max_drawdown(adjusted: DataFrame) -> DataFrame:
     """Deepest fall from a running peak of the adjusted close, with its dates."""
-    peak = F.max("adj_close").over(RUNNING)
+    peak = F.max("adj_close").over(running())
     with_peak = adjusted.select("ticker", "bar_date", "adj_close", peak.alias("peak"))
     dd = with_peak.select(
         "ticker",

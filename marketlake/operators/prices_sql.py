@@ -6,8 +6,24 @@ suite runs them in DuckDB and compares the Spark results row for row; they
 are specifications, not the implementation.
 """
 
+# The replies with every double passed through text once: Parquet statistics
+# leave NaN out, and DuckDB's planner would otherwise fold NaN tests to false.
+REPLIES_CTE = r"""
+replies AS (
+    SELECT fetch_id, fetched_at, run_date, symbol, bar_date,
+           TRY_CAST(open_price::VARCHAR AS DOUBLE) AS open_price,
+           TRY_CAST(high_price::VARCHAR AS DOUBLE) AS high_price,
+           TRY_CAST(low_price::VARCHAR AS DOUBLE) AS low_price,
+           TRY_CAST(close_price::VARCHAR AS DOUBLE) AS close_price,
+           TRY_CAST(adj_close::VARCHAR AS DOUBLE) AS adj_close,
+           TRY_CAST(volume::VARCHAR AS DOUBLE) AS volume,
+           TRY_CAST(dividends::VARCHAR AS DOUBLE) AS dividends,
+           TRY_CAST(stock_splits::VARCHAR AS DOUBLE) AS stock_splits
+    FROM price_replies
+)"""
+
 # Final bars: one row per (ticker, bar_date), the latest fetch winning.
-FINAL_BARS_CTE = r"""
+FINAL_BARS_CTE = REPLIES_CTE + r""",
 conformed AS (
     SELECT fetch_id, fetched_at, run_date,
            regexp_replace(symbol, '\.JK$', '') AS ticker,
@@ -17,7 +33,7 @@ conformed AS (
            TRY_CAST(trunc(volume) AS BIGINT) AS volume,
            coalesce(dividends, 0.0) AS dividends,
            coalesce(stock_splits, 0.0) AS stock_splits
-    FROM price_replies
+    FROM replies
     WHERE symbol LIKE '%.JK' AND volume IS NOT NULL AND NOT isnan(volume)
 ),
 once AS (
@@ -81,13 +97,13 @@ SELECT fetch_id, fetched_at,
 FROM (WITH """ + FINAL_BARS_CTE + r""" SELECT * FROM conformed)
 """
 
-PRICE_REJECTS = r"""
+PRICE_REJECTS = "WITH " + REPLIES_CTE + r"""
 SELECT fetch_id, symbol, bar_date, run_date,
        CASE WHEN symbol NOT LIKE '%.JK' THEN 'bad_symbol'
             WHEN NOT regexp_full_match(substr(bar_date, 1, 10), '[0-9]{4}-[0-9]{2}-[0-9]{2}')
                  OR try_strptime(substr(bar_date, 1, 10), '%Y-%m-%d') IS NULL THEN 'bad_date'
             WHEN volume IS NULL OR isnan(volume) THEN 'missing_volume' END AS reason
-FROM price_replies
+FROM replies
 WHERE symbol NOT LIKE '%.JK'
    OR NOT regexp_full_match(substr(bar_date, 1, 10), '[0-9]{4}-[0-9]{2}-[0-9]{2}')
    OR try_strptime(substr(bar_date, 1, 10), '%Y-%m-%d') IS NULL
@@ -116,8 +132,8 @@ named AS (
 ),
 named_tickers AS (SELECT line_no, ticker FROM named WHERE ticker IS NOT NULL AND ticker <> '')"""
 
-MISSING_PRICE_TICKERS = "WITH " + NAMED_TICKERS_CTE + r""",
-runs AS (SELECT DISTINCT run_date FROM price_replies),
+MISSING_PRICE_TICKERS = "WITH " + REPLIES_CTE + ", " + NAMED_TICKERS_CTE + r""",
+runs AS (SELECT DISTINCT run_date FROM replies),
 listed AS (SELECT DISTINCT ticker FROM named_tickers),
 outcome AS (
     SELECT run_date, symbol,
@@ -126,7 +142,7 @@ outcome AS (
                 OR NOT regexp_full_match(substr(bar_date, 1, 10), '[0-9]{4}-[0-9]{2}-[0-9]{2}')
                 OR try_strptime(substr(bar_date, 1, 10), '%Y-%m-%d') IS NULL
                 OR volume IS NULL OR isnan(volume)) AS n_rejected
-    FROM price_replies GROUP BY run_date, symbol
+    FROM replies GROUP BY run_date, symbol
 )
 SELECT r.run_date, l.ticker, coalesce(o.n_rejected, 0) > 0 AS rejected
 FROM runs r CROSS JOIN listed l
@@ -134,17 +150,17 @@ LEFT JOIN outcome o ON o.run_date = r.run_date AND o.symbol = l.ticker || '.JK'
 WHERE coalesce(o.n_ok, 0) = 0
 """
 
-DUPLICATE_REPLIES = r"""
+DUPLICATE_REPLIES = "WITH " + REPLIES_CTE + r"""
 SELECT fetch_id, any_value(symbol) AS symbol, any_value(bar_date) AS bar_date,
        any_value(run_date) AS run_date, count(*)::INT AS n_copies
-FROM price_replies GROUP BY fetch_id HAVING count(*) >= 2
+FROM replies GROUP BY fetch_id HAVING count(*) >= 2
 """
 
-LATE_REPLIES = r"""
-WITH once AS (
+LATE_REPLIES = "WITH " + REPLIES_CTE + r""",
+once AS (
     SELECT DISTINCT fetch_id, regexp_replace(symbol, '\.JK$', '') AS ticker,
            try_strptime(substr(bar_date, 1, 10), '%Y-%m-%d')::DATE AS bar_date, run_date
-    FROM price_replies
+    FROM replies
     WHERE regexp_full_match(substr(bar_date, 1, 10), '[0-9]{4}-[0-9]{2}-[0-9]{2}')
 )
 SELECT fetch_id, ticker, bar_date, run_date, (run_date - bar_date)::INT AS lag_days,
@@ -303,8 +319,8 @@ FROM r JOIN m USING (ticker) JOIN mad USING (ticker)
 WHERE m.n >= 20 AND mad.mad > 0 AND abs((r.ret - m.m) / (1.4826 * mad.mad)) > 6
 """
 
-REPORTING_PERIOD_LABELS = r"""
-WITH runs AS (SELECT DISTINCT run_date FROM price_replies),
+REPORTING_PERIOD_LABELS = "WITH " + REPLIES_CTE + r""",
+runs AS (SELECT DISTINCT run_date FROM replies),
 p AS (
     SELECT run_date,
            strftime(run_date - INTERVAL 3 MONTH, '%Y') AS tahun,

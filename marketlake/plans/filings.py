@@ -25,7 +25,7 @@ from marketlake.operators.store import (
     period_base,
     scheduled_base,
 )
-from marketlake.sinks.files import write_text_files
+from marketlake.sinks.files import safe_name, write_text_files
 from marketlake.sinks.tables import land, replace_partitions
 from marketlake.sources.archives import period_filter, scan_archives
 from marketlake.sources.tickers import distinct_tickers
@@ -150,7 +150,7 @@ def export_filing_json(listing: DataFrame, out_root: str) -> DataFrame:
     Each file holds one UTF-8 JSON object (file_info, ticker, tahun,
     triwulan, facts, processed_date) with non-ASCII text written as is.
     Returns one row per file: ticker, tahun, triwulan, file_name, n_facts,
-    file_size.
+    file_size.  Keys that are not plain names (such as '..') are not written.
     """
     decoded = decode_archives(
         scan_archives(listing).select(
@@ -169,7 +169,8 @@ def export_filing_json(listing: DataFrame, out_root: str) -> DataFrame:
         F.to_json(doc).alias("text"),
     )
     landed = materialize(rows)
-    written = write_text_files(landed, out_root)
+    named = safe_name(F.col("tahun")) & safe_name(F.col("triwulan")) & safe_name(F.col("ticker"))
+    written = write_text_files(landed.where(named), out_root)
     written.count()
     return landed.select(*FILING_KEY, "file_name", "n_facts", "file_size")
 

@@ -14,6 +14,7 @@ import sys
 import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -27,15 +28,14 @@ def _writer(root: str):
         made = set()
         for batch in batches:
             rel_paths = batch.column("rel_path").to_pylist()
-            texts = batch.column("text").to_pylist()
+            payloads = batch.column("data").to_pylist()
             sizes = []
-            for rel, text in zip(rel_paths, texts):
+            for rel, data in zip(rel_paths, payloads):
                 target = f"{base.rstrip('/')}/{rel}"
                 folder = target.rsplit("/", 1)[0]
                 if folder not in made:
                     filesystem.create_dir(folder, recursive=True)
                     made.add(folder)
-                data = text.encode("utf-8")
                 with filesystem.open_output_stream(target) as out:
                     out.write(data)
                 sizes.append(len(data))
@@ -47,12 +47,22 @@ def _writer(root: str):
     return write_batches
 
 
-def write_text_files(rows: DataFrame, root: str) -> DataFrame:
-    """Write column ``text`` of each row to ``<root>/<rel_path>`` as UTF-8.
+def safe_name(col) -> "F.Column":
+    """True when a value can be one path segment: a plain name, never '.' or '..'."""
+    return col.rlike(r"^[A-Za-z0-9_][A-Za-z0-9._ -]*$") & ~col.isin(".", "..")
+
+
+def write_files(rows: DataFrame, root: str) -> DataFrame:
+    """Write the bytes in column ``data`` of each row to ``<root>/<rel_path>``.
 
     Returns (rel_path, bytes_written) per file, lazily: run an action on it.
     """
     schema = T.StructType(
         [T.StructField("rel_path", T.StringType()), T.StructField("bytes_written", T.LongType())]
     )
-    return rows.select("rel_path", "text").mapInArrow(_writer(root), schema)
+    return rows.select("rel_path", "data").mapInArrow(_writer(root), schema)
+
+
+def write_text_files(rows: DataFrame, root: str) -> DataFrame:
+    """Write column ``text`` of each row to ``<root>/<rel_path>`` as UTF-8."""
+    return write_files(rows.select("rel_path", F.encode("text", "UTF-8").alias("data")), root)

@@ -15,8 +15,7 @@ def duck(tables_dir: str) -> duckdb.DuckDBPyConnection:
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
     for name in VIEWS:
-        # Loaded as tables: row-group pruning over Parquet statistics mishandles NaN.
-        con.execute(f"CREATE TABLE {name} AS SELECT * FROM '{tables_dir}/{name}.parquet'")
+        con.execute(f"CREATE VIEW {name} AS SELECT * FROM '{tables_dir}/{name}.parquet'")
     return con
 
 
