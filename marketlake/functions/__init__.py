@@ -1,6 +1,6 @@
 """Column expressions shared by the operators (all JVM-side, codegen friendly)."""
 
-from marketlake.functions.text import amount, is_plain_number, ustrip, normalize_label
+from marketlake.functions.text import amount, fact_key, is_plain_number, ustrip, normalize_label
 from marketlake.functions.periods import (
     reporting_period,
     period_labels,
@@ -15,6 +15,7 @@ from marketlake.functions.sums import sum_if_exists
 
 __all__ = [
     "amount",
+    "fact_key",
     "is_plain_number",
     "ustrip",
     "normalize_label",

@@ -109,6 +109,20 @@ def sector_metrics(filings_with_sector: DataFrame, metrics=None) -> DataFrame:
     )
 
 
+def split_by_sector(filings_with_sector: DataFrame) -> dict[str, DataFrame]:
+    """One frame per sector group (lazy filters over the same input)."""
+    groups = [*SPECIAL_SECTORS, OTHER_SECTOR]
+    return {g: filings_with_sector.where(F.col("sector") == g) for g in groups}
+
+
+def combine_sectors(parts: list[DataFrame]) -> DataFrame:
+    """Union per-sector report frames into the final report (same rows as one pass)."""
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part, allowMissingColumns=True)
+    return out
+
+
 def facts_to_columns(filings: DataFrame, columns=None) -> DataFrame:
     """Pivot chosen fact keys into typed columns, one row per filing, ticker as emiten."""
     columns = columns or FACT_COLUMNS

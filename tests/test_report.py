@@ -42,10 +42,7 @@ def test_sector_split_and_combine_equals_one_pass(spark):
     tables = data_dir("sf0.01")
     one_pass = jobs.sector_metrics(spark, tables)
     filings = jobs._filings_with_sector(spark, tables)
-    parts = None
-    for sector in [*ops.SPECIAL_SECTORS, ops.OTHER_SECTOR]:
-        part = ops.sector_metrics(filings.where(F.col("sector") == sector))
-        parts = part if parts is None else parts.unionByName(part, allowMissingColumns=True)
+    parts = ops.combine_sectors([ops.sector_metrics(p) for p in ops.split_by_sector(filings).values()])
     assert sorted(map(tuple, parts.collect())) == sorted(map(tuple, one_pass.collect()))
     keys = one_pass.groupBy("emiten", "tahun", "triwulan").count()
     assert keys.where("count > 1").count() == 0
