@@ -125,11 +125,7 @@ def fact_value_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def approx_distinct_fact_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Approximate distinct fact keys per period, with the exact filing count."""
-    facts = filing_facts(spark, tables_dir)
-    return facts.groupBy("tahun", "triwulan").agg(
-        F.approx_count_distinct("fact_key", 0.01).cast("double").alias("approx_keys"),
-        F.countDistinct("ticker").alias("n_filings"),
-    )
+    return filing_ops.approx_distinct_fact_keys(_winners(spark, tables_dir))
 
 
 # ------------------------------------------------------------------- store

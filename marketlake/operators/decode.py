@@ -33,6 +33,8 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
+from marketlake.work import spread_small
+
 # Executors get this module's code with the task, so the package need not be
 # installed on them.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -207,19 +209,6 @@ def _decoder(mode: str, passthrough: list[str]):
     return decode_batches
 
 
-def spread(archives: DataFrame) -> DataFrame:
-    """Spread a listing that arrives in fewer splits than the cluster has cores.
-
-    Large landing tables arrive in many scan splits and are decoded where they
-    are read; a small listing in one split would otherwise be decoded by a
-    single task.  Only then is it worth moving the bytes once.
-    """
-    cores = archives.sparkSession.sparkContext.defaultParallelism
-    if archives.isStreaming or archives.rdd.getNumPartitions() >= cores:
-        return archives
-    return archives.repartition(cores)
-
-
 def decode_archives(archives: DataFrame, mode: str = SCHEDULED) -> DataFrame:
     """One row per archive with member, status, instance_bytes, n_keys and elements.
 
@@ -229,7 +218,7 @@ def decode_archives(archives: DataFrame, mode: str = SCHEDULED) -> DataFrame:
     """
     if mode not in (SCHEDULED, STANDALONE):
         raise ValueError(f"unknown member rule {mode!r}")
-    archives = spread(archives)
+    archives = spread_small(archives)
     passthrough = [f for f in archives.schema.fields if f.name != "content"]
     schema = T.StructType(passthrough + DECODED_FIELDS)
     return archives.mapInArrow(_decoder(mode, [f.name for f in passthrough]), schema)

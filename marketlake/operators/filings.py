@@ -229,3 +229,27 @@ def fact_value_profile(facts: DataFrame) -> DataFrame:
         (F.sum("n_values") - F.sum("n_empty") - F.sum("n_numeric")).alias("n_text"),
         F.coalesce(F.max("max_chars"), F.lit(0)).cast("int").alias("max_chars"),
     )
+
+
+def approx_distinct_fact_keys(winners: DataFrame, lg_config_k: int = 14) -> DataFrame:
+    """Approximate distinct fact keys per period, with the exact count of filings.
+
+    Each filing's keys go into an HLL sketch on the winners' own partitioning
+    (no shuffle); the sketches of a period are then unioned, so only one small
+    sketch per filing crosses the network.  lg_config_k 14 gives about 0.8%
+    relative standard error.
+    """
+    keys = winners.select(
+        *FILING_KEY,
+        F.explode(
+            F.transform(
+                F.filter("elements", lambda e: e["last_any"]),
+                lambda e: F.concat(e["name"], F.lit("_"), e["context"]),
+            )
+        ).alias("fact_key"),
+    )
+    per_filing = keys.groupBy(*FILING_KEY).agg(F.hll_sketch_agg("fact_key", lg_config_k).alias("sketch"))
+    return per_filing.groupBy("tahun", "triwulan").agg(
+        F.hll_sketch_estimate(F.hll_union_agg("sketch")).cast("double").alias("approx_keys"),
+        F.count(F.lit(1)).alias("n_filings"),
+    )

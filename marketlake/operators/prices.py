@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketlake.functions import bar_id, month_label
+from marketlake.work import spread_small
 
 SUFFIX = ".JK"
 
@@ -74,6 +75,7 @@ def classify_replies(replies: DataFrame) -> DataFrame:
     Checks in order: 'bad_symbol' (no '.JK' suffix), 'bad_date' (the first ten
     characters are not a valid YYYY-MM-DD date), 'missing_volume' (null or NaN).
     """
+    replies = spread_small(replies)
     symbol = F.col("symbol")
     day = bar_day(F.col("bar_date"))
     good_symbol = F.coalesce(symbol.endswith(SUFFIX), F.lit(False))
@@ -84,7 +86,7 @@ def classify_replies(replies: DataFrame) -> DataFrame:
     )
     return replies.select(
         "*",
-        F.when(good_symbol, F.regexp_replace(symbol, r"\.JK$", "")).alias("ticker"),
+        F.when(good_symbol, F.expr(f"substring(symbol, 1, length(symbol) - {len(SUFFIX)})")).alias("ticker"),
         day.alias("day"),
         reason.alias("reason"),
     )
@@ -137,10 +139,18 @@ def final_bars(replies: DataFrame) -> DataFrame:
     Also gives the first and last fetch time and the number of distinct
     fetches behind the bar.
     """
-    conformed = conform_price_bars(replies)
+    c = classify_replies(replies)
+    kept = c.where(F.col("ticker").isNotNull() & usable(F.col("volume")))
+    conformed = kept.select(
+        "fetch_id",
+        "fetched_at",
+        "ticker",
+        F.col("day").alias("bar_date"),
+        *[col for col in _conformed_columns(F.col("ticker"))[2:9]],
+    )
     one_per_fetch = conformed.dropDuplicates(["fetch_id"])
     order = F.struct("fetched_at", "fetch_id")
-    values = F.struct("_id", *BAR_VALUES)
+    values = F.struct(*BAR_VALUES)
     bars = one_per_fetch.groupBy("ticker", "bar_date").agg(
         F.max_by(values, order).alias("f"),
         F.min("fetched_at").alias("first_fetched_at"),
@@ -150,7 +160,7 @@ def final_bars(replies: DataFrame) -> DataFrame:
     return bars.select(
         "ticker",
         "bar_date",
-        "f._id",
+        bar_id(F.col("ticker"), F.col("bar_date")).alias("_id"),
         *[F.col(f"f.{v}").alias(v) for v in BAR_VALUES],
         "first_fetched_at",
         "last_fetched_at",

@@ -56,3 +56,16 @@ def materialize(df: DataFrame) -> DataFrame:
     """
     shared_base(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def spread_small(df: DataFrame) -> DataFrame:
+    """Spread an input that arrives in fewer splits than the cluster has cores.
+
+    A large table arrives in many scan splits and is left alone; a small one
+    stored as a single Parquet row group would otherwise be processed by one
+    task from scan to first shuffle.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.isStreaming or df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores)
