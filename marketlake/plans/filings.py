@@ -29,7 +29,7 @@ from marketlake.sinks.files import safe_name, write_text_files
 from marketlake.sinks.tables import land, replace_partitions
 from marketlake.sources.archives import period_filter, scan_archives
 from marketlake.sources.tickers import distinct_tickers
-from marketlake.work import materialize
+from marketlake.work import materialize, run_folder
 
 RESULT_COLUMNS = [*FILING_KEY, "action", "n_facts", "file_size", "facts"]
 
@@ -98,12 +98,13 @@ def filing_ingest(
     )
     decoded = decode_landed(scanned)
     base = period_base(store, f"idx_lapkeu{tahun}{triwulan}")
-    merged, rejects = _load(decoded, base, out_dir, store_path, write_all_base=True)
+    landed = run_folder(out_dir, f"filings-{tahun}{triwulan}")
+    merged, rejects = _load(decoded, base, landed, store_path, write_all_base=True)
     landed_keys = decoded.select("ticker").distinct()
     missing = listed.join(landed_keys, "ticker", "left_anti").select(
         "ticker", F.lit(tahun).alias("tahun"), F.lit(triwulan).alias("triwulan")
     )
-    missing = land(missing, f"{out_dir}/missing")
+    missing = land(missing, f"{landed}/missing")
     return FilingLoad(merged.select(*RESULT_COLUMNS), rejects, missing, store_path)
 
 
@@ -117,7 +118,8 @@ def filing_backfill(
     """
     store_path = store_path or f"{out_dir}/store"
     decoded = decode_landed(scan_archives(listing))
-    merged, rejects = _load(decoded, scheduled_base(store), out_dir, store_path, False)
+    landed = run_folder(out_dir, "backfill")
+    merged, rejects = _load(decoded, scheduled_base(store), landed, store_path, False)
     return FilingLoad(merged.select(*RESULT_COLUMNS), rejects, None, store_path)
 
 
@@ -141,7 +143,7 @@ def archive_rejects(listing: DataFrame, out_dir: str) -> DataFrame:
     decoded = decode_landed(scan_archives(listing))
     winners = ops.choose_winners(decoded)
     rejects = ops.rejects_with_supersession(ops.reject_reasons(decoded), winners)
-    return land(rejects, f"{out_dir}/rejects")
+    return land(rejects, f"{run_folder(out_dir, 'rejects')}/rejects")
 
 
 def export_filing_json(listing: DataFrame, out_root: str) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from marketlake.operators import prices as ops
 from marketlake.sinks.tables import append_partitioned, land
+from marketlake.work import run_folder
 
 APPENDED_COLUMNS = [
     "_id",
@@ -42,10 +43,11 @@ def price_ingest(tickers: DataFrame, replies: DataFrame, run_date: str, out_dir:
     ``tickers`` is the price list read by its header.  Rows of that run whose
     symbol is a listed ticker plus '.JK' become typed bars with stable ids;
     rows without a usable volume are quarantined with ticker and reason; the
-    batch is landed once, appended without deduplication to ``<out_dir>/bars``
-    partitioned by month_label, and counted from the landed copy.  Listed
-    tickers with no reply are reported.
+    batch is landed once (in a folder of this run), appended without
+    deduplication to ``<out_dir>/bars`` partitioned by month_label, and
+    counted from the landed copy.  Listed tickers with no reply are reported.
     """
+    landed = run_folder(out_dir, f"prices-{run_date}")
     listed = tickers.select("ticker").distinct()
     run = ops.run_replies(replies, listed, run_date)
     classified = ops.classify_replies(run)
@@ -53,14 +55,12 @@ def price_ingest(tickers: DataFrame, replies: DataFrame, run_date: str, out_dir:
         classified.where(F.col("reason").isNotNull()).select(
             "fetch_id", "symbol", "ticker", "bar_date", "run_date", "reason"
         ),
-        f"{out_dir}/rejects",
-    )
-    batch = land(
-        ops.conform_price_bars(run).select(*APPENDED_COLUMNS), f"{out_dir}/batch"
+        f"{landed}/rejects",
     )
+    batch = land(ops.conform_price_bars(run).select(*APPENDED_COLUMNS), f"{landed}/batch")
     append_partitioned(batch, f"{out_dir}/bars", ["month_label"])
     answered = run.select(F.regexp_replace("symbol", r"\.JK$", "").alias("ticker")).distinct()
-    missing = land(listed.join(answered, "ticker", "left_anti"), f"{out_dir}/missing")
+    missing = land(listed.join(answered, "ticker", "left_anti"), f"{landed}/missing")
     return PriceLoad(batch, rejects, missing, batch.count(), f"{out_dir}/bars")
 
 

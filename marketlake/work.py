@@ -47,6 +47,16 @@ def run_dir(spark: SparkSession, name: str) -> str:
     return f"{shared_base(spark)}/runs/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def run_folder(out_dir: str, label: str = "run") -> str:
+    """A folder of its own below a job's output folder for one run's landed tables.
+
+    Shared tables (the store, the bar table) live directly in ``out_dir``;
+    what one run lands for itself goes here, so a second run never rewrites
+    files that the first run's results still read.
+    """
+    return f"{out_dir.rstrip('/')}/runs/{label}-{uuid.uuid4().hex[:12]}"
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Compute a frame once into the shared checkpoint folder and cut its lineage.
 
