@@ -260,17 +260,20 @@ def bar_sanity_checks(bars: DataFrame) -> DataFrame:
 def trading_day_gaps(bars: DataFrame) -> DataFrame:
     """Market days inside a ticker's bar history on which it has no bar.
 
-    Market days (dates with any bar) are a calendar-bounded set; they travel
-    as one broadcast array row, and each ticker expands only the days
-    between its first and last bar.  gap_run counts the consecutive market
-    days of the gap.
+    Market days (dates with any bar) are a calendar-bounded set held in one
+    scalar subquery value; each ticker expands only the slice between its
+    first and last bar.  gap_run counts the consecutive market days of the
+    gap.
     """
-    days = bars.agg(F.array_sort(F.collect_set("bar_date")).alias("days"))
+    days = bars.select(F.array_sort(F.collect_set("bar_date"))).scalar()
     span = bars.groupBy("ticker").agg(F.min("bar_date").alias("lo"), F.max("bar_date").alias("hi"))
-    expanded = span.join(F.broadcast(days), how="cross").select(
-        "ticker", "lo", "hi", F.posexplode("days").alias("idx", "bar_date")
-    )
-    inside = expanded.where((F.col("bar_date") > F.col("lo")) & (F.col("bar_date") < F.col("hi")))
+    first = F.array_position(days, F.col("lo"))
+    last = F.array_position(days, F.col("hi"))
+    inside = span.select(
+        "ticker",
+        first.alias("first"),
+        F.posexplode(F.slice(days, first + 1, F.greatest(last - first - 1, F.lit(0)))).alias("pos", "bar_date"),
+    ).select("ticker", "bar_date", (F.col("first") + 1 + F.col("pos")).alias("idx"))
     gaps = inside.join(bars.select("ticker", "bar_date"), ["ticker", "bar_date"], "left_anti")
     run_id = F.col("idx") - F.row_number().over(Window.partitionBy("ticker").orderBy("idx"))
     with_run = gaps.withColumn("run", run_id)
@@ -287,11 +290,11 @@ def latest_bar_per_ticker(bars: DataFrame) -> DataFrame:
     latest = priced.groupBy("ticker").agg(
         F.max_by(F.struct("bar_date", "close_price", "volume"), "bar_date").alias("b")
     )
-    last_day = bars.agg(F.max("bar_date").alias("market_last"))
-    return latest.join(F.broadcast(last_day), how="cross").select(
+    market_last = bars.select(F.max("bar_date")).scalar()
+    return latest.select(
         "ticker",
         F.col("b.bar_date").alias("bar_date"),
         F.col("b.close_price").alias("close_price"),
         F.col("b.volume").alias("volume"),
-        F.datediff("market_last", "b.bar_date").alias("days_since"),
+        F.datediff(market_last, F.col("b.bar_date")).alias("days_since"),
     )

@@ -40,15 +40,15 @@ PAIR_SCHEMA = T.StructType(
 
 
 def return_vectors(returns: DataFrame) -> DataFrame:
-    """Per ticker: trading-day indexes and returns of its non-null returns.
+    """Per ticker: day offsets and returns of its non-null returns.
 
-    The day index comes from the sorted set of trading days, a calendar-bound
-    list that travels as one broadcast row.
+    The offset counts calendar days from the first return of any ticker, so
+    vectors align by date without a join; a vector holds at most one value
+    per calendar day of the span.
     """
     r = returns.where(F.col("ret").isNotNull()).select("ticker", "bar_date", "ret")
-    days = r.agg(F.array_sort(F.collect_set("bar_date")).alias("days"))
-    index = days.select(F.posexplode("days").alias("day", "bar_date"))
-    indexed = r.join(F.broadcast(index), "bar_date")
+    start = r.select(F.min("bar_date")).scalar()
+    indexed = r.select("ticker", F.datediff(F.col("bar_date"), start).alias("day"), "ret")
     return indexed.groupBy("ticker").agg(
         F.array_sort(F.collect_list(F.struct("day", "ret"))).alias("v")
     ).select("ticker", F.col("v.day").alias("days"), F.col("v.ret").alias("rets"))

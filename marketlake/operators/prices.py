@@ -198,15 +198,12 @@ def symbol_outcomes(replies: DataFrame) -> DataFrame:
 def missing_price_tickers(replies: DataFrame, tickers: DataFrame) -> DataFrame:
     """Per daily run, the listed tickers that got no usable reply.
 
-    The runs are the distinct run dates, a set bounded by the calendar span,
-    so they travel as one broadcast array row (a single row, whatever the
-    data size) and every ticker expands over it.
+    The runs are the distinct run dates, a set bounded by the calendar span;
+    they are one scalar subquery value (an array) that every ticker expands.
     """
-    runs = replies.agg(F.array_sort(F.collect_set("run_date")).alias("runs"))
+    runs = replies.select(F.array_sort(F.collect_set("run_date"))).scalar()
     listed = tickers.select("ticker").distinct()
-    expected = listed.join(F.broadcast(runs), how="cross").select(
-        "ticker", F.explode("runs").alias("run_date")
-    )
+    expected = listed.select("ticker", F.explode(runs).alias("run_date"))
     outcomes = symbol_outcomes(replies)
     j = expected.join(
         outcomes,

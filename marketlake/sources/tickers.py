@@ -32,9 +32,8 @@ def first_csv_field(line: Column) -> Column:
 def _body_lines(lines: DataFrame, list_name: str) -> DataFrame:
     """Lines of one list without its first line (the smallest line_no)."""
     one = lines.where(F.col("list_name") == list_name).select("line_no", "line")
-    first = one.agg(F.min("line_no").alias("first_no"))
-    # The first line number is one value; a broadcast of a single row is bounded.
-    return one.join(F.broadcast(first), F.col("line_no") > F.col("first_no")).drop("first_no")
+    first = one.select(F.min("line_no")).scalar()
+    return one.where(F.col("line_no") > first)
 
 
 def named_tickers(lines: DataFrame, list_name: str = "prices") -> DataFrame:
