@@ -30,7 +30,7 @@ from marketlake.sources.tables import read_table
 from marketlake.sources.tickers import named_tickers, positional_tickers
 from marketlake.streaming import filings as filing_streams
 from marketlake.streaming import prices as price_streams
-from marketlake.work import run_dir
+from marketlake.work import materialize, run_dir
 
 AS_OF = "2025-05-12"
 MANIFEST_PREFIX = "https://filings.example/"
@@ -538,7 +538,7 @@ def sector_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def issuer_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Peer clusters of issuers by financial ratios and price behaviour."""
-    bars = _bars(spark, tables_dir)
+    bars = materialize(_bars(spark, tables_dir))
     features = model_ops.issuer_features(
         _filings(spark, tables_dir), bar_ops.daily_returns(bars), bar_ops.split_adjusted_closes(bars)
     )

@@ -170,7 +170,7 @@ def merge_documents(winners: DataFrame, base: DataFrame) -> DataFrame:
         .when(has_new, "inserted")
         .otherwise("kept")
         .alias("action"),
-        F.when(facts.isNull(), F.lit(0)).otherwise(F.size(facts)).alias("n_facts"),
+        F.when(facts.isNotNull(), F.size(facts)).alias("n_facts"),
         file_info.getField("file_size").alias("file_size"),
     )
 
