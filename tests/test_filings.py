@@ -73,9 +73,9 @@ def deduped(elements, standalone=False):
     return facts
 
 
-@pytest.fixture(scope="module")
-def tables():
-    return data_dir("sf0.01")
+@pytest.fixture(scope="module", params=["sf0.01", "odd"])
+def tables(request):
+    return data_dir(request.param)
 
 
 def test_archive_validation(spark, tables):
