@@ -36,16 +36,30 @@ def _body_lines(lines: DataFrame, list_name: str) -> DataFrame:
     return one.where(F.col("line_no") > first)
 
 
-def named_tickers(lines: DataFrame, list_name: str = "prices") -> DataFrame:
-    """Price-flow list: first field of every record after the header, as written.
+def csv_field(line: Column, position: Column) -> Column:
+    """The CSV field at a 1-based position (quotes handled for the first field)."""
+    fields = F.split(line, ",")
+    return F.when(position == 1, first_csv_field(line)).otherwise(F.try_element_at(fields, position))
 
-    Lines whose first field is empty are dropped; an all-space field is kept.
-    Duplicates are kept.  Columns: line_no, ticker.
+
+def named_tickers(lines: DataFrame, list_name: str = "prices", column: str = "emiten") -> DataFrame:
+    """Price-flow list: the ``emiten`` field of every record after the header, as written.
+
+    The header line (the smallest line_no) names the columns; a list without
+    the column fails the job.  Lines whose field is empty are dropped; an
+    all-space field is kept.  Duplicates are kept.  Columns: line_no, ticker.
     """
+    one = lines.where(F.col("list_name") == list_name).select("line_no", "line")
+    header = one.where(F.col("line_no") == one.select(F.min("line_no")).scalar()).select(
+        F.transform(F.split(F.col("line"), ","), lambda f: F.lower(ustrip(F.regexp_replace(f, "^\ufeff", ""))))
+    )
+    position = F.array_position(header.scalar(), column).cast("int")
     body = _body_lines(lines, list_name)
-    return (
-        body.select("line_no", first_csv_field(F.col("line")).alias("ticker"))
-        .where(F.col("ticker").isNotNull() & (F.col("ticker") != ""))
+    found = F.when(position > 0, position).otherwise(
+        F.raise_error(F.lit(f"ticker list '{list_name}' has no column '{column}'")).cast("int")
+    )
+    return body.select("line_no", csv_field(F.col("line"), found).alias("ticker")).where(
+        F.col("ticker").isNotNull() & (F.col("ticker") != "")
     )
 
 
