@@ -9,6 +9,12 @@ only what the query needs (each ticker's best candidates, or the strong
 edges), never the full pair list.  The vectors are bounded by the calendar:
 one value per trading day.
 
+Cost: every vector is sent to one task per block, so the shuffle is about
+N * (N / block_size) * days * 8 bytes and each task multiplies two
+block_size x days matrices.  With 170,000 tickers, three years of days and
+blocks of 2,048 that is roughly 120 GB of shuffle over some 3,500 tasks of
+a few seconds each; smaller blocks mean more tasks and more replication.
+
 Peer groups are the connected components of the strong-edge graph, found by
 iterated minimum-label propagation with the lineage cut every round.
 """
@@ -135,7 +141,7 @@ def correlated_pairs(
     k: int = 3,
     threshold: float = 0.5,
     min_common: int = 120,
-    block_size: int = 256,
+    block_size: int = 2048,
 ) -> DataFrame:
     """Candidate (ticker, peer, corr, n_common) rows from the blocked product.
 
