@@ -15,8 +15,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from marketlake.functions import amount, normalize_label, quarter_end, sum_if_exists, ustrip
+from marketlake.functions import amount, normalize_label, quarter_end, quarter_end_of_date, sum_if_exists, ustrip
 from marketlake.functions.periods import quarter_number
+from marketlake.operators.prices import positive
 from marketlake.operators.filings import FILING_KEY
 from marketlake.schemas import AMOUNT
 
@@ -276,9 +277,6 @@ def closes_near_quarter_end(bars: DataFrame, max_days: int = 10) -> DataFrame:
     Each bar can serve only the quarter end of its own calendar quarter, so
     the as-of lookup becomes an equi-join on (ticker, period_end).
     """
-    from marketlake.functions import quarter_end_of_date
-    from marketlake.operators.prices import positive
-
     counted = bars.where(positive(F.col("close_price")))
     pe = quarter_end_of_date(F.col("bar_date"))
     near = counted.select("ticker", "bar_date", "close_price", pe.alias("period_end")).where(

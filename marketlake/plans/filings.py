@@ -20,7 +20,6 @@ from marketlake.operators.decode import SCHEDULED, decode_archives
 from marketlake.operators.filings import FILING_KEY
 from marketlake.operators.store import (
     STORE_COLUMNS,
-    collection_name,
     merge_documents,
     period_base,
     scheduled_base,
