@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from marketlake.operators import prices as ops
@@ -45,7 +45,7 @@ def price_ingest(tickers: DataFrame, replies: DataFrame, run_date: str, out_dir:
     rows without a usable volume are quarantined with ticker and reason; the
     batch is landed once (in a folder of this run), appended without
     deduplication to ``<out_dir>/bars`` partitioned by month_label, and
-    counted from the landed copy.  Listed tickers with no reply are reported.
+    counted while it is appended.  Listed tickers with no reply are reported.
     """
     landed = run_folder(out_dir, f"prices-{run_date}")
     listed = tickers.select("ticker").distinct()
@@ -58,10 +58,13 @@ def price_ingest(tickers: DataFrame, replies: DataFrame, run_date: str, out_dir:
         f"{landed}/rejects",
     )
     batch = land(ops.conform_price_bars(run).select(*APPENDED_COLUMNS), f"{landed}/batch")
-    append_partitioned(batch, f"{out_dir}/bars", ["month_label"])
+    appended = Observation("appended")
+    append_partitioned(
+        batch.observe(appended, F.count(F.lit(1)).alias("rows")), f"{out_dir}/bars", ["month_label"]
+    )
     answered = run.select(F.regexp_replace("symbol", r"\.JK$", "").alias("ticker")).distinct()
     missing = land(listed.join(answered, "ticker", "left_anti"), f"{landed}/missing")
-    return PriceLoad(batch, rejects, missing, batch.count(), f"{out_dir}/bars")
+    return PriceLoad(batch, rejects, missing, appended.get["rows"], f"{out_dir}/bars")
 
 
 def price_rejects(replies: DataFrame, path: str) -> DataFrame:

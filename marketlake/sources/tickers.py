@@ -50,15 +50,19 @@ def named_tickers(lines: DataFrame, list_name: str = "prices", column: str = "em
     all-space field is kept.  Duplicates are kept.  Columns: line_no, ticker.
     """
     one = lines.where(F.col("list_name") == list_name).select("line_no", "line")
-    header = one.where(F.col("line_no") == one.select(F.min("line_no")).scalar()).select(
-        F.transform(F.split(F.col("line"), ","), lambda f: F.lower(ustrip(F.regexp_replace(f, "^\ufeff", ""))))
+    names = F.transform(
+        F.split(F.col("line"), ","), lambda f: F.lower(ustrip(F.regexp_replace(f, "^\ufeff", "")))
+    )
+    position = (
+        one.where(F.col("line_no") == one.select(F.min("line_no")).scalar())
+        .select(F.array_position(names, column).cast("int"))
+        .scalar()
     )
-    position = F.array_position(header.scalar(), column).cast("int")
-    body = _body_lines(lines, list_name)
     found = F.when(position > 0, position).otherwise(
         F.raise_error(F.lit(f"ticker list '{list_name}' has no column '{column}'")).cast("int")
     )
-    return body.select("line_no", csv_field(F.col("line"), found).alias("ticker")).where(
+    body = _body_lines(lines, list_name).withColumn("field", found)
+    return body.select("line_no", csv_field(F.col("line"), F.col("field")).alias("ticker")).where(
         F.col("ticker").isNotNull() & (F.col("ticker") != "")
     )
 
