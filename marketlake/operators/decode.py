@@ -40,6 +40,9 @@ from marketlake.work import spread_small
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 MEMBER_NAME = "instance.xbrl"
+# Largest unzipped instance that is parsed; a bigger member is rejected
+# rather than inflated in an executor's memory.
+MAX_INSTANCE_BYTES = 1 << 30
 SCHEDULED = "scheduled"
 STANDALONE = "standalone"
 
@@ -125,12 +128,22 @@ def last_flags(elements: list[tuple[str, str, str | None]]) -> tuple[list[bool],
     return last_any, last_text, len(seen_any)
 
 
-def decode_archive(content: bytes | None, mode: str = SCHEDULED):
+def read_member(zf: zipfile.ZipFile, info, limit: int) -> bytes | None:
+    """The member's bytes, or None when it inflates past ``limit``."""
+    if info.file_size > limit:
+        return None
+    with zf.open(info) as member:
+        data = member.read(limit + 1)
+    return None if len(data) > limit else data
+
+
+def decode_archive(content: bytes | None, mode: str = SCHEDULED, limit: int = MAX_INSTANCE_BYTES):
     """Decode one archive: (member, status, instance_bytes, n_keys, elements).
 
     status is 'not_zip' (empty, not a ZIP, truncated or unreadable),
-    'no_instance', 'bad_xml' (the XML declaration decides the encoding) or
-    'ok'.  elements is None unless the status is 'ok'.
+    'no_instance', 'too_large' (the member inflates past ``limit``), 'bad_xml'
+    (the XML declaration decides the encoding) or 'ok'.  elements is None
+    unless the status is 'ok'.
     """
     if not content:
         return None, "not_zip", None, None, None
@@ -139,7 +152,9 @@ def decode_archive(content: bytes | None, mode: str = SCHEDULED):
         info = find_member(zf, mode)
         if info is None:
             return None, "no_instance", None, None, None
-        data = zf.read(info)
+        data = read_member(zf, info, limit)
+        if data is None:
+            return info.filename, "too_large", info.file_size, None, None
     except Exception:
         return None, "not_zip", None, None, None
     try:
@@ -153,7 +168,7 @@ def decode_archive(content: bytes | None, mode: str = SCHEDULED):
     return info.filename, "ok", len(data), n_keys, (elements, last_any, last_text)
 
 
-def _decoder(mode: str, passthrough: list[str]):
+def _decoder(mode: str, passthrough: list[str], limit: int):
     def decode_batches(batches):
         for batch in batches:
             contents = batch.column("content").to_pylist()
@@ -162,7 +177,7 @@ def _decoder(mode: str, passthrough: list[str]):
             missing = []
             ordinals, names, contexts, texts, flags_any, flags_text = [], [], [], [], [], []
             for content in contents:
-                member, status, size, keys, decoded = decode_archive(content, mode)
+                member, status, size, keys, decoded = decode_archive(content, mode, limit)
                 members.append(member)
                 statuses.append(status)
                 sizes.append(size)
@@ -209,7 +224,7 @@ def _decoder(mode: str, passthrough: list[str]):
     return decode_batches
 
 
-def decode_archives(archives: DataFrame, mode: str = SCHEDULED) -> DataFrame:
+def decode_archives(archives: DataFrame, mode: str = SCHEDULED, limit: int = MAX_INSTANCE_BYTES) -> DataFrame:
     """One row per archive with member, status, instance_bytes, n_keys and elements.
 
     All columns of the input except ``content`` pass through unchanged.  Select
@@ -221,4 +236,4 @@ def decode_archives(archives: DataFrame, mode: str = SCHEDULED) -> DataFrame:
     archives = spread_small(archives)
     passthrough = [f for f in archives.schema.fields if f.name != "content"]
     schema = T.StructType(passthrough + DECODED_FIELDS)
-    return archives.mapInArrow(_decoder(mode, [f.name for f in passthrough]), schema)
+    return archives.mapInArrow(_decoder(mode, [f.name for f in passthrough], limit), schema)

@@ -45,6 +45,7 @@ def reject_reasons(decoded: DataFrame) -> DataFrame:
         "triwulan",
         "modificationTime",
         F.when(F.col("status") == "bad_xml", "parse").otherwise("unzip").alias("stage"),
+        # 'too_large' (a member past the decoder's size limit) is an unzip reject too.
         F.col("status").alias("reason"),
     )
 

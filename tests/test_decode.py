@@ -175,3 +175,10 @@ def test_nesting_then_exploding_gives_the_fact_table(spark):
         r["fact_key"]: (r["value"], r["context"], r["name"]) for r in ops.winner_facts(winners).collect()
     }
     assert nested == flat
+
+
+def test_oversized_member_is_rejected_without_inflating():
+    big = make_zip([("instance.xbrl", b"<r>" + b" " * 5000 + b"</r>")])
+    member, status, size, _, decoded = decode_archive(big, SCHEDULED, limit=1000)
+    assert (member, status, size, decoded) == ("instance.xbrl", "too_large", 5007, None)
+    assert decode_archive(big, SCHEDULED)[1] == "ok"
