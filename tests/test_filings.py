@@ -224,3 +224,63 @@ def test_ingest_rerun_changes_no_facts(spark, tables, scratch):
     landed = {r["ticker"] for r in jobs.filing_manifest(spark, tables).collect() if r["landed"]}
     listed = {r["ticker"] for r in jobs.ticker_list_positional(spark, tables).collect()}
     assert missing == listed - landed
+
+
+def base_documents(tables: str, collection_of):
+    """Latest stored document per filing key among the chosen collections."""
+    from datetime import datetime as dt
+
+    best = {}
+    for doc in pq.read_table(f"{tables}/filing_store.parquet").to_pylist():
+        if not collection_of(doc):
+            continue
+        stamp = (doc["processed_date"] or {}).get("$date")
+        try:
+            t = dt.fromisoformat(stamp) if stamp else None
+        except ValueError:
+            t = None
+        order = (t is not None, t or dt.min, doc["_id"])
+        key = (doc["ticker"], doc["tahun"], doc["triwulan"])
+        if key not in best or order > best[key][0]:
+            best[key] = (order, doc)
+    return {k: v[1] for k, v in best.items()}
+
+
+def expected_load(tables, base, best):
+    rows = {}
+    for key in set(base) | set(best):
+        if key in best:
+            facts = {k: v[2] for k, v in deduped(best[key][3]).items()}
+            rows[key] = ("updated" if key in base else "inserted", len(facts), best[key][2], facts)
+        else:
+            doc = base[key]
+            facts = None if doc["facts"] is None else {k: v["value"] for k, v in doc["facts"]}
+            size = (doc["file_info"] or {}).get("file_size")
+            rows[key] = ("kept", None if facts is None else len(facts), size, facts)
+    return rows
+
+
+def got_load(df):
+    return {
+        (r["ticker"], r["tahun"], r["triwulan"]): (
+            r["action"],
+            r["n_facts"],
+            r["file_size"],
+            None if r["facts"] is None else {k: v["value"] for k, v in r["facts"].items()},
+        )
+        for r in df.collect()
+    }
+
+
+def test_backfill_rows_match_brute_force(spark, tables):
+    base = base_documents(tables, lambda d: d["collection"] == f"idx_lapkeu{d['tahun']}{d['triwulan']}")
+    want = expected_load(tables, base, winners(brute_force(tables)))
+    assert got_load(jobs.filing_backfill(spark, tables)) == want
+
+
+def test_ingest_rows_match_brute_force(spark, tables):
+    listed = {r["ticker"] for r in jobs.ticker_list_positional(spark, tables).collect()}
+    best = {k: v for k, v in winners(brute_force(tables)).items() if k[1:] == ("2025", "TW1") and k[0] in listed}
+    base = base_documents(tables, lambda d: d["collection"] == "idx_lapkeu2025TW1")
+    want = expected_load(tables, base, best)
+    assert got_load(jobs.filing_ingest(spark, tables)) == want
