@@ -284,3 +284,54 @@ def test_ingest_rows_match_brute_force(spark, tables):
     base = base_documents(tables, lambda d: d["collection"] == "idx_lapkeu2025TW1")
     want = expected_load(tables, base, best)
     assert got_load(jobs.filing_ingest(spark, tables)) == want
+
+
+def test_restated_facts_match_brute_force(spark, tables):
+    base = base_documents(tables, lambda d: d["collection"] == f"{'idx_lapkeu'}{d['tahun']}{d['triwulan']}")
+    want = {}
+    for key, (t, path, size, elements) in winners(brute_force(tables)).items():
+        if key not in base:
+            continue
+        new = {k: v[2] for k, v in deduped(elements).items()}
+        old = {k: v["value"] for k, v in (base[key]["facts"] or [])}
+        for fk in set(new) | set(old):
+            if fk not in old:
+                want[(*key, fk)] = ("added", None, new[fk])
+            elif fk not in new:
+                want[(*key, fk)] = ("removed", old[fk], None)
+            elif old[fk] != new[fk]:
+                want[(*key, fk)] = ("changed", old[fk], new[fk])
+    got = {
+        (r["ticker"], r["tahun"], r["triwulan"], r["fact_key"]): (r["change"], r["old_value"], r["new_value"])
+        for r in jobs.restated_facts(spark, tables).collect()
+    }
+    assert got == want
+
+
+def test_missing_filings_and_latency(spark, tables):
+    import datetime as dt
+
+    archives = brute_force(tables)
+    listed = {r["ticker"] for r in jobs.ticker_list_positional(spark, tables).collect()}
+    files = Counter(k[0] for k, *_ in archives if k[1:] == ("2025", "TW1"))
+    ok = {k[0] for k, _, _, status, *_ in archives if k[1:] == ("2025", "TW1") and status == "ok"}
+    want = {t: ("no_archive" if files[t] == 0 else "rejected", files[t]) for t in listed - ok}
+    got = {r["ticker"]: (r["reason"], r["n_files"]) for r in jobs.missing_filings(spark, tables).collect()}
+    assert got == want
+    ends = {"TW1": (3, 31), "TW2": (6, 30), "TW3": (9, 30), "TW4": (12, 31)}
+    per = defaultdict(list)
+    for key, path, t, status, *_ in archives:
+        per[key].append((t, status))
+    for r in jobs.filing_latency(spark, tables).collect():
+        key = (r["ticker"], r["tahun"], r["triwulan"])
+        first = min(t for t, _ in per[key])
+        oks = [t for t, s in per[key] if s == "ok"]
+        assert r["n_files"] == len(per[key])
+        assert r["first_landed"].replace(tzinfo=None) == first.astimezone(dt.timezone.utc).replace(tzinfo=None)
+        assert (r["first_ok_landed"] is None) == (not oks)
+        if key[2] in ends and key[1].isdigit() and len(key[1]) == 4:
+            end = dt.date(int(key[1]), *ends[key[2]])
+            assert r["period_end"] == end
+            assert r["days_to_first"] == (first.astimezone(dt.timezone.utc).date() - end).days
+        else:
+            assert r["period_end"] is None and r["days_to_first"] is None
