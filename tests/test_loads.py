@@ -131,3 +131,15 @@ def test_results_ignore_partitioning(spark):
 
     archives = read_table(spark, tables, "filing_archives")
     assert facts(archives) == facts(archives.repartition(5, F.rand(1)))
+
+
+def test_store_reads_back_from_json(spark, scratch):
+    from marketlake.sources.store import read_filing_store
+
+    tables = data_dir("sf0.01")
+    store = read_table(spark, tables, "filing_store")
+    store.write.json(f"{scratch}/store_json")
+    back = read_filing_store(spark, f"{scratch}/store_json", fmt="json", collection="idx_lapkeu2025TW1")
+    want = store.where(F.col("collection") == "idx_lapkeu2025TW1")
+    key = lambda r: r["_id"]
+    assert sorted(back.collect(), key=key) == sorted(want.collect(), key=key)

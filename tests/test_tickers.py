@@ -28,3 +28,16 @@ def test_named_list_finds_the_column_by_header(spark):
     assert [tuple(r) for r in named_tickers(lines(spark, "prices", texts)).collect()] == [(1, "ABCD")]
     with pytest.raises(Exception, match="no column"):
         named_tickers(lines(spark, "prices", ["kode", "X"])).collect()
+
+
+def test_lists_from_csv_files(spark, scratch):
+    from marketlake.sources.tickers import csv_lines
+
+    with open(f"{scratch}/prices.csv", "w", encoding="utf-8") as out:
+        out.write("emiten\nTNMX\n ABCD \n\nTRUE\nQVFO,PT Rako Tbk")
+    with open(f"{scratch}/filings.csv", "w", encoding="utf-8") as out:
+        out.write("﻿Kode Emiten\n LYGN  \n\n   \nPSWS\n")
+    named = named_tickers(csv_lines(spark, f"{scratch}/prices.csv", "prices"))
+    assert [r["ticker"] for r in named.orderBy("line_no").collect()] == ["TNMX", " ABCD ", "TRUE", "QVFO"]
+    positional = positional_tickers(csv_lines(spark, f"{scratch}/filings.csv", "filings"))
+    assert [r["ticker"] for r in positional.orderBy("line_no").collect()] == ["LYGN", "PSWS"]
