@@ -188,17 +188,20 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 1
     links = materialize(links)
     labels = materialize(nodes.select(F.col("node"), F.col("node").alias("label")))
     for _ in range(max_rounds):
-        offers = links.join(labels.withColumnRenamed("node", "other"), "other").select(
-            "node", "label"
+        offers = (
+            links.join(labels.withColumnRenamed("node", "other"), "other")
+            .groupBy("node")
+            .agg(F.min("label").alias("offer"))
         )
-        updated = labels.unionByName(offers).groupBy("node").agg(F.min("label").alias("label"))
-        updated = materialize(updated)
-        changed = updated.join(labels.withColumnRenamed("label", "old"), "node").where(
-            F.col("label") != F.col("old")
+        updated = labels.join(offers, "node", "left").select(
+            "node",
+            F.least("label", F.coalesce("offer", "label")).alias("label"),
+            F.coalesce(F.col("offer") < F.col("label"), F.lit(False)).alias("changed"),
         )
-        if changed.isEmpty():
-            return updated
-        labels = updated
+        updated = materialize(updated)
+        if updated.where("changed").isEmpty():
+            return updated.select("node", "label")
+        labels = updated.select("node", "label")
     raise RuntimeError(f"components did not settle in {max_rounds} rounds")
 
 

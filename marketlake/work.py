@@ -58,14 +58,18 @@ def run_folder(out_dir: str, label: str = "run") -> str:
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Compute a frame once into the shared checkpoint folder and cut its lineage.
+    """Compute a frame once into the shared folder and read it back, cutting its lineage.
 
-    Used where one expensive result (decoded archives) feeds several branches
-    of a plan, so that it is neither decoded twice nor recomputed after a lost
-    executor.
+    Used where one expensive result (decoded archives, a round of an
+    iteration) feeds several branches or later rounds, so that it is neither
+    computed twice nor recomputed after a lost executor.  The rows are written
+    as a Parquet table (computed once, unlike an uncached RDD checkpoint,
+    which computes its plan a second time to save it).
     """
-    shared_base(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = f"{shared_base(spark)}/landed/{uuid.uuid4().hex}"
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def spread_small(df: DataFrame) -> DataFrame:
