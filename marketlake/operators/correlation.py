@@ -177,10 +177,12 @@ def return_correlation_top_peers(returns: DataFrame, k: int = 3, min_common: int
 
 
 def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 100) -> DataFrame:
-    """(node, component) where component is the smallest node of its component.
+    """(node, label) where label is the smallest node of the node's component.
 
-    Minimum-label propagation: each round every node takes the smallest
-    label among itself and its neighbours, until no label changes.
+    Each round every node takes the smallest label among itself and its
+    neighbours, then jumps to its label's label, which shortens chains
+    geometrically.  Rounds end when no label changes; every round is landed
+    in the shared folder, so the lineage stays one round long.
     """
     links = edges.select(F.col("src").alias("node"), F.col("dst").alias("other")).unionByName(
         edges.select(F.col("dst").alias("node"), F.col("src").alias("other"))
@@ -193,12 +195,13 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 1
             .groupBy("node")
             .agg(F.min("label").alias("offer"))
         )
-        updated = labels.join(offers, "node", "left").select(
-            "node",
-            F.least("label", F.coalesce("offer", "label")).alias("label"),
-            F.coalesce(F.col("offer") < F.col("label"), F.lit(False)).alias("changed"),
+        stepped = labels.join(offers, "node", "left").select(
+            "node", F.col("label").alias("old"), F.least("label", F.coalesce("offer", "label")).alias("label")
         )
-        updated = materialize(updated)
+        jumped = stepped.join(
+            stepped.select(F.col("node").alias("label"), F.col("label").alias("via")), "label", "left"
+        ).select("node", "old", F.least("label", F.coalesce("via", "label")).alias("label"))
+        updated = materialize(jumped.withColumn("changed", F.col("label") < F.col("old")))
         if updated.where("changed").isEmpty():
             return updated.select("node", "label")
         labels = updated.select("node", "label")
