@@ -11,6 +11,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 _LOCAL_BASES: dict[str, str] = {}
@@ -58,18 +59,20 @@ def run_folder(out_dir: str, label: str = "run") -> str:
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Compute a frame once into the shared folder and read it back, cutting its lineage.
+    """Compute a frame once into the shared checkpoint folder and cut its lineage.
 
     Used where one expensive result (decoded archives, a round of an
     iteration) feeds several branches or later rounds, so that it is neither
-    computed twice nor recomputed after a lost executor.  The rows are written
-    as a Parquet table (computed once, unlike an uncached RDD checkpoint,
-    which computes its plan a second time to save it).
+    computed twice nor recomputed after a lost executor.  The frame is cached
+    while the reliable checkpoint is written, because an uncached checkpoint
+    computes its plan a second time to save it; the cache is released after.
     """
-    spark = df.sparkSession
-    path = f"{shared_base(spark)}/landed/{uuid.uuid4().hex}"
-    df.write.mode("errorifexists").parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
+    shared_base(df.sparkSession)
+    cached = df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return cached.checkpoint(eager=True)
+    finally:
+        cached.unpersist()
 
 
 def spread_small(df: DataFrame) -> DataFrame:
