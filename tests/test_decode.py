@@ -98,7 +98,7 @@ def test_member_rules(members, scheduled, standalone):
 
 
 def test_first_matching_member_wins():
-    # Two matching members: the first in archive order is read.
+    # Made-up archive with two matching members: the first in archive order is read.
     first = b'<r xmlns:a="urn:a"><a:X contextRef="C">first</a:X></r>'
     second = b'<r xmlns:a="urn:a"><a:X contextRef="C">second</a:X></r>'
     member, status, _, _, decoded = decode_archive(
@@ -108,6 +108,7 @@ def test_first_matching_member_wins():
     assert decoded[0][0][2] == "first"
 
 
+# Made-up damaged downloads: nothing, an empty file, an error page, a cut-off ZIP.
 @pytest.mark.parametrize(
     "content",
     [
@@ -139,6 +140,7 @@ def test_instance_without_facts_gives_empty_document(spark):
 
 
 def test_newest_decodable_archive_wins_and_rejects_are_marked(spark):
+    # Made-up landing history of one filing: good, error page, good, error page, partial.
     good_old = make_zip([("instance.xbrl", b'<r><X contextRef="C">old</X></r>')])
     good_new = make_zip([("instance.xbrl", b'<r><X contextRef="C">new</X></r>')])
     html = b"<html>error</html>"

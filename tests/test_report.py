@@ -49,6 +49,7 @@ def test_sector_split_and_combine_equals_one_pass(spark):
 
 
 def test_sector_labels_ignore_case_and_padding(spark):
+    # Made-up issuers with labels in varying case and padding.
     rows = [("A", "Banks "), ("B", " INSURANCE\t"), ("C", "Energy"), ("D", None)]
     issuers = spark.createDataFrame(rows, "ticker string, sector string")
     filings = spark.createDataFrame([("A",), ("B",), ("C",), ("D",), ("E",)], "ticker string")

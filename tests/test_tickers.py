@@ -12,6 +12,7 @@ def lines(spark, list_name, texts):
 
 
 def test_positional_list(spark):
+    # Made-up list lines with the usual damage: BOM header, blanks, padding, second column.
     texts = ["﻿Kode Emiten", " LYGN  ", "", "   ", "abcd", "EFGH,PT Efgh", "IJKL\t", "MNOP.JK", "N/A", "LYGN"]
     got = [tuple(r) for r in positional_tickers(lines(spark, "filings", texts)).collect()]
     assert got == [(1, "LYGN"), (4, "abcd"), (5, "EFGH"), (6, "IJKL"), (7, "MNOP.JK"), (8, "N/A"), (9, "LYGN")]
