@@ -37,7 +37,11 @@ def archive_validation(decoded: DataFrame) -> DataFrame:
 
 
 def reject_reasons(decoded: DataFrame) -> DataFrame:
-    """Archives that cannot be decoded, with the stage that failed and why."""
+    """Archives that cannot be decoded, with the stage that failed and why.
+
+    'bad_xml' fails at the parse stage; 'not_zip', 'no_instance' and
+    'too_large' (a member past the decoder's size limit) at the unzip stage.
+    """
     return decoded.where(F.col("status") != "ok").select(
         "path",
         "ticker",
@@ -45,7 +49,6 @@ def reject_reasons(decoded: DataFrame) -> DataFrame:
         "triwulan",
         "modificationTime",
         F.when(F.col("status") == "bad_xml", "parse").otherwise("unzip").alias("stage"),
-        # 'too_large' (a member past the decoder's size limit) is an unzip reject too.
         F.col("status").alias("reason"),
     )
 
