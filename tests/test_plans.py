@@ -39,3 +39,15 @@ def test_period_and_collection_filters_reach_the_scan(spark):
 def test_winner_choice_combines_before_the_shuffle(spark):
     plan = plan_of(jobs.filing_facts(spark, data_dir("sf0.001")))
     assert "partial_max_by" in plan
+
+
+def test_store_collection_reads_prune_partitions(spark, scratch):
+    from marketlake.sinks.tables import replace_partitions
+    from marketlake.sources.store import read_filing_store
+
+    store = read_table(spark, data_dir("sf0.001"), "filing_store")
+    replace_partitions(store, f"{scratch}/store", ["collection"])
+    one = read_filing_store(spark, f"{scratch}/store", collection="idx_lapkeu2025TW1")
+    scan = [line for line in plan_of(one).splitlines() if "FileScan parquet" in line][0]
+    assert "PartitionFilters: [isnotnull(collection" in scan and "idx_lapkeu2025TW1" in scan
+    assert one.count() == store.where(F.col("collection") == "idx_lapkeu2025TW1").count()
