@@ -56,3 +56,55 @@ def fetch_replies(
         fetch_ops.fetch_price_bars(tickers, provider, run_date, pause=pause, concurrency=concurrency),
         replies_path,
     )
+
+
+def acquire_and_ingest(
+    spark,
+    ticker_lines: DataFrame,
+    store: DataFrame,
+    as_of: str,
+    url_prefix: str,
+    landing_root: str,
+    out_dir: str,
+    fetch=fetch_ops.read_url,
+    pause: float = 2.0,
+    concurrency: int = 1,
+):
+    """The quarterly filing flow end to end: list, fetch what is missing, land, ingest.
+
+    Reads the filing list by position, builds the period's manifest, fetches
+    only the archives that have not landed yet, files them under
+    ``landing_root`` and loads every landed archive of the period into the
+    store (``filing_ingest``).  Returns the load's outputs.
+    """
+    from marketlake.plans.filings import filing_ingest
+    from marketlake.plans.tickers import filing_manifest
+    from marketlake.sources.archives import list_landing_folder
+    from marketlake.sources.tickers import positional_tickers
+    from marketlake.work import run_folder
+
+    tickers = positional_tickers(ticker_lines)
+    landed = _landing_listing(spark, landing_root)
+    manifest = filing_manifest(tickers, landed, as_of, url_prefix).where(~F.col("landed"))
+    fetch_to_landing(
+        manifest,
+        f"{run_folder(out_dir, 'fetch')}/fetched",
+        landing_root,
+        fetch=fetch,
+        pause=pause,
+        concurrency=concurrency,
+    )
+    return filing_ingest(tickers, list_landing_folder(spark, landing_root), store, as_of, out_dir)
+
+
+def _landing_listing(spark, landing_root: str) -> DataFrame:
+    """The landing folder's finished archives, or none when the folder is new."""
+    from marketlake.schemas import ARCHIVE_LISTING
+    from marketlake.sources.archives import list_landing_folder
+
+    try:
+        return list_landing_folder(spark, landing_root)
+    except Exception as exc:
+        if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
+            return spark.createDataFrame([], ARCHIVE_LISTING)
+        raise

@@ -97,3 +97,31 @@ def test_fetch_to_landing_end_to_end(spark, scratch):
     assert outcome == {"AAAA": True, "BBBB": True, "CCCC": False}
     facts = facts_by_key(keyed_facts(list_landing_folder(spark, f"{scratch}/landing")))
     assert facts == {("AAAA", "2025", "TW1", "Cash_C"): "1", ("BBBB", "2025", "TW1", "Cash_C"): "2"}
+
+
+def test_quarterly_flow_fetches_only_what_is_missing(spark, scratch):
+    # A made-up download site; AAAA has already landed, BBBB is fetched.
+    site = f"{scratch}/site/Laporan Keuangan Tahun 2025/TW1"
+    for ticker, value in (("AAAA", "1"), ("BBBB", "2")):
+        os.makedirs(f"{site}/{ticker}")
+        with open(f"{site}/{ticker}/instance.zip", "wb") as out:
+            out.write(make_zip([("instance.xbrl", f'<r><Cash contextRef="C">{value}</Cash></r>'.encode())]))
+    landing = f"{scratch}/landing"
+    os.makedirs(f"{landing}/2025/TW1/AAAA")
+    with open(f"{landing}/2025/TW1/AAAA/instance.zip", "wb") as out:
+        out.write(make_zip([("instance.xbrl", b'<r><Cash contextRef="C">9</Cash></r>')]))
+    schema = "line_id long, list_name string, line_no long, line string"
+    lines = spark.createDataFrame(
+        [(0, "filings", 0, "Kode"), (1, "filings", 1, "AAAA"), (2, "filings", 2, " BBBB ")], schema
+    )
+    store = spark.createDataFrame([], read_table(spark, data_dir("sf0.001"), "filing_store").schema)
+    load = acquisition.acquire_and_ingest(
+        spark, lines, store, "2025-05-12", f"file://{scratch}/site/", landing, f"{scratch}/out",
+        pause=0.0,
+    )
+    rows = {r["ticker"]: (r["action"], r["facts"]["Cash_C"]["value"]) for r in load.result.collect()}
+    assert rows == {"AAAA": ("inserted", "9"), "BBBB": ("inserted", "2")}
+    import glob
+
+    fetched = spark.read.parquet(*glob.glob(f"{scratch}/out/runs/fetch-*/fetched"))
+    assert [r["ticker"] for r in fetched.collect()] == ["BBBB"]
