@@ -108,3 +108,31 @@ def _landing_listing(spark, landing_root: str) -> DataFrame:
         if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
             return spark.createDataFrame([], ARCHIVE_LISTING)
         raise
+
+
+def fetch_and_load_prices(
+    spark,
+    ticker_lines: DataFrame,
+    provider,
+    run_date,
+    out_dir: str,
+    pause: float = 2.0,
+    concurrency: int = 1,
+):
+    """The daily price flow end to end: list, ask the provider, land, append.
+
+    Reads the price list by its header, asks the provider once per listed
+    ticker, lands the replies (and per-ticker failures) once, and runs the
+    daily load on the landed replies.  Returns the load's outputs.
+    """
+    from marketlake.plans.prices import price_ingest
+    from marketlake.schemas import PRICE_REPLIES
+    from marketlake.sources.tickers import named_tickers
+    from marketlake.work import run_folder
+
+    tickers = named_tickers(ticker_lines)
+    landed = fetch_replies(
+        tickers, provider, run_date, f"{run_folder(out_dir, 'replies')}/replies", pause, concurrency
+    )
+    replies = landed.where(F.col("reason").isNull()).select(*PRICE_REPLIES.fieldNames())
+    return price_ingest(tickers, replies, str(run_date), out_dir)

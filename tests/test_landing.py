@@ -125,3 +125,36 @@ def test_quarterly_flow_fetches_only_what_is_missing(spark, scratch):
 
     fetched = spark.read.parquet(*glob.glob(f"{scratch}/out/runs/fetch-*/fetched"))
     assert [r["ticker"] for r in fetched.collect()] == ["BBBB"]
+
+
+def test_daily_price_flow(spark, scratch):
+    import datetime as dt
+    import json
+
+    from marketlake.operators.fetch import folder_provider
+
+    # Made-up provider replies for two symbols; the third ticker gets none.
+    os.makedirs(f"{scratch}/replies")
+    bars = {
+        "AAAA.JK": [{"bar_date": "2025-05-12T00:00:00+07:00", "open_price": 10, "high_price": 11,
+                     "low_price": 9, "close_price": 10.5, "adj_close": 10.5, "volume": 1500.7,
+                     "dividends": None, "stock_splits": 0}],
+        "BBBB.JK": [{"bar_date": "2025-05-12", "open_price": 5, "high_price": 5, "low_price": 5,
+                     "close_price": 5, "adj_close": 5, "volume": None, "dividends": 0, "stock_splits": 0}],
+    }
+    for symbol, rows in bars.items():
+        with open(f"{scratch}/replies/{symbol}.json", "w") as out:
+            json.dump(rows, out)
+    schema = "line_id long, list_name string, line_no long, line string"
+    lines = spark.createDataFrame(
+        [(0, "prices", 0, "emiten"), (1, "prices", 1, "AAAA"), (2, "prices", 2, "BBBB"), (3, "prices", 3, "CCCC")],
+        schema,
+    )
+    load = acquisition.fetch_and_load_prices(
+        spark, lines, folder_provider(f"file://{scratch}/replies"), dt.date(2025, 5, 12), f"{scratch}/out", pause=0.0
+    )
+    rows = [(r["ticker"], r["bar_date"], r["volume"], r["month_label"]) for r in load.appended.collect()]
+    assert rows == [("AAAA", dt.date(2025, 5, 12), 1500, "05_2025")]
+    assert load.count == 1
+    assert [(r["ticker"], r["reason"]) for r in load.rejects.collect()] == [("BBBB", "missing_volume")]
+    assert {r["ticker"] for r in load.missing.collect()} == {"CCCC"}
