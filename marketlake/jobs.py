@@ -267,6 +267,17 @@ def report_build(
     )
 
 
+def report_backfill(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Sector reports of every stored period, rebuilt in one pass and published."""
+    out_dir = out_dir or run_dir(spark, "report-backfill")
+    return report_plans.report_backfill(
+        _t(spark, tables_dir, "filing_store"),
+        _t(spark, tables_dir, "issuers"),
+        staging_root=f"{out_dir}/staging",
+        report_path=f"{out_dir}/report",
+    )
+
+
 # ------------------------------------------------------------------ prices
 
 

@@ -121,19 +121,21 @@ def null_sum(*keys: str) -> str:
     return f"(CASE WHEN coalesce({', '.join(parts)}) IS NOT NULL THEN {' + '.join(f'coalesce({p}, 0)' for p in parts)} END)"
 
 
-REPORT_BUILD = r"""
+def report_sql(where: str, period_tahun: str, period_triwulan: str, per: str) -> str:
+    """Sector report rows of the documents matching ``where``, latest per ``per`` key."""
+    return r"""
 WITH docs AS (
     SELECT *, try_strptime(processed_date."$date", ['%Y-%m-%dT%H:%M:%S.%f', '%Y-%m-%dT%H:%M:%S']) AS t
-    FROM filing_store WHERE collection = 'idx_lapkeu2025TW1'
+    FROM filing_store WHERE """ + where + r"""
 ),
-latest AS (SELECT ticker, arg_max(facts, (t IS NOT NULL, t, _id)) AS facts FROM docs GROUP BY ticker),
+latest AS (SELECT """ + per + r""", arg_max(facts, (t IS NOT NULL, t, _id)) AS facts FROM docs GROUP BY """ + per + r"""),
 labelled AS (
-    SELECT l.ticker, l.facts,
+    SELECT l.*,
            CASE WHEN lower(""" + strip("i.sector") + r""") IN ('banks', 'financing', 'investment', 'insurance')
                 THEN lower(""" + strip("i.sector") + r""") ELSE 'non_special' END AS sector
     FROM latest l LEFT JOIN issuers i ON i.ticker = l.ticker
 )
-SELECT ticker AS emiten, '2025' AS tahun, 'TW1' AS triwulan, sector,
+SELECT ticker AS emiten, """ + period_tahun + r""" AS tahun, """ + period_triwulan + r""" AS triwulan, sector,
        """ + amount("Assets_CurrentYearInstant") + r""" AS total_assets,
        """ + amount("Liabilities_CurrentYearInstant") + r""" AS total_liabilities,
        """ + amount("Equity_CurrentYearInstant") + r""" AS total_equity,
@@ -148,6 +150,18 @@ SELECT ticker AS emiten, '2025' AS tahun, 'TW1' AS triwulan, sector,
 FROM labelled
 """
 
+
+# The report of the 2025 TW1 period: its collection, latest document per ticker.
+REPORT_BUILD = report_sql("collection = 'idx_lapkeu2025TW1'", "'2025'", "'TW1'", "ticker")
+
+# The reports of every period: each scheduled collection, latest document per ticker.
+REPORT_BACKFILL = report_sql(
+    "regexp_full_match(collection, 'idx_lapkeu[0-9]{4}TW[1-4]')",
+    "substr(collection, 11, 4)",
+    "substr(collection, 15, 3)",
+    "collection, ticker",
+)
+
 QUERIES = {
     "store_facts": STORE_FACTS,
     "store_collection_counts": STORE_COLLECTION_COUNTS,
@@ -158,4 +172,5 @@ QUERIES = {
     "archive_scan": ARCHIVE_SCAN,
     "latest_archive": LATEST_ARCHIVE,
     "report_build": REPORT_BUILD,
+    "report_backfill": REPORT_BACKFILL,
 }

@@ -66,3 +66,33 @@ def report_build(
         .select(*REPORT_COLUMNS)
         .orderBy("emiten")
     )
+
+
+def all_period_rows(store: DataFrame, issuers: DataFrame) -> DataFrame:
+    """Report rows of every period in one pass.
+
+    Each scheduled collection 'idx_lapkeu<tahun>TW<q>' is one period; within
+    it the latest document per ticker counts.
+    """
+    period = F.regexp_extract(F.col("collection"), r"^idx_lapkeu([0-9]{4})(TW[1-4])$", 0)
+    docs = store.where(period != "").select(
+        "_id",
+        "collection",
+        "ticker",
+        F.substring(period, 11, 4).alias("tahun"),
+        F.substring(period, 15, 3).alias("triwulan"),
+        "file_info",
+        "facts",
+        "processed_date",
+    )
+    latest = latest_documents(docs, key=("collection", "ticker")).select("ticker", "tahun", "triwulan", "facts")
+    return ops.sector_metrics(ops.with_sector(latest, issuers))
+
+
+def report_backfill(store: DataFrame, issuers: DataFrame, staging_root: str, report_path: str) -> DataFrame:
+    """Rebuild and publish the report of every period found in the store."""
+    spark = store.sparkSession
+    stage_path = f"{staging_root}/all-periods"
+    write_table(all_period_rows(store, issuers), stage_path)
+    publish(read_or_empty(spark, stage_path, REPORT_SCHEMA), report_path)
+    return read_or_empty(spark, report_path, REPORT_SCHEMA).select(*REPORT_COLUMNS)
