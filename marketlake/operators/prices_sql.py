@@ -150,6 +150,15 @@ LEFT JOIN outcome o ON o.run_date = r.run_date AND o.symbol = l.ticker || '.JK'
 WHERE coalesce(o.n_ok, 0) = 0
 """
 
+PRICE_INGEST = "WITH " + FINAL_BARS_CTE + ", " + NAMED_TICKERS_CTE + r""",
+listed AS (SELECT DISTINCT ticker FROM named_tickers)
+SELECT substr(sha256(c.ticker || ':' || strftime(c.bar_date, '%Y-%m-%d')), 1, 24) AS _id,
+       c.bar_date, c.open_price, c.high_price, c.low_price, c.close_price, c.volume,
+       c.dividends, c.stock_splits, c.ticker, strftime(c.run_date, '%m_%Y') AS month_label
+FROM conformed c
+WHERE c.run_date = DATE '2025-05-12' AND c.ticker IN (SELECT ticker FROM listed)
+"""
+
 DUPLICATE_REPLIES = "WITH " + REPLIES_CTE + r"""
 SELECT fetch_id, any_value(symbol) AS symbol, any_value(bar_date) AS bar_date,
        any_value(run_date) AS run_date, count(*)::INT AS n_copies
@@ -340,6 +349,7 @@ QUERIES = {
     "price_rejects": PRICE_REJECTS,
     "price_history_build": PRICE_HISTORY_BUILD,
     "price_load_summary": PRICE_LOAD_SUMMARY,
+    "price_ingest": PRICE_INGEST,
     "missing_price_tickers": MISSING_PRICE_TICKERS,
     "duplicate_replies": DUPLICATE_REPLIES,
     "late_replies": LATE_REPLIES,
