@@ -2,8 +2,8 @@
 
 Two readers exist because the two flows read their lists differently:
 
-* the price flow reads a CSV with a header whose first column is ``emiten``
-  and keeps every non-empty code exactly as written;
+* the price flow reads a CSV with a header, finds the ``emiten`` column by
+  name and keeps every non-empty code exactly as written;
 * the filing flow reads by position: it skips the first line whatever it
   holds (a byte-order mark plays no part), takes the first field, strips
   white space and drops empty codes.
