@@ -137,7 +137,7 @@ def period_base(store: DataFrame, collection: str) -> DataFrame:
     return latest_documents(store.where(F.col("collection") == collection))
 
 
-def merge_documents(winners: DataFrame, base: DataFrame) -> DataFrame:
+def merge_documents(winners: DataFrame, base: DataFrame, prefix: str = SCHEDULED_PREFIX) -> DataFrame:
     """Upsert decoded filings into base documents, one row per filing key.
 
     A winner replaces the base document wholly (facts it lacks are dropped):
@@ -153,7 +153,7 @@ def merge_documents(winners: DataFrame, base: DataFrame) -> DataFrame:
     j = new.join(old, FILING_KEY, "full")
     has_new, has_old = F.col("new").isNotNull(), F.col("old").isNotNull()
     collection = F.coalesce(
-        F.col("old.collection"), collection_name(F.col("tahun"), F.col("triwulan"))
+        F.col("old.collection"), collection_name(F.col("tahun"), F.col("triwulan"), prefix)
     )
     facts = F.when(has_new, F.col("new.facts")).otherwise(F.col("old.facts"))
     file_info = F.when(has_new, F.col("new.file_info")).otherwise(F.col("old.file_info"))

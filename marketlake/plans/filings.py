@@ -19,6 +19,8 @@ from marketlake.operators import filings as ops
 from marketlake.operators.decode import SCHEDULED, decode_archives
 from marketlake.operators.filings import FILING_KEY
 from marketlake.operators.store import (
+    SCHEDULED_PREFIX,
+    STANDALONE_PREFIX,
     STORE_COLUMNS,
     merge_documents,
     period_base,
@@ -57,10 +59,12 @@ def _load(
     out_dir: str,
     store_path: str,
     write_all_base: bool,
+    mode: str = SCHEDULED,
 ) -> tuple[DataFrame, DataFrame]:
     winners = ops.choose_winners(decoded)
-    docs = ops.filing_documents(winners)
-    merged = land(merge_documents(docs, base), f"{out_dir}/merged")
+    docs = ops.filing_documents(winners, mode)
+    prefix = SCHEDULED_PREFIX if mode == SCHEDULED else STANDALONE_PREFIX
+    merged = land(merge_documents(docs, base, prefix), f"{out_dir}/merged")
     rejects = ops.rejects_with_supersession(ops.reject_reasons(decoded), winners)
     rejects = land(rejects, f"{out_dir}/rejects")
     to_write = merged
@@ -78,6 +82,7 @@ def filing_ingest(
     as_of: str,
     out_dir: str,
     store_path: str | None = None,
+    mode: str = SCHEDULED,
 ) -> FilingLoad:
     """Quarterly load of one period for the listed tickers.
 
@@ -88,6 +93,11 @@ def filing_ingest(
     listed tickers with no archive are reported, and the period's collection
     is replaced in ``store_path``.  A rerun with the same input changes no
     facts.
+
+    ``mode`` picks the reader: the scheduled loader (default) writes
+    'idx_lapkeu<tahun>TW<q>'; the standalone loader reads only a top-level
+    instance member, keeps values unstripped, drops elements without text and
+    writes 'Lapkeu<tahun>TW<q>'.
     """
     tahun, triwulan = period_of(as_of)
     store_path = store_path or f"{out_dir}/store"
@@ -95,10 +105,11 @@ def filing_ingest(
     scanned = period_filter(scan_archives(listing), tahun, triwulan).join(
         listed, "ticker", "left_semi"
     )
-    decoded = decode_landed(scanned)
-    base = period_base(store, f"idx_lapkeu{tahun}{triwulan}")
+    decoded = decode_landed(scanned, mode)
+    prefix = SCHEDULED_PREFIX if mode == SCHEDULED else STANDALONE_PREFIX
+    base = period_base(store, f"{prefix}{tahun}{triwulan}")
     landed = run_folder(out_dir, f"filings-{tahun}{triwulan}")
-    merged, rejects = _load(decoded, base, landed, store_path, write_all_base=True)
+    merged, rejects = _load(decoded, base, landed, store_path, write_all_base=True, mode=mode)
     landed_keys = decoded.select("ticker").distinct()
     missing = listed.join(landed_keys, "ticker", "left_anti").select(
         "ticker", F.lit(tahun).alias("tahun"), F.lit(triwulan).alias("triwulan")

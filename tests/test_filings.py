@@ -335,3 +335,26 @@ def test_missing_filings_and_latency(spark, tables):
             assert r["days_to_first"] == (first.astimezone(dt.timezone.utc).date() - end).days
         else:
             assert r["period_end"] is None and r["days_to_first"] is None
+
+
+def test_standalone_ingest_writes_its_own_collection(spark, tables, scratch):
+    from marketlake.operators.decode import STANDALONE
+    from marketlake.sources.tickers import positional_tickers
+
+    load = plans.filing_ingest(
+        positional_tickers(read_table(spark, tables, "ticker_lines")),
+        read_table(spark, tables, "filing_archives"),
+        read_table(spark, tables, "filing_store"),
+        "2025-05-12",
+        f"{scratch}/out",
+        mode=STANDALONE,
+    )
+    listed = {r["ticker"] for r in jobs.ticker_list_positional(spark, tables).collect()}
+    best = {k: v for k, v in winners(brute_force(tables, True)).items() if k[1:] == ("2025", "TW1") and k[0] in listed}
+    base = base_documents(tables, lambda d: d["collection"] == "Lapkeu2025TW1")
+    rows = got_load(load.result)
+    assert set(rows) == set(best) | set(base)
+    for key, (t, path, size, elements) in best.items():
+        assert rows[key][3] == {k: v[2] for k, v in deduped(elements, True).items()}
+    written = spark.read.parquet(load.store_path).select("collection").distinct().collect()
+    assert {r["collection"] for r in written} <= {"Lapkeu2025TW1"}
