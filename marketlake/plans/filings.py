@@ -156,9 +156,12 @@ def archive_rejects(listing: DataFrame, out_dir: str) -> DataFrame:
     return land(rejects, f"{run_folder(out_dir, 'rejects')}/rejects")
 
 
-def export_filing_json(listing: DataFrame, out_root: str) -> DataFrame:
+def export_filing_json(listing: DataFrame, out_root: str, mode: str = SCHEDULED) -> DataFrame:
     """Write each winning filing as '<tahun>/<triwulan>/<ticker>_<tahun>_<triwulan>.json'.
 
+    Under the standalone reader's rules (``mode``) files are named
+    '<ticker>.json' and hold unstripped values.
+
     Each file holds one UTF-8 JSON object (file_info, ticker, tahun,
     triwulan, facts, processed_date) with non-ASCII text written as is.
     Returns one row per file: ticker, tahun, triwulan, file_name, n_facts,
@@ -167,10 +170,11 @@ def export_filing_json(listing: DataFrame, out_root: str) -> DataFrame:
     decoded = decode_archives(
         scan_archives(listing).select(
             "path", "ticker", "tahun", "triwulan", "modificationTime", "content"
-        )
+        ),
+        mode,
     )
-    docs = ops.filing_documents(ops.choose_winners(decoded))
-    file_name = F.concat_ws("_", "ticker", "tahun", "triwulan")
+    docs = ops.filing_documents(ops.choose_winners(decoded), mode)
+    file_name = F.concat_ws("_", "ticker", "tahun", "triwulan") if mode == SCHEDULED else F.col("ticker")
     doc = F.struct("file_info", "ticker", "tahun", "triwulan", "facts", "processed_date")
     rows = docs.select(
         *FILING_KEY,

@@ -143,3 +143,19 @@ def test_store_reads_back_from_json(spark, scratch):
     want = store.where(F.col("collection") == "idx_lapkeu2025TW1")
     key = lambda r: r["_id"]
     assert sorted(back.collect(), key=key) == sorted(want.collect(), key=key)
+
+
+def test_standalone_json_export_names_files_by_ticker(spark, scratch):
+    from marketlake.operators.decode import STANDALONE
+
+    # A made-up filing whose value carries padding that the standalone rules keep.
+    xml = b'<r><Cash contextRef="C"> 10 </Cash><Note contextRef="C"/></r>'
+    content = make_zip([("instance.xbrl", xml)])
+    listing = spark.createDataFrame(
+        [("s3a://l/filings/2025/TW1/ABCD/instance.zip", datetime(2025, 4, 30), len(content), content)],
+        ARCHIVE_LISTING,
+    )
+    rows = plans.export_filing_json(listing, f"{scratch}/json", mode=STANDALONE).collect()
+    assert [(r["file_name"], r["n_facts"]) for r in rows] == [("ABCD.json", 1)]
+    doc = json.load(open(f"{scratch}/json/2025/TW1/ABCD.json", encoding="utf-8"))
+    assert doc["facts"] == {"Cash_C": {"value": " 10 ", "context": "C", "name": "Cash"}}
