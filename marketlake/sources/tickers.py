@@ -67,12 +67,17 @@ def named_tickers(lines: DataFrame, list_name: str = "prices", column: str = "em
     )
 
 
-def positional_tickers(lines: DataFrame, list_name: str = "filings") -> DataFrame:
+def positional_tickers(lines: DataFrame, list_name: str = "filings", skip_first: bool = True) -> DataFrame:
     """Filing-flow list: first field after the first line, stripped; empty dropped.
 
-    Case and duplicates are kept.  Columns: line_no, ticker.
+    Case and duplicates are kept.  With ``skip_first=False`` (the standalone
+    loader's list, which has no header) the first line is a code too.
+    Columns: line_no, ticker.
     """
-    body = _body_lines(lines, list_name)
+    if skip_first:
+        body = _body_lines(lines, list_name)
+    else:
+        body = lines.where(F.col("list_name") == list_name).select("line_no", "line")
     return (
         body.select("line_no", ustrip(first_csv_field(F.col("line"))).alias("ticker"))
         .where(F.col("ticker").isNotNull() & (F.col("ticker") != ""))

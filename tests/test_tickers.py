@@ -42,3 +42,9 @@ def test_lists_from_csv_files(spark, scratch):
     assert [r["ticker"] for r in named.orderBy("line_no").collect()] == ["TNMX", " ABCD ", "TRUE", "QVFO"]
     positional = positional_tickers(csv_lines(spark, f"{scratch}/filings.csv", "filings"))
     assert [r["ticker"] for r in positional.orderBy("line_no").collect()] == ["LYGN", "PSWS"]
+
+
+def test_positional_list_without_header(spark):
+    # Made-up headerless list, as the standalone loader reads it.
+    got = positional_tickers(lines(spark, "filings", ["AAAA", " BBBB ", ""]), skip_first=False)
+    assert [tuple(r) for r in got.collect()] == [(0, "AAAA"), (1, "BBBB")]
