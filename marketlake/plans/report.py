@@ -44,7 +44,7 @@ def publish(staged: DataFrame, report_path: str) -> bool:
     """Replace the staged periods in the report table; False when nothing was staged."""
     if staged.isEmpty():
         return False
-    ordered = staged.select(*[f.name for f in REPORT_SCHEMA.fields]).orderBy("emiten")
+    ordered = staged.select(*[f.name for f in REPORT_SCHEMA.fields]).orderBy("emiten", "tahun", "triwulan")
     replace_partitions(ordered, report_path, ["tahun", "triwulan"])
     return True
 
@@ -95,4 +95,4 @@ def report_backfill(store: DataFrame, issuers: DataFrame, staging_root: str, rep
     stage_path = f"{staging_root}/all-periods"
     write_table(all_period_rows(store, issuers), stage_path)
     publish(read_or_empty(spark, stage_path, REPORT_SCHEMA), report_path)
-    return read_or_empty(spark, report_path, REPORT_SCHEMA).select(*REPORT_COLUMNS)
+    return read_or_empty(spark, report_path, REPORT_SCHEMA).select(*REPORT_COLUMNS).orderBy("emiten", "tahun", "triwulan")
