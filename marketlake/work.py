@@ -82,7 +82,12 @@ def spread_small(df: DataFrame) -> DataFrame:
     stored as a single Parquet row group would otherwise be processed by one
     task from scan to first shuffle.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.isStreaming or df.rdd.getNumPartitions() >= cores:
+    if df.isStreaming:
         return df
-    return df.repartition(cores)
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without RDD access (remote clients) keep the input as it is.
+        return df
+    return df if splits >= cores else df.repartition(cores)
