@@ -65,3 +65,15 @@ def test_quarter_end(spark):
     df = spark.createDataFrame(rows, "t string, q string")
     got = [r[0] for r in df.select(quarter_end(F.col("t"), F.col("q"))).collect()]
     assert got == [dt.date(2024, 3, 31), dt.date(2024, 12, 31), None, None, None]
+
+
+def test_bar_ids(spark):
+    import hashlib
+
+    from marketlake.functions import bar_id
+
+    df = spark.createDataFrame([("ABCD", dt.date(2025, 5, 12))], "t string, d date")
+    stable = df.select(bar_id(F.col("t"), F.col("d"))).first()[0]
+    assert stable == hashlib.sha256(b"ABCD:2025-05-12").hexdigest()[:24]
+    random_ids = [r[0] for r in df.select(bar_id(F.col("t"), F.col("d"), stable=False)).collect()]
+    assert len(random_ids[0]) == 24 and int(random_ids[0], 16) >= 0
