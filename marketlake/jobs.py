@@ -20,7 +20,7 @@ from marketlake.operators import filings as filing_ops
 from marketlake.operators import prices as price_ops
 from marketlake.operators import report as report_ops
 from marketlake.operators import store as store_ops
-from marketlake.operators.decode import STANDALONE, decode_archives
+from marketlake.operators.decode import SCHEDULED, STANDALONE, decode_archives
 from marketlake.plans import filings as filing_plans
 from marketlake.plans import prices as price_plans
 from marketlake.plans import report as report_plans
@@ -32,6 +32,8 @@ from marketlake.streaming import filings as filing_streams
 from marketlake.streaming import prices as price_streams
 from marketlake.work import materialize, run_dir
 
+# Run date and download-site prefix the named queries use; every job takes its
+# own as_of (and prefix) argument, so a scheduler passes the real values.
 AS_OF = "2025-05-12"
 MANIFEST_PREFIX = "https://filings.example/"
 
@@ -40,14 +42,14 @@ def _t(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return read_table(spark, tables_dir, name)
 
 
-def _decoded(spark, tables_dir, mode="scheduled") -> DataFrame:
+def _decoded(spark, tables_dir, mode=SCHEDULED) -> DataFrame:
     scanned = scan_archives(_t(spark, tables_dir, "filing_archives"))
     return decode_archives(
         scanned.select("path", "ticker", "tahun", "triwulan", "modificationTime", "content"), mode
     )
 
 
-def _winners(spark, tables_dir, mode="scheduled") -> DataFrame:
+def _winners(spark, tables_dir, mode=SCHEDULED) -> DataFrame:
     return filing_ops.choose_winners(_decoded(spark, tables_dir, mode))
 
 
