@@ -7,15 +7,33 @@ Each function takes a SparkSession and the folder that holds ``documents``,
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from marketlake.llm import exact_duplicates
+from marketlake.llm import exact_duplicates, line_quality
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
 
 
+def _fold(key: Column) -> Column:
+    """Fold 0 to 4 of a row, by the CRC-32 of its id as text."""
+    return F.crc32(key.cast("string").cast("binary")) % 5
+
+
+def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quality score of every document, by a model that learns from folds 1 to 4 only."""
+    docs = _table(spark, tables_dir, "documents").select("doc_id", "text")
+    labels = _table(spark, tables_dir, "labels").where(_fold(F.col("doc_id")) != 0)
+    model = line_quality.fit_on_documents(docs, labels)
+    return docs.select(
+        "doc_id",
+        (_fold(F.col("doc_id")) == 0).alias("held_out"),
+        line_quality.quality_score(model, F.col("text")).alias("score"),
+    ).withColumn("predicted", (F.col("score") >= line_quality.ACCEPT_SCORE).cast("int"))
+
+
 def text_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """For every document, the document that stays for its text and the number of equal texts."""
     return exact_duplicates.duplicate_groups(_table(spark, tables_dir, "documents"))
