@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlake.llm import exact_duplicates, line_quality
+from marketlake.llm import exact_duplicates, line_quality, packing
+from marketlake.llm.tokens import tokenizer_path
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -37,3 +38,11 @@ def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
 def text_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """For every document, the document that stays for its text and the number of equal texts."""
     return exact_duplicates.duplicate_groups(_table(spark, tables_dir, "documents"))
+
+
+def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All documents cut into training sequences of at most 1024 tokens, with a checksum of the ids."""
+    sequences = packing.pack(_table(spark, tables_dir, "documents"), tokenizer_path())
+    return sequences.select(
+        "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset"
+    )
