@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlake.llm import exact_duplicates, line_quality, packing
+from marketlake.llm import exact_duplicates, line_quality, near_duplicates, packing
 from marketlake.llm.tokens import tokenizer_path
 
 
@@ -46,3 +46,8 @@ def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sequences.select(
         "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset"
     )
+
+
+def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For every document, the smallest document that near-duplicate links lead to."""
+    return near_duplicates.link_groups(_table(spark, tables_dir, "documents"))
