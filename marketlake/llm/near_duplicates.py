@@ -99,7 +99,7 @@ def signatures(shingles: np.ndarray, offsets: np.ndarray, common: np.ndarray, ba
         for division in range(DIVISIONS):
             chosen = open_sets[owner] & rare if division == 0 else open_sets[owner]
             who = owner[chosen]
-        X
+            values = mixed(shingles[chosen] ^ np.uint64(division << 40))
             counts = np.where(open_sets, bands.partitions[band], 0)
             base = np.cumsum(counts) - counts
             part = ((values >> np.uint64(32)) * counts[who].astype(np.uint64) >> np.uint64(32)).astype(np.int64)
