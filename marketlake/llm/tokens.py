@@ -11,11 +11,10 @@ from __future__ import annotations
 import os
 import re
 from functools import lru_cache
-
-import numpy as np
+from struct import pack
 
 # Pieces a worker remembers before it starts afresh; bounds its memory.
-REMEMBERED_PIECES = 400_000
+REMEMBERED_PIECES = 1_000_000
 # Characters of text encoded in one step.
 STEP_CHARS = 1 << 20
 
@@ -53,7 +52,8 @@ class Encoder:
             known.clear()
         new = [piece for piece in dict.fromkeys(pieces) if piece not in known]
         for piece, found in zip(new, self._tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-            known[piece] = np.array(found.ids, "<u4").tobytes()
+            ids = found.ids
+            known[piece] = pack(f"<{len(ids)}I", *ids)
         return b"".join(map(known.__getitem__, pieces))
 
 
