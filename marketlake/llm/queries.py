@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlake.llm import exact_duplicates, line_quality, near_duplicates, packing
+from marketlake.llm import exact_duplicates, line_quality, near_duplicates, packing, text_compression
 from marketlake.llm.tokens import tokenizer_path
 
 
@@ -51,3 +51,12 @@ def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """For every document, the smallest document that near-duplicate links lead to."""
     return near_duplicates.link_groups(_table(spark, tables_dir, "documents"))
+
+
+def text_log_probabilities(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """log10 probability of every document by models that learn from all folds but fold 1."""
+    docs = _table(spark, tables_dir, "documents")
+    scores = text_compression.score_texts(docs, _fold(F.col("doc_id")) != 1)
+    return scores.select(
+        "doc_id", (~F.col("training")).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score"
+    )

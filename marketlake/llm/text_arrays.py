@@ -10,7 +10,9 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 # Bytes of text that one vectorised step works on; a longer text is one step.
-STEP_BYTES = 1 << 21
+STEP_BYTES = 1 << 20
+# Bytes whose words are hashed together.
+HASH_BYTES = 1 << 18
 
 _SPACE = np.zeros(256, bool)
 _SPACE[[0x20, *range(0x09, 0x0E)]] = True
@@ -23,6 +25,16 @@ _BASE = 0x9E3779B97F4A7C15
 _BASE_INVERSE = pow(_BASE, -1, 1 << 64)
 
 
+def is_space(data: np.ndarray) -> np.ndarray:
+    """True for bytes that are ASCII white space."""
+    return _SPACE[data]
+
+
+def lowered(data: np.ndarray) -> np.ndarray:
+    """The bytes with A-Z in lower case."""
+    return _LOWER[data]
+
+
 def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """All UTF-8 bytes of a string column and the offsets of its texts; null is empty."""
     column = pc.fill_null(column, "").cast(pa.large_string())
@@ -79,7 +91,7 @@ def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.n
     hashes = np.empty(len(starts), np.uint64)
     first = 0
     while first < len(starts):
-        last = int(np.searchsorted(ends, starts[first] + STEP_BYTES, "right"))
+        last = int(np.searchsorted(ends, starts[first] + HASH_BYTES, "right"))
         last = max(last, first + 1)
         begin, stop = starts[first], ends[last - 1]
         up, down = _powers(1 << int(stop - begin).bit_length())
