@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlake.llm import exact_duplicates, line_quality, near_duplicates, packing, text_compression
+from marketlake.llm import exact_duplicates, line_quality, near_duplicates, packing, text_compression, vector_search
 from marketlake.llm.tokens import tokenizer_path
 
 
@@ -23,11 +23,16 @@ def _fold(key: Column) -> Column:
     return F.crc32(key.cast("string").cast("binary")) % 5
 
 
+def quality_model(spark: SparkSession, docs: DataFrame, tables_dir: str) -> line_quality.LineModel | None:
+    """A line model fitted on those of ``docs`` that have a label and lie in folds 1 to 4."""
+    labels = _table(spark, tables_dir, "labels").where(_fold(F.col("doc_id")) != 0)
+    return line_quality.fit_on_documents(docs, labels)
+
+
 def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Quality score of every document, by a model that learns from folds 1 to 4 only."""
     docs = _table(spark, tables_dir, "documents").select("doc_id", "text")
-    labels = _table(spark, tables_dir, "labels").where(_fold(F.col("doc_id")) != 0)
-    model = line_quality.fit_on_documents(docs, labels)
+    model = quality_model(spark, docs, tables_dir)
     return docs.select(
         "doc_id",
         (_fold(F.col("doc_id")) == 0).alias("held_out"),
@@ -60,3 +65,8 @@ def text_log_probabilities(spark: SparkSession, tables_dir: str) -> DataFrame:
     return scores.select(
         "doc_id", (~F.col("training")).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score"
     )
+
+
+def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 20 nearest vectors of every twentieth one, by inner product."""
+    return vector_search.search(_table(spark, tables_dir, "embeddings"), F.col("vec_id") % 20 == 0)
