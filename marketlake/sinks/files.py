@@ -17,21 +17,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from marketlake.sinks.paths import open_folder
+
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
 def _writer(root: str):
     def write_batches(batches):
-        from pyarrow import fs
-
-        filesystem, base = fs.FileSystem.from_uri(root)
+        filesystem, base = open_folder(root)
         made = set()
         for batch in batches:
             rel_paths = batch.column("rel_path").to_pylist()
             payloads = batch.column("data").to_pylist()
             sizes = []
             for rel, data in zip(rel_paths, payloads):
-                target = f"{base.rstrip('/')}/{rel}"
+                target = f"{base}/{rel}"
                 folder = target.rsplit("/", 1)[0]
                 if folder not in made:
                     filesystem.create_dir(folder, recursive=True)
