@@ -10,8 +10,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlake.llm import exact_duplicates, line_quality, near_duplicates, packing, text_compression, vector_search
+from marketlake.llm import exact_duplicates, line_quality, near_duplicates, packing, text_compression, vector_search, warc_archive
 from marketlake.llm.tokens import tokenizer_path
+from marketlake.work import run_dir
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -70,3 +71,12 @@ def text_log_probabilities(spark: SparkSession, tables_dir: str) -> DataFrame:
 def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 20 nearest vectors of every twentieth one, by inner product."""
     return vector_search.search(_table(spark, tables_dir, "embeddings"), F.col("vec_id") % 20 == 0)
+
+
+def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All pages written to WARC archives and read back: sizes, digests and what refers to what."""
+    root = run_dir(spark, "archives")
+    manifest = warc_archive.write_archives(_table(spark, tables_dir, "pages"), root)
+    return warc_archive.read_archives(spark, root, manifest).select(
+        F.col("id").alias("page_id"), "payload_bytes", "payload_digest", "record_type", "refers_to"
+    )
