@@ -34,11 +34,11 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketlake.llm.components import connected_components
-from marketlake.llm.frames import landed, spare_name
+from marketlake.llm.frames import landed
 from marketlake.llm.shingles import shingle_sets
 from marketlake.llm.text_arrays import mixed, steps, text_bytes
 
@@ -170,9 +170,10 @@ def shingle_profiles(docs: DataFrame, words: int = WORDS) -> DataFrame:
                     [batch.column("id").slice(i, j - i), pa.array(np.diff(offsets)),
                      pa.array(_set_keys(shingles, offsets)), pa.array(parts, pa.binary())], names)
                 seen.append(shingles)
-            values, counts = np.unique(np.concatenate(seen), return_counts=True) if seen else ([], np.zeros(0))
-            often = counts >= max(3, COMMON_SHARE * batch.num_rows)
-            if often.any():
+            for part in range(8 if seen else 0):  # an eighth of the domain at a time, to save memory
+                values = np.concatenate([s[s >> np.uint64(61) == part] for s in seen])
+                values, counts = np.unique(values, return_counts=True)
+                often = counts >= max(3, COMMON_SHARE * batch.num_rows)
                 yield pa.RecordBatch.from_arrays(
                     [pa.nulls(often.sum(), batch.schema.field("id").type), pa.array(counts[often]),
                      pa.array(values[often].view(np.int64)), pa.nulls(often.sum(), pa.binary())], names)
@@ -205,13 +206,13 @@ def _signature_rows(docs: DataFrame, common: np.ndarray, buckets: int, words: in
 def _group_candidates(table: pa.Table) -> pa.Table:
     """Candidate pairs of one bucket; ``signature`` is set for members of large groups."""
     lists = table.column("signatures").combine_chunks()
-    keys = np.repeat(table.column("key").to_numpy(), np.diff(lists.offsets.to_numpy()))
     values = lists.flatten().to_numpy()
-    order = np.argsort(values, kind="stable")
-    values, keys = values[order], keys[order]
+    order = np.argsort(values)
+    values = values[order]
     same = values[1:] == values[:-1]
     shared = np.append(same, False) | np.append(False, same)
-    values, keys = values[shared], keys[shared]
+    values, order = values[shared], order[shared]
+    keys = table.column("key").to_numpy()[np.searchsorted(lists.offsets.to_numpy(), order, "right") - 1]
     order = np.lexsort((keys, values))
     values, keys = values[order], keys[order]
     new = np.ones(len(values), bool)
