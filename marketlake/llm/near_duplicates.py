@@ -369,3 +369,16 @@ def link_groups(
     return whole.union(profiles.where("size = 0").select("id", "size", "id")).select(
         F.col("id").alias(id_col), F.col("size").alias("n_shingles"), "component_id"
     )
+
+
+def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", **options) -> DataFrame:
+    """The input with one document of each group of links: the one with the smallest id.
+
+    Rows are told apart by id: rows that repeat an id stay or go together, and
+    rows without an id stay.
+    """
+    groups = link_groups(docs, id_col, text_col, **options)
+    later = landed(groups.where(F.col(id_col) != F.col("component_id")).select(id_col).distinct(), "later-copies")
+    if later.count() <= BROADCAST_IDS:
+        later = F.broadcast(later)
+    return docs.join(later, id_col, "left_anti").select(*docs.columns)
