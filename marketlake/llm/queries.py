@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlake.llm import exact_duplicates, line_quality, near_duplicates, packing, text_compression, vector_search, warc_archive
+from marketlake.llm import exact_duplicates, licenses, line_quality, near_duplicates, packing, text_compression, vector_search, warc_archive
 from marketlake.llm.tokens import tokenizer_path
 from marketlake.work import run_dir
 
@@ -80,3 +80,8 @@ def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return warc_archive.read_archives(spark, root, manifest).select(
         F.col("id").alias("page_id"), "payload_bytes", "payload_digest", "record_type", "refers_to"
     )
+
+
+def license_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Known licences that documents consist of, or that their lines name."""
+    return licenses.find_licenses(_table(spark, tables_dir, "documents"))
