@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlake.llm import exact_duplicates, licenses, line_quality, near_duplicates, packing, text_compression, vector_search, warc_archive
+from marketlake.llm import exact_duplicates, licenses, line_quality, near_duplicates, packing, segment_sampling
+from marketlake.llm import text_compression, vector_search, warc_archive
 from marketlake.llm.tokens import tokenizer_path
 from marketlake.work import run_dir
 
@@ -85,3 +86,9 @@ def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def license_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Known licences that documents consist of, or that their lines name."""
     return licenses.find_licenses(_table(spark, tables_dir, "documents"))
+
+
+def sampled_turns(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Four distinct piece segmentations of every conversation turn, for fine-tuning on varied tokens."""
+    turns = _table(spark, tables_dir, "conversations")
+    return segment_sampling.sampled_segmentations(turns, ["conv_id", "turn"], segment_sampling.model_path())
