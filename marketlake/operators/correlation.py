@@ -176,7 +176,7 @@ def return_correlation_top_peers(returns: DataFrame, k: int = 3, min_common: int
     return ranked.where(F.col("rank") <= k).select("ticker", "rank", "peer", "corr", "n_common")
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 100) -> DataFrame:
+def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """(node, label) where label is the smallest node of the node's component.
 
     Each round every node takes the smallest label among itself and its
@@ -189,7 +189,7 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 1
     ).distinct()
     links = materialize(links)
     labels = materialize(nodes.select(F.col("node"), F.col("node").alias("label")))
-    for _ in range(max_rounds):
+    while True:
         offers = (
             links.join(labels.withColumnRenamed("node", "other"), "other")
             .groupBy("node")
@@ -205,7 +205,6 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 1
         if updated.where("changed").isEmpty():
             return updated.select("node", "label")
         labels = updated.select("node", "label")
-    raise RuntimeError(f"components did not settle in {max_rounds} rounds")
 
 
 def correlation_peer_groups(

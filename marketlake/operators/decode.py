@@ -33,16 +33,13 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
-from marketlake.work import spread_small
-
 # Executors get this module's code with the task, so the package need not be
 # installed on them.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 MEMBER_NAME = "instance.xbrl"
-# Largest unzipped instance that is parsed; a bigger member is rejected
-# rather than inflated in an executor's memory.
-MAX_INSTANCE_BYTES = 1 << 30
+# Fact elements after which a task hands on the rows it has decoded.
+PIECE_ELEMENTS = 100_000
 SCHEDULED = "scheduled"
 STANDALONE = "standalone"
 
@@ -89,23 +86,47 @@ def find_member(zf: zipfile.ZipFile, mode: str):
     return None
 
 
-def fact_elements(root) -> list[tuple[str, str, str | None]]:
-    """(name, context, text before the first child) of every fact element.
+class _Counted:
+    """A readable member that counts the bytes it has given."""
+
+    def __init__(self, member):
+        self.member, self.size = member, 0
+
+    def read(self, size: int = -1) -> bytes:
+        data = self.member.read(size)
+        self.size += len(data)
+        return data
+
+
+def fact_elements(source) -> list[tuple[str, str, str | None]]:
+    """(name, context, text before the first child) of every fact element, in document order.
 
     A fact is any element below the root, at any depth, whose un-namespaced
     ``contextRef`` attribute is present and not empty.  The name drops the
-    namespace.  Units, decimals and nil flags are ignored.
+    namespace.  Units, decimals and nil flags are ignored.  The document is
+    read as a stream: an element takes its place when it starts and its text
+    when it ends, and is then let go.
     """
-    out = []
-    elements = root.iter()
-    next(elements)
-    for el in elements:
-        context = el.get("contextRef")
-        if context:
-            tag = el.tag
-            if "}" in tag:
-                tag = tag.split("}", 1)[1]
-            out.append((tag, context, el.text))
+    out, open_facts, depth, root = [], [], 0, None
+    for event, el in ET.iterparse(source, events=("start", "end")):
+        if event == "start":
+            root = el if depth == 0 else root
+            context = el.get("contextRef") if depth else None
+            open_facts.append(len(out) if context else None)
+            if context:
+                tag = el.tag
+                if "}" in tag:
+                    tag = tag.split("}", 1)[1]
+                out.append((tag, context, None))
+            depth += 1
+        else:
+            depth -= 1
+            place = open_facts.pop()
+            if place is not None:
+                out[place] = (*out[place][:2], el.text)
+            el.clear()
+            if depth == 1:
+                root.clear()
     return out
 
 
@@ -128,22 +149,12 @@ def last_flags(elements: list[tuple[str, str, str | None]]) -> tuple[list[bool],
     return last_any, last_text, len(seen_any)
 
 
-def read_member(zf: zipfile.ZipFile, info, limit: int) -> bytes | None:
-    """The member's bytes, or None when it inflates past ``limit``."""
-    if info.file_size > limit:
-        return None
-    with zf.open(info) as member:
-        data = member.read(limit + 1)
-    return None if len(data) > limit else data
-
-
-def decode_archive(content: bytes | None, mode: str = SCHEDULED, limit: int = MAX_INSTANCE_BYTES):
+def decode_archive(content: bytes | None, mode: str = SCHEDULED):
     """Decode one archive: (member, status, instance_bytes, n_keys, elements).
 
     status is 'not_zip' (empty, not a ZIP, truncated or unreadable),
-    'no_instance', 'too_large' (the member inflates past ``limit``), 'bad_xml'
-    (the XML declaration decides the encoding) or 'ok'.  elements is None
-    unless the status is 'ok'.
+    'no_instance', 'bad_xml' (the XML declaration decides the encoding) or
+    'ok'.  elements is None unless the status is 'ok'.
     """
     if not content:
         return None, "not_zip", None, None, None
@@ -152,88 +163,73 @@ def decode_archive(content: bytes | None, mode: str = SCHEDULED, limit: int = MA
         info = find_member(zf, mode)
         if info is None:
             return None, "no_instance", None, None, None
-        data = read_member(zf, info, limit)
-        if data is None:
-            return info.filename, "too_large", info.file_size, None, None
+        with zf.open(info) as member:
+            source = _Counted(member)
+            try:
+                elements = fact_elements(source)
+            except (ET.ParseError, LookupError, ValueError):
+                elements = None
+            # A damaged member is no ZIP whatever its XML looks like, so read it to the end.
+            while source.read(1 << 20):
+                pass
     except Exception:
         return None, "not_zip", None, None, None
-    try:
-        parser = ET.XMLParser()
-        parser.feed(data)
-        root = parser.close()
-    except Exception:
-        return info.filename, "bad_xml", len(data), None, None
-    elements = fact_elements(root)
+    if elements is None:
+        return info.filename, "bad_xml", source.size, None, None
     last_any, last_text, n_keys = last_flags(elements)
-    return info.filename, "ok", len(data), n_keys, (elements, last_any, last_text)
+    return info.filename, "ok", source.size, n_keys, (elements, last_any, last_text)
 
 
-def _decoder(mode: str, passthrough: list[str], limit: int):
+def _decoder(mode: str, passthrough: list[str], piece: int):
     def decode_batches(batches):
         for batch in batches:
-            contents = batch.column("content").to_pylist()
-            members, statuses, sizes, n_keys = [], [], [], []
-            offsets = [0]
-            missing = []
-            ordinals, names, contexts, texts, flags_any, flags_text = [], [], [], [], [], []
-            for content in contents:
-                member, status, size, keys, decoded = decode_archive(content, mode, limit)
-                members.append(member)
-                statuses.append(status)
-                sizes.append(size)
-                n_keys.append(keys)
-                if decoded is None:
-                    missing.append(True)
-                else:
-                    missing.append(False)
-                    elements, last_any, last_text = decoded
-                    for i, (name, context, text) in enumerate(elements):
-                        ordinals.append(i)
-                        names.append(name)
-                        contexts.append(context)
-                        texts.append(text)
-                    flags_any.extend(last_any)
-                    flags_text.extend(last_text)
-                offsets.append(len(ordinals))
-            values = pa.StructArray.from_arrays(
-                [
-                    pa.array(ordinals, pa.int64()),
-                    pa.array(names, pa.string()),
-                    pa.array(contexts, pa.string()),
-                    pa.array(texts, pa.string()),
-                    pa.array(flags_any, pa.bool_()),
-                    pa.array(flags_text, pa.bool_()),
-                ],
-                fields=list(_ARROW_ELEMENT),
-            )
-            elements_array = pa.ListArray.from_arrays(
-                pa.array(offsets, pa.int32()), values, mask=pa.array(missing, pa.bool_())
-            )
-            columns = [batch.column(name) for name in passthrough]
-            columns += [
-                pa.array(members, pa.string()),
-                pa.array(statuses, pa.string()),
-                pa.array(sizes, pa.int64()),
-                pa.array(n_keys, pa.int32()),
-                elements_array,
-            ]
-            yield pa.RecordBatch.from_arrays(
-                columns, names=passthrough + [f.name for f in DECODED_FIELDS]
-            )
+            first, held, decoded = 0, 0, []
+            for content in batch.column("content"):
+                decoded.append(decode_archive(content.as_py(), mode))
+                held += len(decoded[-1][4][0]) if decoded[-1][4] else 0
+                if held >= piece:
+                    yield _decoded_rows(batch.slice(first, len(decoded)), decoded, passthrough)
+                    first, held, decoded = first + len(decoded), 0, []
+            if decoded:
+                yield _decoded_rows(batch.slice(first), decoded, passthrough)
 
     return decode_batches
 
 
-def decode_archives(archives: DataFrame, mode: str = SCHEDULED, limit: int = MAX_INSTANCE_BYTES) -> DataFrame:
+def _decoded_rows(batch: pa.RecordBatch, decoded: list[tuple], passthrough: list[str]) -> pa.RecordBatch:
+    """Output rows for the archives of a batch, with what was decoded from each."""
+    offsets, columns = [0], [[], [], [], [], [], []]
+    for *_, found in decoded:
+        if found:
+            elements, last_any, last_text = found
+            names, contexts, texts = zip(*elements) if elements else ((), (), ())
+            parts = range(len(elements)), names, contexts, texts, last_any, last_text
+            for column, values in zip(columns, parts):
+                column.extend(values)
+        offsets.append(len(columns[0]))
+    values = pa.StructArray.from_arrays(
+        [pa.array(column, field.type) for column, field in zip(columns, _ARROW_ELEMENT)], fields=list(_ARROW_ELEMENT)
+    )
+    elements = pa.ListArray.from_arrays(
+        pa.array(offsets, pa.int32()), values, mask=pa.array([d[4] is None for d in decoded], pa.bool_())
+    )
+    facts = [pa.array([d[k] for d in decoded], kind) for k, kind in enumerate((pa.string(), pa.string(), pa.int64(), pa.int32()))]
+    return pa.RecordBatch.from_arrays(
+        [*(batch.column(name) for name in passthrough), *facts, elements],
+        names=passthrough + [f.name for f in DECODED_FIELDS],
+    )
+
+
+def decode_archives(archives: DataFrame, mode: str = SCHEDULED, piece: int = PIECE_ELEMENTS) -> DataFrame:
     """One row per archive with member, status, instance_bytes, n_keys and elements.
 
     All columns of the input except ``content`` pass through unchanged.  Select
     and filter the input before calling this: nothing is pushed through the
-    Python stage.
+    Python stage.  Rows are handed on whenever ``piece`` elements have come
+    together, so a batch of large filings is never held as a whole.
     """
     if mode not in (SCHEDULED, STANDALONE):
         raise ValueError(f"unknown member rule {mode!r}")
-    archives = spread_small(archives)
     passthrough = [f for f in archives.schema.fields if f.name != "content"]
     schema = T.StructType(passthrough + DECODED_FIELDS)
-    return archives.mapInArrow(_decoder(mode, [f.name for f in passthrough], limit), schema)
+    return archives.mapInArrow(_decoder(mode, [f.name for f in passthrough], piece), schema)

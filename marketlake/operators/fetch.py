@@ -79,7 +79,7 @@ def _fetch_archives(fetch, timeout: float, pause: float):
                     content = fetch(row.url, timeout)
                     reason = None if content else "empty"
                 except Exception as exc:
-                    content, reason = None, f"{type(exc).__name__}: {exc}"[:500]
+                    content, reason = None, f"{type(exc).__name__}: {exc}"
                 out.append(
                     (row.ticker, row.tahun, row.triwulan, row.url, stamp, content,
                      len(content) if content is not None else None, reason)
@@ -140,7 +140,7 @@ def _fetch_bars(provider, run_date, suffix: str, pause: float):
                 try:
                     replies = provider(symbol) or []
                 except Exception as exc:
-                    out.append({**base, "reason": f"{type(exc).__name__}: {exc}"[:500]})
+                    out.append({**base, "reason": f"{type(exc).__name__}: {exc}"})
                     continue
                 if not replies:
                     out.append({**base, "reason": "empty"})

@@ -39,8 +39,8 @@ def archive_validation(decoded: DataFrame) -> DataFrame:
 def reject_reasons(decoded: DataFrame) -> DataFrame:
     """Archives that cannot be decoded, with the stage that failed and why.
 
-    'bad_xml' fails at the parse stage; 'not_zip', 'no_instance' and
-    'too_large' (a member past the decoder's size limit) at the unzip stage.
+    'bad_xml' fails at the parse stage, 'not_zip' and 'no_instance' at the
+    unzip stage.
     """
     return decoded.where(F.col("status") != "ok").select(
         "path",

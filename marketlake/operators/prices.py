@@ -13,11 +13,12 @@ A very liquid ticker refreshed all day therefore never lands in one task.
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketlake.functions import bar_id, month_label
-from marketlake.work import spread_small
 
 SUFFIX = ".JK"
 
@@ -75,7 +76,6 @@ def classify_replies(replies: DataFrame) -> DataFrame:
     Checks in order: 'bad_symbol' (no '.JK' suffix), 'bad_date' (the first ten
     characters are not a valid YYYY-MM-DD date), 'missing_volume' (null or NaN).
     """
-    replies = spread_small(replies)
     symbol = F.col("symbol")
     day = bar_day(F.col("bar_date"))
     good_symbol = F.coalesce(symbol.endswith(SUFFIX), F.lit(False))
@@ -119,16 +119,19 @@ def _conformed_columns(ticker: Column) -> list[Column]:
 
 
 def conform_price_bars(replies: DataFrame) -> DataFrame:
-    """Every reply with a '.JK' symbol and a volume, cast to the bar schema.
+    """Every reply that no check rejects, cast to the bar schema.
 
     Repeats are kept (a reply landed twice gives two rows).  Volume is
     truncated toward zero and may exceed 32 bits; dividends and splits
     default to 0 when missing; NaN prices pass through.  month_label is the
     run date as MM_yyyy.
     """
-    c = classify_replies(replies)
-    kept = c.where(F.col("ticker").isNotNull() & usable(F.col("volume")))
-    return kept.select(
+    return accepted_bars(classify_replies(replies))
+
+
+def accepted_bars(classified: DataFrame) -> DataFrame:
+    """Bars of the classified replies that no check rejects."""
+    return classified.where(F.col("reason").isNull()).select(
         "fetch_id", "fetched_at", *_conformed_columns(F.col("ticker")), "run_date"
     )
 
@@ -140,19 +143,19 @@ def final_bars(replies: DataFrame) -> DataFrame:
     fetches behind the bar.
     """
     c = classify_replies(replies)
-    kept = c.where(F.col("ticker").isNotNull() & usable(F.col("volume")))
-    conformed = kept.select(
+    kept = c.where(F.col("reason").isNull())
+    # Only numbers are carried beside the grouping keys, so every step hashes and none sorts.
+    order = F.unix_micros("fetched_at").cast("decimal(17,0)") * F.lit(Decimal(1 << 63)) + F.col("fetch_id")
+    one_per_fetch = kept.select(
         "fetch_id",
         "fetched_at",
         "ticker",
         F.col("day").alias("bar_date"),
+        order.cast("decimal(38,0)").alias("order"),
         *[col for col in _conformed_columns(F.col("ticker"))[2:9]],
-    )
-    one_per_fetch = conformed.dropDuplicates(["fetch_id"])
-    order = F.struct("fetched_at", "fetch_id")
-    values = F.struct(*BAR_VALUES)
+    ).dropDuplicates(["fetch_id", "ticker", "bar_date"])
     bars = one_per_fetch.groupBy("ticker", "bar_date").agg(
-        F.max_by(values, order).alias("f"),
+        *[F.max_by(v, "order").alias(v) for v in BAR_VALUES],
         F.min("fetched_at").alias("first_fetched_at"),
         F.max("fetched_at").alias("last_fetched_at"),
         F.count(F.lit(1)).cast("int").alias("n_fetches"),
@@ -161,7 +164,7 @@ def final_bars(replies: DataFrame) -> DataFrame:
         "ticker",
         "bar_date",
         bar_id(F.col("ticker"), F.col("bar_date")).alias("_id"),
-        *[F.col(f"f.{v}").alias(v) for v in BAR_VALUES],
+        *BAR_VALUES,
         "first_fetched_at",
         "last_fetched_at",
         "n_fetches",
@@ -188,7 +191,7 @@ def symbol_outcomes(replies: DataFrame) -> DataFrame:
     """Per run and symbol: rows that became bars and rows that were rejected."""
     c = classify_replies(replies)
     return c.groupBy("run_date", "symbol").agg(
-        F.count(F.when(F.col("ticker").isNotNull() & usable(F.col("volume")), 1)).alias("n_ok"),
+        F.count(F.when(F.col("reason").isNull(), 1)).alias("n_ok"),
         F.count(F.when(F.col("reason").isNotNull(), 1)).alias("n_rejected"),
     )
 

@@ -175,6 +175,22 @@ def merge_documents(winners: DataFrame, base: DataFrame, prefix: str = SCHEDULED
     )
 
 
+def documents_to_write(merged: DataFrame, store: DataFrame, everything: bool = False) -> DataFrame:
+    """Stored rows after an upsert: what it changed, and every other document as it is.
+
+    A document goes only when a changed one takes its ``_id``; older copies of a
+    filing and documents without a complete key stay.  Only collections that
+    something changed in are returned, or all of them with ``everything`` (for a
+    store that doesn't exist yet).
+    """
+    changed = merged.where(F.col("action") != "kept").select(*STORE_COLUMNS)
+    others = store.select(*STORE_COLUMNS)
+    if not everything:
+        others = others.join(changed.select("collection").distinct(), "collection", "left_semi")
+    kept = others.join(changed.select("collection", "_id"), ["collection", "_id"], "left_anti")
+    return changed.unionByName(kept.select(*STORE_COLUMNS))
+
+
 def restated_facts(winners: DataFrame, base: DataFrame) -> DataFrame:
     """Facts a reload would add, remove or change, filing by filing.
 

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketlake.operators import fetch as fetch_ops
-from marketlake.sinks.files import safe_name, write_files
+from marketlake.sinks.files import path_segment, write_files
 from marketlake.sinks.tables import land
 
 
@@ -28,15 +28,15 @@ def fetch_to_landing(
 
     With ``landing_root`` every fetched archive is also written as
     ``<landing_root>/<tahun>/<triwulan>/<ticker>/instance.zip``, the layout
-    the archive scan reads; keys that are not plain names are not filed.
+    the archive scan reads.
     """
     fetched = land(
         fetch_ops.fetch_filing_archives(manifest, fetch, timeout, pause, concurrency), fetched_path
     )
     if landing_root:
-        named = safe_name(F.col("tahun")) & safe_name(F.col("triwulan")) & safe_name(F.col("ticker"))
-        ok = fetched.where(F.col("reason").isNull() & named).select(
-            F.concat_ws("/", "tahun", "triwulan", "ticker", F.lit("instance.zip")).alias("rel_path"),
+        folders = [path_segment(F.col(name)) for name in ("tahun", "triwulan", "ticker")]
+        ok = fetched.where(F.col("reason").isNull()).select(
+            F.concat_ws("/", *folders, F.lit("instance.zip")).alias("rel_path"),
             F.col("content").alias("data"),
         )
         write_files(ok, landing_root).count()

@@ -21,16 +21,16 @@ from marketlake.operators.filings import FILING_KEY
 from marketlake.operators.store import (
     SCHEDULED_PREFIX,
     STANDALONE_PREFIX,
-    STORE_COLUMNS,
+    documents_to_write,
     merge_documents,
     period_base,
     scheduled_base,
 )
-from marketlake.sinks.files import safe_name, write_text_files
-from marketlake.sinks.tables import land, replace_partitions
+from marketlake.sinks.files import path_segment, write_text_files
+from marketlake.sinks.tables import land, path_exists, replace_partitions
 from marketlake.sources.archives import period_filter, scan_archives
 from marketlake.sources.tickers import distinct_tickers
-from marketlake.work import materialize, run_folder
+from marketlake.work import materialize, run_dir, run_folder
 
 RESULT_COLUMNS = [*FILING_KEY, "action", "n_facts", "file_size", "facts"]
 
@@ -56,9 +56,9 @@ def decode_landed(scanned: DataFrame, mode: str = SCHEDULED) -> DataFrame:
 def _load(
     decoded: DataFrame,
     base: DataFrame,
+    store: DataFrame,
     out_dir: str,
     store_path: str,
-    write_all_base: bool,
     mode: str = SCHEDULED,
 ) -> tuple[DataFrame, DataFrame]:
     winners = ops.choose_winners(decoded)
@@ -67,11 +67,9 @@ def _load(
     merged = land(merge_documents(docs, base, prefix), f"{out_dir}/merged")
     rejects = ops.rejects_with_supersession(ops.reject_reasons(decoded), winners)
     rejects = land(rejects, f"{out_dir}/rejects")
-    to_write = merged
-    if not write_all_base:
-        touched = merged.where(F.col("action") != "kept").select("collection").distinct()
-        to_write = merged.join(touched, "collection", "left_semi")
-    replace_partitions(to_write.select(*STORE_COLUMNS), store_path, ["collection"])
+    new_store = not path_exists(merged.sparkSession, store_path)
+    to_write = land(documents_to_write(merged, store, everything=new_store), f"{out_dir}/documents")
+    replace_partitions(to_write, store_path, ["collection"])
     return merged, rejects
 
 
@@ -109,7 +107,7 @@ def filing_ingest(
     prefix = SCHEDULED_PREFIX if mode == SCHEDULED else STANDALONE_PREFIX
     base = period_base(store, f"{prefix}{tahun}{triwulan}")
     landed = run_folder(out_dir, f"filings-{tahun}{triwulan}")
-    merged, rejects = _load(decoded, base, landed, store_path, write_all_base=True, mode=mode)
+    merged, rejects = _load(decoded, base, store, landed, store_path, mode)
     landed_keys = decoded.select("ticker").distinct()
     missing = listed.join(landed_keys, "ticker", "left_anti").select(
         "ticker", F.lit(tahun).alias("tahun"), F.lit(triwulan).alias("triwulan")
@@ -123,13 +121,13 @@ def filing_backfill(
 ) -> FilingLoad:
     """Load every landed archive of every period into the scheduled collections.
 
-    Standalone collections are ignored; collections that get no winner are
-    not rewritten.
+    Standalone collections give no base documents; collections that get no
+    winner are not rewritten.  A new store starts as a copy of ``store``.
     """
     store_path = store_path or f"{out_dir}/store"
     decoded = decode_landed(scan_archives(listing))
     landed = run_folder(out_dir, "backfill")
-    merged, rejects = _load(decoded, scheduled_base(store), landed, store_path, False)
+    merged, rejects = _load(decoded, scheduled_base(store), store, landed, store_path)
     return FilingLoad(merged.select(*RESULT_COLUMNS), rejects, None, store_path)
 
 
@@ -165,7 +163,7 @@ def export_filing_json(listing: DataFrame, out_root: str, mode: str = SCHEDULED)
     Each file holds one UTF-8 JSON object (file_info, ticker, tahun,
     triwulan, facts, processed_date) with non-ASCII text written as is.
     Returns one row per file: ticker, tahun, triwulan, file_name, n_facts,
-    file_size.  Keys that are not plain names (such as '..') are not written.
+    file_size.  Characters that don't belong in a file name are percent-encoded.
     """
     decoded = decode_archives(
         scan_archives(listing).select(
@@ -174,19 +172,18 @@ def export_filing_json(listing: DataFrame, out_root: str, mode: str = SCHEDULED)
         mode,
     )
     docs = ops.filing_documents(ops.choose_winners(decoded), mode)
-    file_name = F.concat_ws("_", "ticker", "tahun", "triwulan") if mode == SCHEDULED else F.col("ticker")
+    name = F.concat_ws("_", "ticker", "tahun", "triwulan") if mode == SCHEDULED else F.col("ticker")
+    file_name = F.concat(path_segment(name), F.lit(".json"))
     doc = F.struct("file_info", "ticker", "tahun", "triwulan", "facts", "processed_date")
     rows = docs.select(
         *FILING_KEY,
-        F.concat(file_name, F.lit(".json")).alias("file_name"),
+        file_name.alias("file_name"),
         "n_facts",
         F.col("file_info.file_size").alias("file_size"),
-        F.concat_ws("/", "tahun", "triwulan", F.concat(file_name, F.lit(".json"))).alias("rel_path"),
+        F.concat_ws("/", path_segment(F.col("tahun")), path_segment(F.col("triwulan")), file_name).alias("rel_path"),
         F.to_json(doc).alias("text"),
     )
-    landed = materialize(rows)
-    named = safe_name(F.col("tahun")) & safe_name(F.col("triwulan")) & safe_name(F.col("ticker"))
-    written = write_text_files(landed.where(named), out_root)
-    written.count()
-    return landed.select(*FILING_KEY, "file_name", "n_facts", "file_size")
+    kept = [*FILING_KEY, "file_name", "n_facts", "file_size"]
+    written = write_text_files(rows, out_root, keep=kept)
+    return land(written.select(*kept), run_dir(written.sparkSession, "exported"))
 

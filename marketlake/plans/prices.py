@@ -50,19 +50,19 @@ def price_ingest(tickers: DataFrame, replies: DataFrame, run_date: str, out_dir:
     landed = run_folder(out_dir, f"prices-{run_date}")
     listed = tickers.select("ticker").distinct()
     run = ops.run_replies(replies, listed, run_date)
-    classified = ops.classify_replies(run)
+    classified = land(ops.classify_replies(run), f"{landed}/replies")
     rejects = land(
         classified.where(F.col("reason").isNotNull()).select(
             "fetch_id", "symbol", "ticker", "bar_date", "run_date", "reason"
         ),
         f"{landed}/rejects",
     )
-    batch = land(ops.conform_price_bars(run).select(*APPENDED_COLUMNS), f"{landed}/batch")
+    batch = land(ops.accepted_bars(classified).select(*APPENDED_COLUMNS), f"{landed}/batch")
     appended = Observation("appended")
     append_partitioned(
         batch.observe(appended, F.count(F.lit(1)).alias("rows")), f"{out_dir}/bars", ["month_label"]
     )
-    answered = run.select(F.regexp_replace("symbol", r"\.JK$", "").alias("ticker")).distinct()
+    answered = classified.select("ticker").distinct()
     missing = land(listed.join(answered, "ticker", "left_anti"), f"{landed}/missing")
     return PriceLoad(batch, rejects, missing, appended.get["rows"], f"{out_dir}/bars")
 
@@ -75,5 +75,6 @@ def price_rejects(replies: DataFrame, path: str) -> DataFrame:
 def price_history_build(replies: DataFrame, path: str) -> DataFrame:
     """Write the final bar table partitioned by month of bar_date and return it."""
     bars = ops.final_bars(replies).withColumn("bar_month", F.date_format("bar_date", "yyyy-MM"))
+    bars = bars.hint("rebalance", "bar_month")
     landed = land(bars, path, ["bar_month"])
     return landed.select(*ops.HISTORY_COLUMNS)

@@ -45,6 +45,12 @@ def land(df: DataFrame, path: str, partition_by: list[str] | None = None) -> Dat
     return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists, on any file system that Spark reaches."""
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hadoop_path)
+
+
 def read_or_empty(spark: SparkSession, path: str, schema) -> DataFrame:
     """Read a Parquet table, or an empty frame when the folder is missing."""
     try:

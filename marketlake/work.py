@@ -73,21 +73,3 @@ def materialize(df: DataFrame) -> DataFrame:
         return cached.checkpoint(eager=True)
     finally:
         cached.unpersist()
-
-
-def spread_small(df: DataFrame) -> DataFrame:
-    """Spread an input that arrives in fewer splits than the cluster has cores.
-
-    A large table arrives in many scan splits and is left alone; a small one
-    stored as a single Parquet row group would otherwise be processed by one
-    task from scan to first shuffle.
-    """
-    if df.isStreaming:
-        return df
-    try:
-        cores = df.sparkSession.sparkContext.defaultParallelism
-        splits = df.rdd.getNumPartitions()
-    except Exception:
-        # Sessions without RDD access (remote clients) keep the input as it is.
-        return df
-    return df if splits >= cores else df.repartition(cores)

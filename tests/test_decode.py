@@ -179,8 +179,23 @@ def test_nesting_then_exploding_gives_the_fact_table(spark):
     assert nested == flat
 
 
-def test_oversized_member_is_rejected_without_inflating():
-    big = make_zip([("instance.xbrl", b"<r>" + b" " * 5000 + b"</r>")])
-    member, status, size, _, decoded = decode_archive(big, SCHEDULED, limit=1000)
-    assert (member, status, size, decoded) == ("instance.xbrl", "too_large", 5007, None)
-    assert decode_archive(big, SCHEDULED)[1] == "ok"
+def test_large_filings_come_in_several_pieces(spark):
+    fact = '<f{0} contextRef="C">v{0}</f{0}>'
+    rows = [
+        (f"s3a://l/filings/2025/TW1/AB{k}/instance.zip", datetime(2025, 4, 30),
+         make_zip([("instance.xbrl", ("<r>" + "".join(fact.format(i) for i in range(200 + k)) + "</r>").encode())]))
+        for k in range(9)
+    ]
+    scanned = scan_archives(listing(spark, rows)).drop("file_name", "length").coalesce(1)
+    for piece in (1, 500, 100_000):
+        found = {r.ticker: r for r in decode_archives(scanned, piece=piece).collect()}
+        assert {t: len(r.elements) for t, r in found.items()} == {f"AB{k}": 200 + k for k in range(9)}
+        assert [e.raw_text for e in found["AB3"].elements] == [f"v{i}" for i in range(203)]
+
+
+def test_damaged_member_with_bad_xml_is_no_zip():
+    good = make_zip([("instance.xbrl", b"<r><open>" + bytes(range(32, 127)) * 3000)])
+    assert decode_archive(good, SCHEDULED)[1] == "bad_xml"
+    damaged = bytearray(good)
+    damaged[len(damaged) // 2] ^= 0xFF
+    assert decode_archive(bytes(damaged), SCHEDULED)[1] == "not_zip"

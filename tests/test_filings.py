@@ -356,5 +356,28 @@ def test_standalone_ingest_writes_its_own_collection(spark, tables, scratch):
     assert set(rows) == set(best) | set(base)
     for key, (t, path, size, elements) in best.items():
         assert rows[key][3] == {k: v[2] for k, v in deduped(elements, True).items()}
-    written = spark.read.parquet(load.store_path).select("collection").distinct().collect()
-    assert {r["collection"] for r in written} <= {"Lapkeu2025TW1"}
+    written = {r["_id"]: r for r in spark.read.parquet(load.store_path).where("collection != 'Lapkeu2025TW1'").collect()}
+    before = read_table(spark, tables, "filing_store").where("collection != 'Lapkeu2025TW1'").collect()
+    assert {r["_id"]: r["processed_date"] for r in before} == {i: r["processed_date"] for i, r in written.items()}
+
+
+def test_load_keeps_every_document_it_does_not_replace(spark, tables, scratch):
+    """Documents without a complete key, older copies and other periods' collections all stay."""
+    store = read_table(spark, tables, "filing_store")
+    archives = read_table(spark, tables, "filing_archives").where("path like '%/2025/TW1/%'")
+    load = plans.filing_backfill(archives, store, f"{scratch}/a")
+    after = {r["_id"] for r in spark.read.parquet(load.store_path).select("_id").collect()}
+    assert {r["_id"] for r in store.select("_id").collect()} <= after
+    again = plans.filing_backfill(archives, spark.read.parquet(load.store_path), f"{scratch}/b", load.store_path)
+    facts = lambda rows: {r[:3]: r["facts"] for r in rows.collect()}
+    assert facts(again.result) == facts(load.result)
+    assert {r["_id"] for r in spark.read.parquet(load.store_path).select("_id").collect()} == after
+
+
+def test_planning_starts_no_job(spark, tables):
+    spark.sparkContext.setJobGroup("only-planned", "no action follows")
+    try:
+        jobs.missing_filings(spark, tables)
+        assert not spark.sparkContext.statusTracker().getJobIdsForGroup("only-planned")
+    finally:
+        spark.sparkContext.setJobGroup("tests", "")

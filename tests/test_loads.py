@@ -74,6 +74,32 @@ def test_price_ingest_appends_without_dedup(spark, scratch):
     assert {r["ticker"] for r in first.missing.collect()} == listed - answered - rejected
 
 
+def test_each_reply_becomes_a_bar_or_a_reject(spark, scratch):
+    # Made-up replies: one with a damaged date, one without a volume, one sound.
+    replies = read_table(spark, data_dir("sf0.001"), "price_replies").limit(1).drop("bar_date", "volume", "symbol", "fetch_id", "run_date")
+    odd = spark.createDataFrame(
+        [(1, "AAAA.JK", "20xx-05-12", 5.0), (2, "AAAA.JK", "2025-05-12", None), (3, "AAAA.JK", "2025-05-12", 5.0)],
+        "fetch_id long, symbol string, bar_date string, volume double",
+    ).withColumn("run_date", F.to_date(F.lit("2025-05-12")))
+    tickers = spark.createDataFrame([("AAAA",)], "ticker string")
+    load = price_plans.price_ingest(tickers, odd.crossJoin(replies), "2025-05-12", f"{scratch}/p")
+    assert load.appended.count() == load.count == 1
+    assert {r["fetch_id"]: r["reason"] for r in load.rejects.collect()} == {1: "bad_date", 2: "missing_volume"}
+    assert load.missing.count() == 0
+
+
+def test_export_writes_filings_of_any_ticker(spark, scratch):
+    content = make_zip([("instance.xbrl", b'<r><Cash contextRef="C">1</Cash></r>')])
+    listing = spark.createDataFrame(
+        [(f"s3a://l/filings/2025/TW1/{t}/instance.zip", datetime(2025, 4, 30), len(content), content)
+         for t in ("A&B", "A:B", "AB")],
+        ARCHIVE_LISTING,
+    )
+    names = {r["ticker"]: r["file_name"] for r in plans.export_filing_json(listing, f"{scratch}/json").collect()}
+    assert names == {"A&B": "A&B_2025_TW1.json", "A:B": "A%3AB_2025_TW1.json", "AB": "AB_2025_TW1.json"}
+    assert set(os.listdir(f"{scratch}/json/2025/TW1")) >= set(names.values())
+
+
 FACT = st.fixed_dictionaries(
     {"value": st.text(max_size=3), "context": st.sampled_from(["C", "P"]), "name": st.sampled_from(["A", "B"])}
 )
