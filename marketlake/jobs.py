@@ -35,6 +35,7 @@ from marketlake.work import materialize, run_dir
 # Run date and download-site prefix the named queries use; every job takes its
 # own as_of (and prefix) argument, so a scheduler passes the real values.
 AS_OF = "2025-05-12"
+STANDALONE_AS_OF = "2024-11-12"
 MANIFEST_PREFIX = "https://filings.example/"
 
 
@@ -173,6 +174,39 @@ def filing_ingest(
     return load.result
 
 
+def filing_ingest_rejects(
+    spark: SparkSession, tables_dir: str, as_of: str = AS_OF, out_dir: str | None = None
+) -> DataFrame:
+    """The archives that the quarterly load could not decode, as it wrote them."""
+    out_dir = out_dir or run_dir(spark, "filing-ingest")
+    load = filing_plans.filing_ingest(
+        positional_tickers(_t(spark, tables_dir, "ticker_lines")),
+        _t(spark, tables_dir, "filing_archives"),
+        _t(spark, tables_dir, "filing_store"),
+        as_of,
+        out_dir,
+    )
+    return load.rejects
+
+
+def filing_ingest_standalone(
+    spark: SparkSession, tables_dir: str, as_of: str = STANDALONE_AS_OF, out_dir: str | None = None
+) -> DataFrame:
+    """Quarterly load by the standalone loader's rules, with one JSON file per loaded filing."""
+    out_dir = out_dir or run_dir(spark, "filing-ingest-standalone")
+    load = filing_plans.filing_ingest(
+        positional_tickers(_t(spark, tables_dir, "ticker_lines"), skip_first=False),
+        _t(spark, tables_dir, "filing_archives"),
+        _t(spark, tables_dir, "filing_store"),
+        as_of,
+        out_dir,
+        mode=STANDALONE,
+    )
+    filing_plans.write_filing_json(load.loaded, f"{out_dir}/json", STANDALONE)
+    facts = F.coalesce("facts", F.create_map().cast(load.result.schema["facts"].dataType))
+    return load.result.withColumn("facts", facts).withColumn("n_facts", F.size("facts"))
+
+
 def filing_backfill(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Load every landed archive of every period into the store collections."""
     out_dir = out_dir or run_dir(spark, "filing-backfill")
@@ -314,6 +348,20 @@ def price_ingest(
     return load.appended
 
 
+def price_ingest_missing(
+    spark: SparkSession, tables_dir: str, run_date: str = AS_OF, out_dir: str | None = None
+) -> DataFrame:
+    """The listed tickers that the daily price load got no reply for, as it wrote them."""
+    out_dir = out_dir or run_dir(spark, "price-ingest")
+    load = price_plans.price_ingest(
+        named_tickers(_t(spark, tables_dir, "ticker_lines")),
+        _t(spark, tables_dir, "price_replies"),
+        run_date,
+        out_dir,
+    )
+    return load.missing
+
+
 def price_load_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per run and ticker: bars appended, latest bar date and the run total."""
     return price_ops.price_load_summary(price_ops.conform_price_bars(_t(spark, tables_dir, "price_replies")))

@@ -132,35 +132,35 @@ def scheduled_base(store: DataFrame) -> DataFrame:
     return latest_documents(own)
 
 
-def period_base(store: DataFrame, collection: str) -> DataFrame:
-    """Base documents of one collection, the latest per filing key."""
-    return latest_documents(store.where(F.col("collection") == collection))
+def period_base(store: DataFrame, collection: str, key=tuple(FILING_KEY)) -> DataFrame:
+    """Base documents of one collection, the latest per key."""
+    return latest_documents(store.where(F.col("collection") == collection), key)
 
 
-def merge_documents(winners: DataFrame, base: DataFrame, prefix: str = SCHEDULED_PREFIX) -> DataFrame:
-    """Upsert decoded filings into base documents, one row per filing key.
+def merge_documents(
+    winners: DataFrame, base: DataFrame, prefix: str = SCHEDULED_PREFIX, key=tuple(FILING_KEY)
+) -> DataFrame:
+    """Upsert decoded filings into base documents, one row per key.
 
     A winner replaces the base document wholly (facts it lacks are dropped):
     action 'updated'; a winner without base is 'inserted'; a base document
     without winner is 'kept'.  The result carries the store columns of the
     document to write plus action, n_facts and file_size.
     """
-    new = winners.select(
-        *FILING_KEY,
-        F.struct("file_info", "facts", "processed_date").alias("new"),
-    )
-    old = base.select(*FILING_KEY, F.struct(*STORE_COLUMNS).alias("old"))
-    j = new.join(old, FILING_KEY, "full")
+    new = winners.select(*key, F.struct(*FILING_KEY, "file_info", "facts", "processed_date").alias("new"))
+    old = base.select(*key, F.struct(*STORE_COLUMNS).alias("old"))
+    j = new.join(old, list(key), "full")
     has_new, has_old = F.col("new").isNotNull(), F.col("old").isNotNull()
+    filing = {c: F.coalesce(F.col(f"new.{c}"), F.col(f"old.{c}")) for c in FILING_KEY}
     collection = F.coalesce(
-        F.col("old.collection"), collection_name(F.col("tahun"), F.col("triwulan"), prefix)
+        F.col("old.collection"), collection_name(filing["tahun"], filing["triwulan"], prefix)
     )
     facts = F.when(has_new, F.col("new.facts")).otherwise(F.col("old.facts"))
     file_info = F.when(has_new, F.col("new.file_info")).otherwise(F.col("old.file_info"))
     return j.select(
-        F.coalesce(F.col("old._id"), hex_id(collection, *[F.col(c) for c in FILING_KEY])).alias("_id"),
+        F.coalesce(F.col("old._id"), hex_id(collection, *filing.values())).alias("_id"),
         collection.alias("collection"),
-        *FILING_KEY,
+        *[value.alias(c) for c, value in filing.items()],
         file_info.alias("file_info"),
         facts.alias("facts"),
         F.when(has_new, F.col("new.processed_date"))

@@ -39,11 +39,21 @@ RESULT_COLUMNS = [*FILING_KEY, "action", "n_facts", "file_size", "facts"]
 class FilingLoad:
     """Outputs of a filing load, each reading its landed table."""
 
-    result: DataFrame
+    merged: DataFrame
     rejects: DataFrame
     missing: DataFrame | None
     store_path: str
 
+    @property
+    def result(self) -> DataFrame:
+        """One row per filing of the load: what happened to it, and its facts."""
+        return self.merged.select(*RESULT_COLUMNS)
+
+    @property
+    def loaded(self) -> DataFrame:
+        """The documents that this load inserted or updated."""
+        return self.merged.where(F.col("action") != "kept")
+
 
 def decode_landed(scanned: DataFrame, mode: str = SCHEDULED) -> DataFrame:
     """Decode finished archives once and cut the lineage there."""
@@ -64,7 +74,9 @@ def _load(
     winners = ops.choose_winners(decoded)
     docs = ops.filing_documents(winners, mode)
     prefix = SCHEDULED_PREFIX if mode == SCHEDULED else STANDALONE_PREFIX
-    merged = land(merge_documents(docs, base, prefix), f"{out_dir}/merged")
+    # The standalone loader finds a stored document by its ticker alone.
+    key = FILING_KEY if mode == SCHEDULED else ["ticker"]
+    merged = land(merge_documents(docs, base, prefix, key), f"{out_dir}/merged")
     rejects = ops.rejects_with_supersession(ops.reject_reasons(decoded), winners)
     rejects = land(rejects, f"{out_dir}/rejects")
     new_store = not path_exists(merged.sparkSession, store_path)
@@ -105,7 +117,7 @@ def filing_ingest(
     )
     decoded = decode_landed(scanned, mode)
     prefix = SCHEDULED_PREFIX if mode == SCHEDULED else STANDALONE_PREFIX
-    base = period_base(store, f"{prefix}{tahun}{triwulan}")
+    base = period_base(store, f"{prefix}{tahun}{triwulan}", FILING_KEY if mode == SCHEDULED else ["ticker"])
     landed = run_folder(out_dir, f"filings-{tahun}{triwulan}")
     merged, rejects = _load(decoded, base, store, landed, store_path, mode)
     landed_keys = decoded.select("ticker").distinct()
@@ -113,7 +125,7 @@ def filing_ingest(
         "ticker", F.lit(tahun).alias("tahun"), F.lit(triwulan).alias("triwulan")
     )
     missing = land(missing, f"{landed}/missing")
-    return FilingLoad(merged.select(*RESULT_COLUMNS), rejects, missing, store_path)
+    return FilingLoad(merged, rejects, missing, store_path)
 
 
 def filing_backfill(
@@ -128,7 +140,7 @@ def filing_backfill(
     decoded = decode_landed(scan_archives(listing))
     landed = run_folder(out_dir, "backfill")
     merged, rejects = _load(decoded, scheduled_base(store), store, landed, store_path)
-    return FilingLoad(merged.select(*RESULT_COLUMNS), rejects, None, store_path)
+    return FilingLoad(merged, rejects, None, store_path)
 
 
 def backfill_documents(listing: DataFrame, store: DataFrame) -> DataFrame:
@@ -171,14 +183,18 @@ def export_filing_json(listing: DataFrame, out_root: str, mode: str = SCHEDULED)
         ),
         mode,
     )
-    docs = ops.filing_documents(ops.choose_winners(decoded), mode)
+    return write_filing_json(ops.filing_documents(ops.choose_winners(decoded), mode), out_root, mode)
+
+
+def write_filing_json(docs: DataFrame, out_root: str, mode: str = SCHEDULED) -> DataFrame:
+    """Write filing documents as JSON files, once, and return a row for each file."""
     name = F.concat_ws("_", "ticker", "tahun", "triwulan") if mode == SCHEDULED else F.col("ticker")
     file_name = F.concat(path_segment(name), F.lit(".json"))
     doc = F.struct("file_info", "ticker", "tahun", "triwulan", "facts", "processed_date")
     rows = docs.select(
         *FILING_KEY,
         file_name.alias("file_name"),
-        "n_facts",
+        F.size("facts").alias("n_facts"),
         F.col("file_info.file_size").alias("file_size"),
         F.concat_ws("/", path_segment(F.col("tahun")), path_segment(F.col("triwulan")), file_name).alias("rel_path"),
         F.to_json(doc).alias("text"),

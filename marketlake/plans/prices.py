@@ -63,7 +63,8 @@ def price_ingest(tickers: DataFrame, replies: DataFrame, run_date: str, out_dir:
         batch.observe(appended, F.count(F.lit(1)).alias("rows")), f"{out_dir}/bars", ["month_label"]
     )
     answered = classified.select("ticker").distinct()
-    missing = land(listed.join(answered, "ticker", "left_anti"), f"{landed}/missing")
+    unanswered = listed.join(answered, "ticker", "left_anti")
+    missing = land(unanswered.select(F.to_date(F.lit(run_date)).alias("run_date"), "ticker"), f"{landed}/missing")
     return PriceLoad(batch, rejects, missing, appended.get["rows"], f"{out_dir}/bars")
 
 

@@ -37,9 +37,9 @@ def _body_lines(lines: DataFrame, list_name: str) -> DataFrame:
 
 
 def csv_field(line: Column, position: Column) -> Column:
-    """The CSV field at a 1-based position (quotes handled for the first field)."""
-    fields = F.split(line, ",")
-    return F.when(position == 1, first_csv_field(line)).otherwise(F.try_element_at(fields, position))
+    """The CSV field at a 1-based position; quoted fields may hold commas and doubled quotes."""
+    fields = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(',("(?:[^"]|"")*"|[^,]*)'), F.lit(1))
+    return first_csv_field(F.try_element_at(fields, position))
 
 
 def named_tickers(lines: DataFrame, list_name: str = "prices", column: str = "emiten") -> DataFrame:

@@ -4,6 +4,7 @@ import io
 import xml.etree.ElementTree as ET
 import zipfile
 from collections import Counter, defaultdict
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
@@ -381,3 +382,41 @@ def test_planning_starts_no_job(spark, tables):
         assert not spark.sparkContext.statusTracker().getJobIdsForGroup("only-planned")
     finally:
         spark.sparkContext.setJobGroup("tests", "")
+
+
+def test_standalone_query_rows_match_brute_force(spark, tables, scratch):
+    lines = sorted((r for r in read_table(spark, tables, "ticker_lines").collect() if r["list_name"] == "filings"),
+                   key=lambda r: r["line_no"])
+    listed = {r["line"].split(",")[0].strip(WS) for r in lines} - {""}
+    best = {k[0]: v for k, v in winners(brute_force(tables, True)).items() if k[1:] == ("2024", "TW3") and k[0] in listed}
+    stored = defaultdict(list)
+    for doc in read_table(spark, tables, "filing_store").where("collection = 'Lapkeu2024TW3'").collect():
+        stored[doc["ticker"]].append(doc)
+    rows = jobs.filing_ingest_standalone(spark, tables, out_dir=f"{scratch}/out").collect()
+    found = {r["ticker"]: r for r in rows}
+    assert len(rows) == len(found) and set(found) == set(best) | set(stored)
+    for ticker, row in found.items():
+        action = "kept" if ticker not in best else "updated" if ticker in stored else "inserted"
+        assert row["action"] == action and row["n_facts"] == len(row["facts"])
+        if ticker in best:
+            expected = {k: v[2] for k, v in deduped(best[ticker][3], True).items()}
+            assert {k: v["value"] for k, v in row["facts"].items()} == expected
+    files = {p.name for p in Path(f"{scratch}/out/json").rglob("*.json")}
+    assert files == {f"{t}.json" for t in best}
+
+
+def test_ingest_rejects_match_brute_force(spark, tables):
+    archives = brute_force(tables)
+    listed = {r["ticker"] for r in jobs.ticker_list_positional(spark, tables).collect()}
+    good = defaultdict(list)
+    for key, path, time, status, *_ in archives:
+        if status == "ok":
+            good[key].append((time, path))
+    expected = {
+        (path, "parse" if status == "bad_xml" else "unzip", status, any(g > (time, path) for g in good[key]))
+        for key, path, time, status, *_ in archives
+        if status != "ok" and key[1:] == ("2025", "TW1") and key[0] in listed
+    }
+    rows = jobs.filing_ingest_rejects(spark, tables).collect()
+    assert {(r["path"], r["stage"], r["reason"], r["superseded"]) for r in rows} == expected
+    assert len(rows) == len(expected)

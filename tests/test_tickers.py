@@ -1,7 +1,9 @@
 """Ticker list readers on lines built here."""
 
 import pytest
+from conftest import data_dir
 
+from marketlake import jobs
 from marketlake.sources.tickers import named_tickers, positional_tickers
 
 SCHEMA = "line_id long, list_name string, line_no long, line string"
@@ -48,3 +50,22 @@ def test_positional_list_without_header(spark):
     # Made-up headerless list, as the standalone loader reads it.
     got = positional_tickers(lines(spark, "filings", ["AAAA", " BBBB ", ""]), skip_first=False)
     assert [tuple(r) for r in got.collect()] == [(0, "AAAA"), (1, "BBBB")]
+
+
+def test_named_list_reads_quoted_fields_before_its_column(spark):
+    lines = spark.createDataFrame(
+        [(1, "prices", 0, "name,emiten,board"), (2, "prices", 1, '"Bank, of ""A""",AAAA,Main'), (3, "prices", 2, 'x,"B,BB"'),
+         (4, "prices", 3, ",CCCC"), (5, "prices", 4, "only")],
+        "line_id long, list_name string, line_no long, line string",
+    )
+    assert [r["ticker"] for r in named_tickers(lines).orderBy("line_no").collect()] == ["AAAA", "B,BB", "CCCC"]
+
+
+def test_price_load_reports_unanswered_tickers(spark):
+    tables = data_dir("sf0.01")
+    listed = {r["ticker"] for r in jobs.ticker_list_named(spark, tables).collect()}
+    replies = spark.read.parquet(f"{tables}/price_replies.parquet").where("run_date = '2025-05-12'")
+    symbols = {r["symbol"] for r in replies.select("symbol").collect()}
+    rows = jobs.price_ingest_missing(spark, tables).collect()
+    assert sorted(r["ticker"] for r in rows) == sorted(t for t in listed if f"{t}.JK" not in symbols)
+    assert {str(r["run_date"]) for r in rows} <= {"2025-05-12"}
