@@ -464,12 +464,12 @@ def approx_return_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     return bar_ops.approx_return_quantiles(_returns(spark, tables_dir))
 
 
-def approx_top_symbols(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
-    """The symbols with the largest share of provider replies (a top-k report)."""
+def approx_top_symbols(spark: SparkSession, tables_dir: str, share: float = 0.01) -> DataFrame:
+    """Every symbol that takes more than ``share`` of the provider replies."""
     counts = _t(spark, tables_dir, "price_replies").groupBy("symbol").agg(
         F.count(F.lit(1)).alias("approx_rows")
     )
-    return counts.orderBy(F.desc("approx_rows"), F.asc("symbol")).limit(k)
+    return counts.where(F.col("approx_rows") > share * counts.select(F.sum("approx_rows")).scalar())
 
 
 # ----------------------------------------------------------------- tickers

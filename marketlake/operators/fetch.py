@@ -26,6 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
 from marketlake.schemas import PRICE_REPLIES
+from marketlake.sinks.paths import open_folder
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -60,7 +61,11 @@ REPLY_FIELDS = [
 
 
 def read_url(url: str, timeout: float) -> bytes:
-    """Bytes behind a URL (standard library; http, https and file URLs)."""
+    """Bytes behind an address: http, https and file URLs, or any storage that Arrow reaches."""
+    if url.partition("://")[0] not in ("http", "https", "file"):
+        filesystem, name = open_folder(url)
+        with filesystem.open_input_stream(name) as source:
+            return source.read()
     with urllib.request.urlopen(url, timeout=timeout) as reply:
         return reply.read()
 
@@ -69,7 +74,6 @@ def _fetch_archives(fetch, timeout: float, pause: float):
     def run(frames):
         first = True
         for pdf in frames:
-            out = []
             for row in pdf.itertuples(index=False):
                 if not first and pause > 0:
                     time.sleep(pause)
@@ -80,11 +84,10 @@ def _fetch_archives(fetch, timeout: float, pause: float):
                     reason = None if content else "empty"
                 except Exception as exc:
                     content, reason = None, f"{type(exc).__name__}: {exc}"
-                out.append(
-                    (row.ticker, row.tahun, row.triwulan, row.url, stamp, content,
-                     len(content) if content is not None else None, reason)
-                )
-            yield pd.DataFrame(out, columns=[f.name for f in FETCHED_ARCHIVE.fields])
+                fetched = (row.ticker, row.tahun, row.triwulan, row.url, stamp, content,
+                           len(content) if content is not None else None, reason)
+                # One archive at a time, so a task never holds more.
+                yield pd.DataFrame([fetched], columns=[f.name for f in FETCHED_ARCHIVE.fields])
 
     return run
 
@@ -128,8 +131,8 @@ def _fetch_bars(provider, run_date, suffix: str, pause: float):
     def run(frames):
         first = True
         for pdf in frames:
-            out = []
             for ticker in pdf["ticker"]:
+                out = []
                 if not first and pause > 0:
                     time.sleep(pause)
                 first = False
@@ -140,19 +143,19 @@ def _fetch_bars(provider, run_date, suffix: str, pause: float):
                 try:
                     replies = provider(symbol) or []
                 except Exception as exc:
+                    replies = []
                     out.append({**base, "reason": f"{type(exc).__name__}: {exc}"})
-                    continue
-                if not replies:
+                if not replies and not out:
                     out.append({**base, "reason": "empty"})
                 for reply in replies:
                     row = dict(base)
                     row.update({k: reply.get(k) for k in REPLY_FIELDS})
                     row["fetch_id"] = _reply_id(symbol, str(row["bar_date"]), stamp)
                     out.append(row)
-            frame = pd.DataFrame(out, columns=columns)
-            for name in REPLY_FIELDS[1:]:
-                frame[name] = pd.to_numeric(frame[name], errors="coerce").astype("float64")
-            yield frame
+                frame = pd.DataFrame(out, columns=columns)
+                for name in REPLY_FIELDS[1:]:
+                    frame[name] = pd.to_numeric(frame[name], errors="coerce").astype("float64")
+                yield frame
 
     return run
 

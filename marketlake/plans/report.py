@@ -40,27 +40,30 @@ def report_rows(store: DataFrame, issuers: DataFrame, tahun: str, triwulan: str)
     return ops.sector_metrics(ops.with_sector(latest, issuers))
 
 
-def publish(staged: DataFrame, report_path: str) -> bool:
+def publish(staged: DataFrame, report_path: str, fmt: str = "parquet", **options) -> bool:
     """Replace the staged periods in the report table; False when nothing was staged."""
     if staged.isEmpty():
         return False
     ordered = staged.select(*[f.name for f in REPORT_SCHEMA.fields]).orderBy("emiten", "tahun", "triwulan")
-    replace_partitions(ordered, report_path, ["tahun", "triwulan"])
+    replace_partitions(ordered, report_path, ["tahun", "triwulan"], fmt, **options)
     return True
 
 
 def report_build(
-    store: DataFrame, issuers: DataFrame, as_of: str, staging_root: str, report_path: str
+    store: DataFrame, issuers: DataFrame, as_of: str, staging_root: str, report_path: str, fmt: str = "parquet", **options
 ) -> DataFrame:
-    """Build, stage and publish the report of the run's period; return its rows."""
+    """Build, stage and publish the report of the run's period; return its rows.
+
+    ``fmt`` and ``options`` choose the data source that the report is published to.
+    """
     spark = store.sparkSession
     tahun, triwulan = period_of(as_of)
     period_docs = store.where(F.col("collection") == f"idx_lapkeu{tahun}{triwulan}")
     if not period_docs.isEmpty():
         stage_path = f"{staging_root}/{tahun}{triwulan}"
         write_table(report_rows(store, issuers, tahun, triwulan), stage_path)
-        publish(read_or_empty(spark, stage_path, REPORT_SCHEMA), report_path)
-    published = read_or_empty(spark, report_path, REPORT_SCHEMA)
+        publish(read_or_empty(spark, stage_path, REPORT_SCHEMA), report_path, fmt, **options)
+    published = read_or_empty(spark, report_path, REPORT_SCHEMA, fmt, **options)
     return (
         published.where((F.col("tahun") == tahun) & (F.col("triwulan") == triwulan))
         .select(*REPORT_COLUMNS)

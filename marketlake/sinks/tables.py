@@ -11,27 +11,30 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 
-def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
-    """Overwrite a whole Parquet table."""
-    writer = df.write.mode("overwrite")
+def write_table(
+    df: DataFrame, path: str, partition_by: list[str] | None = None, fmt: str = "parquet", **options
+) -> None:
+    """Overwrite a whole table of any format that Spark writes; ``options`` go to its writer."""
+    writer = df.write.mode("overwrite").format(fmt).options(**options)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
+    writer.save(path)
 
 
-def replace_partitions(df: DataFrame, path: str, partition_by: list[str]) -> None:
+def replace_partitions(df: DataFrame, path: str, partition_by: list[str], fmt: str = "parquet", **options) -> None:
     """Replace only the partitions that the rows touch; leave the others alone."""
     (
         df.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
+        .format(fmt)
+        .options(partitionOverwriteMode="dynamic", **options)
         .partitionBy(*partition_by)
-        .parquet(path)
+        .save(path)
     )
 
 
-def append_partitioned(df: DataFrame, path: str, partition_by: list[str]) -> None:
+def append_partitioned(df: DataFrame, path: str, partition_by: list[str], fmt: str = "parquet", **options) -> None:
     """Append rows, without deduplication, into partitions of a table."""
-    df.write.mode("append").partitionBy(*partition_by).parquet(path)
+    df.write.mode("append").format(fmt).options(**options).partitionBy(*partition_by).save(path)
 
 
 def land(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
@@ -51,10 +54,10 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hadoop_path)
 
 
-def read_or_empty(spark: SparkSession, path: str, schema) -> DataFrame:
-    """Read a Parquet table, or an empty frame when the folder is missing."""
+def read_or_empty(spark: SparkSession, path: str, schema, fmt: str = "parquet", **options) -> DataFrame:
+    """Read a table, or an empty frame when the folder is missing."""
     try:
-        return spark.read.schema(schema).parquet(path)
+        return spark.read.schema(schema).format(fmt).options(**options).load(path)
     except Exception as exc:
         if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
             return spark.createDataFrame([], schema)

@@ -8,6 +8,7 @@ from conftest import data_dir
 from pyspark.sql import functions as F
 
 from marketlake import jobs
+from marketlake.operators import models
 from marketlake.operators import correlation as corr_ops
 
 
@@ -93,8 +94,7 @@ def test_top_symbols_cover_heavy_hitters(spark):
     exact = {r["symbol"]: r["count"] for r in replies.groupBy("symbol").count().collect()}
     total = sum(exact.values())
     got = {r["symbol"]: r["approx_rows"] for r in jobs.approx_top_symbols(spark, tables).collect()}
-    assert len(got) <= 10
-    assert {s for s, c in exact.items() if c > 0.01 * total} <= set(got) or len(got) == 10
+    assert {s for s, c in exact.items() if c > 0.01 * total} == set(got)
     for s, c in got.items():
         assert abs(c - exact[s]) <= 0.001 * total
 
@@ -114,4 +114,17 @@ def test_issuer_clusters_and_anomaly_scores(spark):
     assert all(r["cluster"] is not None for r in clusters)
     scores = jobs.bar_anomaly_model(spark, tables)
     assert scores.count() == jobs.price_history_build(spark, tables).count()
-    assert scores.where("score is not null and is_anomaly").count() <= scores.count() * 0.05
+    assert 0 < scores.where("score is not null and is_anomaly").count() <= scores.count() * 0.05
+
+
+def test_classifier_covers_tickers_without_facts(spark):
+    # Made-up filings: one of them holds no filled fact, one no facts at all.
+    entry = "map<string,struct<value:string,context:string,name:string>>"
+    filings = spark.createDataFrame(
+        [("AAAA", {"Cash_C": ("1", "C", "Cash")}), ("BBBB", {"Cash_C": (" ", "C", "Cash")}), ("CCCC", None)],
+        f"ticker string, facts {entry}",
+    )
+    issuers = spark.createDataFrame([("AAAA", "Banks"), ("CCCC", None)], "ticker string, sector string")
+    rows = {r["ticker"]: r for r in models.sector_classifier(filings, issuers).collect()}
+    assert set(rows) == {"AAAA", "BBBB", "CCCC"} and all(r["predicted_sector"] for r in rows.values())
+    assert rows["AAAA"]["known_sector"] == "banks" and rows["CCCC"]["known_sector"] is None

@@ -1,5 +1,8 @@
 """Report staging and publishing, and the sector report's one-pass law."""
 
+import glob
+
+import pyarrow.parquet as pq
 from conftest import data_dir
 from pyspark.sql import functions as F
 
@@ -20,10 +23,12 @@ def test_publish_replaces_only_its_period_and_keeps_order(spark, scratch):
     published = spark.read.schema(plans.REPORT_SCHEMA).parquet(report)
     periods = {(r["tahun"], r["triwulan"]) for r in published.select("tahun", "triwulan").distinct().collect()}
     assert periods == {("2024", "TW4"), ("2025", "TW1")}
-    emiten = [r["emiten"] for r in second.collect()]
-    assert emiten == sorted(emiten)
+    rows = sorted(map(tuple, second.collect()))
+    files = sorted(glob.glob(f"{report}/tahun=2025/triwulan=TW1/*.parquet"))
+    emiten = [e for f in files for e in pq.read_table(f, columns=["emiten"], partitioning=None).column(0).to_pylist()]
+    assert emiten == sorted(emiten) and len(emiten) == len(rows)
     again = plans.report_build(store, issuers, "2025-05-12", f"{scratch}/stage2", report)
-    assert sorted(map(tuple, again.collect())) == sorted(map(tuple, second.collect()))
+    assert sorted(map(tuple, again.collect())) == rows
 
 
 def test_period_without_documents_keeps_old_output(spark, scratch):
@@ -55,3 +60,13 @@ def test_sector_labels_ignore_case_and_padding(spark):
     filings = spark.createDataFrame([("A",), ("B",), ("C",), ("D",), ("E",)], "ticker string")
     got = {r["ticker"]: r["sector"] for r in ops.sector_assignment(filings, issuers).collect()}
     assert got == {"A": "banks", "B": "insurance", "C": "non_special", "D": "non_special", "E": "non_special"}
+
+
+def test_report_can_be_published_in_another_format(spark, scratch):
+    tables = data_dir("sf0.01")
+    inputs = read_table(spark, tables, "filing_store"), read_table(spark, tables, "issuers"), "2025-05-12"
+    plain = plans.report_build(*inputs, f"{scratch}/stage", f"{scratch}/parquet")
+    text = plans.report_build(*inputs, f"{scratch}/stage", f"{scratch}/csv", fmt="csv", header=True, sep=";")
+    assert text.collect() == plain.collect() != []
+    lines = spark.read.text(f"{scratch}/csv/tahun=2025/triwulan=TW1").collect()
+    assert any(r["value"].startswith("emiten;sector;") for r in lines)
