@@ -35,6 +35,11 @@ from marketlake.work import materialize
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+# Tickers of a block; a few hundred tickers already spread over several tasks.
+BLOCK_TICKERS = 256
+# Share of its sum of squares below which a variance is rounding.
+FLAT = 1e-12
+
 PAIR_SCHEMA = T.StructType(
     [
         T.StructField("ticker", T.StringType()),
@@ -74,7 +79,7 @@ def block_correlations(left: pd.DataFrame, right: pd.DataFrame, min_common: int)
     """Masked Pearson correlations between every left and right ticker.
 
     Returns (corr, n_common) matrices; corr is NaN where fewer than
-    min_common common days exist or a variance over them is zero.
+    min_common common days exist or a series is constant over them.
     """
     width = 1 + max(
         max((max(d) for d in left["days"] if len(d)), default=0),
@@ -93,11 +98,33 @@ def block_correlations(left: pd.DataFrame, right: pd.DataFrame, min_common: int)
         vx = sxx - sx * sx / n
         vy = syy - sy * sy / n
         corr = cov / np.sqrt(vx * vy)
-    bad = (n < min_common) | (vx <= 0) | (vy <= 0)
+    # Rounding leaves a constant series with a tiny variance, so compare with its squares.
+    bad = (n < min_common) | (vx <= FLAT * sxx) | (vy <= FLAT * syy)
     corr = np.where(bad, np.nan, np.clip(corr, -1.0, 1.0))
     return corr, n.astype(np.int64)
 
 
+def spanning_edges(strong: np.ndarray, same_side: bool) -> list[tuple[int, int]]:
+    """Edges that connect all that a matrix of strong pairs connects, fewer than it has rows and columns."""
+    rows, columns = strong.shape
+    shift = 0 if same_side else rows
+    parent = list(range(rows + (0 if same_side else columns)))
+
+    def root(node: int) -> int:
+        while parent[node] != node:
+            parent[node] = parent[parent[node]]
+            node = parent[node]
+        return node
+
+    kept = []
+    for i, j in zip(*(side.tolist() for side in np.nonzero(strong))):
+        a, b = root(i), root(j + shift)
+        if a != b:
+            parent[a] = b
+            kept.append((i, j))
+    return kept
+
+
 def _pair_task(mode: str, k: int, threshold: float, min_common: int):
     def run(key, pdf):
         lo, hi = int(key[0]), int(key[1])
@@ -115,6 +142,12 @@ def _pair_task(mode: str, k: int, threshold: float, min_common: int):
             corr = sym
         out = []
         lt, rt = left["ticker"].to_numpy(), right["ticker"].to_numpy()
+        if mode == "edges":
+            out = [
+                (lt[i], rt[j], float(corr[i, j]), int(n[i, j]))
+                for i, j in spanning_edges(np.nan_to_num(corr, nan=-1.0) >= threshold, lo == hi)
+            ]
+            return pd.DataFrame(out, columns=[f.name for f in PAIR_SCHEMA.fields])
         sides = [(lt, rt, corr, n)]
         if lo != hi:
             sides.append((rt, lt, corr.T, n.T))
@@ -122,12 +155,7 @@ def _pair_task(mode: str, k: int, threshold: float, min_common: int):
             for i, name in enumerate(names):
                 row = c[i]
                 ok = ~np.isnan(row)
-                if mode == "edges":
-                    sel = np.nonzero(ok & (row >= threshold))[0]
-                else:
-                    cand = np.nonzero(ok)[0]
-                    order = sorted(cand, key=lambda j: (-row[j], peers[j]))
-                    sel = order[:k]
+                sel = sorted(np.nonzero(ok)[0], key=lambda j: (-row[j], peers[j]))[:k]
                 for j in sel:
                     out.append((name, peers[j], float(row[j]), int(cnt[i, j])))
         return pd.DataFrame(out, columns=[f.name for f in PAIR_SCHEMA.fields])
@@ -141,13 +169,13 @@ def correlated_pairs(
     k: int = 3,
     threshold: float = 0.5,
     min_common: int = 120,
-    block_size: int = 2048,
+    block_size: int = BLOCK_TICKERS,
 ) -> DataFrame:
     """Candidate (ticker, peer, corr, n_common) rows from the blocked product.
 
     mode 'top': each ticker's k best peers within every block pair (the final
-    top k is among them); mode 'edges': every pair with corr >= threshold,
-    in both directions.
+    top k is among them); mode 'edges': of the pairs with corr >= threshold, enough
+    to connect the same tickers, so rows grow with tickers and not with pairs.
     """
     vectors = materialize(return_vectors(returns))
     n_tickers = vectors.count()
