@@ -64,12 +64,6 @@ def utc_date(ts: Column) -> Column:
     return F.date_from_unix_date(F.floor(F.unix_micros(ts) / F.lit(86_400_000_000)).cast("int"))
 
 
-def utc_hour_start(ts: Column) -> Column:
-    """Start of the UTC hour holding an instant."""
-    hour = F.lit(3_600_000_000)
-    return F.timestamp_micros(F.floor(F.unix_micros(ts) / hour) * hour)
-
-
 def period_of(as_of: "date | str") -> tuple[str, str]:
     """(tahun, triwulan) of one run date, for choosing a job's period up front."""
     d = as_of if isinstance(as_of, date) else date.fromisoformat(str(as_of))

@@ -33,9 +33,3 @@ def amount(text: Column) -> Column:
 def normalize_label(col: Column) -> Column:
     """Lower-cased label without surrounding white space: 'Banks\\u00a0' -> 'banks'."""
     return F.lower(ustrip(col))
-
-
-def fact_key(tag: Column, context: Column) -> Column:
-    """'<name>_<context>' with the namespace ('{uri}' or 'prefix:') dropped from the tag."""
-    name = F.regexp_replace(F.regexp_replace(tag, r"^\{[^}]*\}", ""), r"^[^:]*:", "")
-    return F.concat(name, F.lit("_"), context)

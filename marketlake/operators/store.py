@@ -99,8 +99,8 @@ def normalized_facts(facts):
 def store_duplicate_filings(store: DataFrame) -> DataFrame:
     """Filings stored more than once, and whether all copies hold the same facts.
 
-    Copies agree when their normalised fact lists are equal, which is tested
-    as min == max of the list per group: an ordinary aggregate that combines
+    Copies agree when the digests of their normalised fact lists are equal, which
+    is tested as min == max per group: an ordinary aggregate that combines
     map-side, so a filing stored many times stays cheap.
     """
     docs = store.select(
@@ -108,7 +108,7 @@ def store_duplicate_filings(store: DataFrame) -> DataFrame:
         "_id",
         "collection",
         F.struct(processed_time(store).alias("t"), F.col("_id").alias("i")).alias("order"),
-        normalized_facts(F.col("facts")).alias("canon"),
+        F.sha2(F.to_json(normalized_facts(F.col("facts"))), 256).alias("canon"),
     )
     grouped = docs.groupBy(*FILING_KEY).agg(
         F.count(F.lit(1)).cast("int").alias("n_docs"),

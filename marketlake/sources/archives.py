@@ -64,8 +64,3 @@ def period_filter(archives: DataFrame, tahun: str, triwulan: str) -> DataFrame:
     return archives.where(F.col("path").contains(f"/{tahun}/{triwulan}/")).where(
         (F.col("tahun") == tahun) & (F.col("triwulan") == triwulan)
     )
-
-
-def unseen_archives(listing: DataFrame, seen: DataFrame) -> DataFrame:
-    """Files in the listing whose path is not among the paths seen before."""
-    return listing.join(seen.select("path").distinct(), "path", "left_anti")
