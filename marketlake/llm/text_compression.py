@@ -40,7 +40,8 @@ DISCOUNT = 0.5
 # Scores of byte strings that a worker remembers; a power of two.
 REMEMBERED = 1 << 21
 # Bytes of training text for each bucket of words.
-BUCKET_BYTES = 32 << 20
+BUCKET_BYTES = 12 << 20
+LEAST_BUCKETS = 48
 _END_WORD = np.uint64(0x5851F42D4C957F2D)
 
 
@@ -271,7 +272,7 @@ def score_texts(docs: DataFrame, training: Column, id_col: str = "doc_id", text_
     )
     trie, size = train(rows.where("training").select("text"))
     shared = docs.sparkSession.sparkContext.broadcast(trie)
-    key, buckets = uuid4().hex, max(12, size // BUCKET_BYTES)
+    key, buckets = uuid4().hex, max(LEAST_BUCKETS, size // BUCKET_BYTES)
 
     def words(batches):
         for batch in batches:
