@@ -49,8 +49,11 @@ COMMON_SHARE = 1 / 1000
 MOST_COMMON = 100_000
 # Signatures that one task groups at a time.
 BUCKET_SIGNATURES = 4_000_000
+LEAST_BUCKETS = 32
 # Groups up to this size give all their pairs at once.
 SMALL_GROUP = 24
+# Orders by which large groups choose the member that the others are paired with; a power of two.
+PIVOTS = 4
 # Members of a large group that are compared in one task.
 BLOCK_MEMBERS = 2000
 # Ids that are broadcast at most to pick documents; beyond it they are joined by a shuffle.
@@ -226,14 +229,17 @@ def _group_candidates(table: pa.Table) -> pa.Table:
         left = np.flatnonzero((size <= SMALL_GROUP) & (rank + gap < size))
         pairs.append(np.column_stack([keys[left], keys[left + gap]]))
     pairs = np.unique(np.concatenate(pairs), axis=0)
-    large = size > SMALL_GROUP
-    # The member that the others are paired with differs from group to group.
-    chosen = mixed(values[first].view(np.uint64)) % sizes.astype(np.uint64)
-    pivot = keys[np.repeat(first + chosen.astype(np.int64), sizes)]
+    keys, values = keys[size > SMALL_GROUP], values[size > SMALL_GROUP]
+    # Groups of the same sets mostly agree on the member that the others are paired with.
+    turn = (values & (PIVOTS - 1)).astype(np.uint64) << np.uint64(32)
+    order = np.lexsort((mixed(keys.view(np.uint64) ^ turn), values))
+    keys, values = keys[order], values[order]
+    first = np.flatnonzero(np.append(True, values[1:] != values[:-1])[: len(values)])
+    pivot = np.repeat(keys[first], np.diff(np.append(first, len(values))))
     return pa.table({
-        "a": np.concatenate([pairs[:, 0], keys[large]]),
-        "b": np.concatenate([pairs[:, 1], pivot[large]]),
-        "signature": pa.concat_arrays([pa.nulls(len(pairs), pa.int64()), pa.array(values[large])]),
+        "a": np.concatenate([pairs[:, 0], keys]),
+        "b": np.concatenate([pairs[:, 1], pivot]),
+        "signature": pa.concat_arrays([pa.nulls(len(pairs), pa.int64()), pa.array(values)]),
     })
 
 
@@ -345,7 +351,7 @@ def link_groups(
     )
     common = np.sort(common.column("key").to_numpy().view(np.uint64))
     # Each set has somewhat fewer signatures than shingles.
-    buckets = max(12, (totals[1] or 0) // BUCKET_SIGNATURES)
+    buckets = max(LEAST_BUCKETS, (totals[1] or 0) // BUCKET_SIGNATURES)
     candidates = landed(
         _signature_rows(texts, common, buckets, words, bands)
         .groupBy("bucket").applyInArrow(_group_candidates, "a long, b long, signature long"),
