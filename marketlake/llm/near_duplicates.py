@@ -51,9 +51,9 @@ MOST_COMMON = 100_000
 BUCKET_SIGNATURES = 4_000_000
 LEAST_BUCKETS = 32
 # Groups up to this size give all their pairs at once.
-SMALL_GROUP = 24
+SMALL_GROUP = 4
 # Orders by which large groups choose the member that the others are paired with; a power of two.
-PIVOTS = 4
+PIVOTS = 2
 # Members of a large group that are compared in one task.
 BLOCK_MEMBERS = 2000
 # Ids that are broadcast at most to pick documents; beyond it they are joined by a shuffle.
@@ -207,7 +207,7 @@ def _signature_rows(docs: DataFrame, common: np.ndarray, buckets: int, words: in
 
 
 def _group_candidates(table: pa.Table) -> pa.Table:
-    """Candidate pairs of one bucket; ``signature`` is set for members of large groups."""
+    """Candidate pairs of one bucket; in large groups, each member ``a`` with the group's ``b``."""
     lists = table.column("signatures").combine_chunks()
     values = lists.flatten().to_numpy()
     order = np.argsort(values)
@@ -239,7 +239,7 @@ def _group_candidates(table: pa.Table) -> pa.Table:
     return pa.table({
         "a": np.concatenate([pairs[:, 0], keys]),
         "b": np.concatenate([pairs[:, 1], pivot]),
-        "signature": pa.concat_arrays([pa.nulls(len(pairs), pa.int64()), pa.array(values)]),
+        "large": np.repeat([False, True], [len(pairs), len(keys)]),
     })
 
 
@@ -299,19 +299,23 @@ def _linked(pairs: DataFrame, docs: DataFrame, sets: DataFrame, words: int, simi
 
 
 def _across_components(members: DataFrame, links: DataFrame, sets: DataFrame, similarity: int) -> DataFrame:
-    """Plausible pairs of large groups whose members aren't connected yet."""
+    """Plausible pairs from large groups whose members aren't connected yet.
+
+    Groups with the same leader are looked at together, so that two sets that share
+    many signatures are compared once and not for each of them.
+    """
     roots = connected_components(links).withColumnRenamed("node", "key")
     labelled = members.join(roots, "key", "left").withColumn("root", F.coalesce("root", "key"))
-    groups = labelled.groupBy("signature").agg(
+    groups = labelled.groupBy("leader").agg(
         F.count(F.lit(1)).alias("members"), F.min("root").alias("low"), F.max("root").alias("high")
     ).where("low != high")
     blocks = F.ceil(F.col("members") / BLOCK_MEMBERS).cast("int")
     block = F.pmod(F.xxhash64("key"), blocks).cast("int")
     spread = (
-        labelled.join(groups, "signature")
+        labelled.join(groups, "leader")
         .withColumn("block", block)
         .withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
-        .select("signature", "key", "root", F.least("block", "other").alias("x"), F.greatest("block", "other").alias("y"))
+        .select("leader", "key", "root", F.least("block", "other").alias("x"), F.greatest("block", "other").alias("y"))
         .join(sets.select("key", "size", "histogram"), "key")
     )
 
@@ -329,7 +333,7 @@ def _across_components(members: DataFrame, links: DataFrame, sets: DataFrame, si
         pairs = np.concatenate([np.zeros((0, 2), np.int64), *pairs])
         return pa.table({"a": pairs[:, 0], "b": pairs[:, 1]})
 
-    return spread.groupBy("signature", "x", "y").applyInArrow(compare, "a long, b long").distinct()
+    return spread.groupBy("leader", "x", "y").applyInArrow(compare, "a long, b long").distinct()
 
 
 def link_groups(
@@ -354,7 +358,7 @@ def link_groups(
     buckets = max(LEAST_BUCKETS, (totals[1] or 0) // BUCKET_SIGNATURES)
     candidates = landed(
         _signature_rows(texts, common, buckets, words, bands)
-        .groupBy("bucket").applyInArrow(_group_candidates, "a long, b long, signature long"),
+        .groupBy("bucket").applyInArrow(_group_candidates, "a long, b long, large boolean"),
         "candidate-pairs",
     )
     sets = landed(
@@ -364,7 +368,7 @@ def link_groups(
     )
     pairs = candidates.where("a != b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
     links = landed(_linked(landed(_plausible(pairs, sets, similarity), "plausible-pairs"), texts, sets, words, similarity), "links")
-    members = candidates.where("signature is not null").select("signature", F.col("a").alias("key"))
+    members = candidates.where("large").select(F.col("b").alias("leader"), F.col("a").alias("key")).distinct()
     if not members.isEmpty():
         more = landed(_across_components(members, links, sets, similarity), "plausible-pairs")
         links = links.union(_linked(more, texts, sets, words, similarity))
