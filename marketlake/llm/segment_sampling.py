@@ -36,9 +36,9 @@ from pyspark.sql import functions as F
 
 SPACE = "▁"
 # Lattices that a worker remembers before it starts afresh.
-REMEMBERED_WORDS = 200_000
+REMEMBERED_WORDS = 25_000
 # Token ids that a task hands on at a time.
-BATCH_IDS = 1 << 20
+BATCH_IDS = 1 << 18
 
 _words = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+").findall
 
