@@ -54,6 +54,8 @@ LEAST_BUCKETS = 32
 SMALL_GROUP = 4
 # Orders by which large groups choose the member that the others are paired with; a power of two.
 PIVOTS = 2
+# Closest others that a member of a large group is compared with before all others are.
+NEAREST = 2
 # Members of a large group that are compared in one task.
 BLOCK_MEMBERS = 2000
 # Ids that are broadcast at most to pick documents; beyond it they are joined by a shuffle.
@@ -298,11 +300,14 @@ def _linked(pairs: DataFrame, docs: DataFrame, sets: DataFrame, words: int, simi
     return _both_sides(pairs, whole).where(similar("a_shingles", "b_shingles")).select("a", "b").distinct()
 
 
-def _across_components(members: DataFrame, links: DataFrame, sets: DataFrame, similarity: int) -> DataFrame:
+def _across_components(
+    members: DataFrame, links: DataFrame, sets: DataFrame, similarity: int, nearest: int | None = None
+) -> DataFrame:
     """Plausible pairs from large groups whose members aren't connected yet.
 
     Groups with the same leader are looked at together, so that two sets that share
-    many signatures are compared once and not for each of them.
+    many signatures are compared once and not for each of them.  With ``nearest``
+    each member gives its pairs with that many of the closest others only.
     """
     roots = connected_components(links).withColumnRenamed("node", "key")
     labelled = members.join(roots, "key", "left").withColumn("root", F.coalesce("root", "key"))
@@ -328,7 +333,11 @@ def _across_components(members: DataFrame, links: DataFrame, sets: DataFrame, si
         for i in range(len(keys) - 1):
             rest = np.flatnonzero(roots[i + 1 :] != roots[i]) + i + 1
             total = (sizes[rest] + sizes[i]) * (100 - similarity)
-            near = rest[np.abs(cells[rest] - cells[i]).sum(1) * (100 + similarity) <= total]
+            apart = np.abs(cells[rest] - cells[i]).sum(1)
+            near = np.flatnonzero(apart * (100 + similarity) <= total)
+            if nearest is not None and len(near) > nearest:
+                near = near[np.argpartition(apart[near], nearest)[:nearest]]
+            near = rest[near]
             pairs.append(np.column_stack([np.minimum(keys[near], keys[i]), np.maximum(keys[near], keys[i])]))
         pairs = np.concatenate([np.zeros((0, 2), np.int64), *pairs])
         return pa.table({"a": pairs[:, 0], "b": pairs[:, 1]})
@@ -370,8 +379,10 @@ def link_groups(
     links = landed(_linked(landed(_plausible(pairs, sets, similarity), "plausible-pairs"), texts, sets, words, similarity), "links")
     members = candidates.where("large").select(F.col("b").alias("leader"), F.col("a").alias("key")).distinct()
     if not members.isEmpty():
-        more = landed(_across_components(members, links, sets, similarity), "plausible-pairs")
-        links = links.union(_linked(more, texts, sets, words, similarity))
+        # Links with the closest others join most of a large group; then all pairs that are left count.
+        for nearest in (NEAREST, None):
+            more = landed(_across_components(members, links, sets, similarity, nearest), "plausible-pairs")
+            links = landed(links.union(_linked(more, texts, sets, words, similarity)), "links")
     roots = connected_components(links).withColumnRenamed("node", "key")
     labelled = filled.join(roots, "key", "left").select("id", "size", F.coalesce("root", "key").alias("root"))
     firsts = labelled.groupBy("root").agg(F.min("id").alias("component_id"))
