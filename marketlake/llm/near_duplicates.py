@@ -126,10 +126,10 @@ def signatures(shingles: np.ndarray, offsets: np.ndarray, common: np.ndarray, ba
 
 
 def _histogram(shingles: np.ndarray) -> bytes:
-    """Counts of shingles by their leading bits; about four shingles for each cell."""
-    bits = max(4, int(len(shingles)).bit_length() - 2)
+    """Counts of shingles by their leading bits, up to 255; at most about one shingle for each cell."""
+    bits = max(4, int(len(shingles)).bit_length())
     cells = np.bincount((shingles >> np.uint64(64 - bits)).astype(np.int64), minlength=1 << bits)
-    return np.minimum(cells, 65535).astype("<u2").tobytes()
+    return np.minimum(cells, 255).astype(np.uint8).tobytes()
 
 
 def _distance(one: np.ndarray, other: np.ndarray) -> int:
@@ -142,7 +142,7 @@ def _distance(one: np.ndarray, other: np.ndarray) -> int:
 
 
 def _cells(raw: bytes) -> np.ndarray:
-    return np.frombuffer(raw, "<u2").astype(np.int64)
+    return np.frombuffer(raw, np.uint8).astype(np.int32)
 
 
 def _set_keys(shingles: np.ndarray, offsets: np.ndarray) -> np.ndarray:
@@ -328,11 +328,15 @@ def _across_components(
         keys, roots, sizes = (table.column(c).to_numpy() for c in ("key", "root", "size"))
         cells = [_cells(h.as_py()) for h in table.column("histogram")]
         width = min(map(len, cells))
-        cells = np.stack([c.reshape(width, -1).sum(1) for c in cells])
+        cells = np.stack([c.reshape(width, -1).sum(1, dtype=np.int32) for c in cells])
+        coarse = cells.reshape(len(keys), -1, 8).sum(2, dtype=np.int32)
         pairs = []
         for i in range(len(keys) - 1):
             rest = np.flatnonzero(roots[i + 1 :] != roots[i]) + i + 1
             total = (sizes[rest] + sizes[i]) * (100 - similarity)
+            # Eight cells at a time rule most pairs out; single cells decide on the others.
+            maybe = np.abs(coarse[rest] - coarse[i]).sum(1) * (100 + similarity) <= total
+            rest, total = rest[maybe], total[maybe]
             apart = np.abs(cells[rest] - cells[i]).sum(1)
             near = np.flatnonzero(apart * (100 + similarity) <= total)
             if nearest is not None and len(near) > nearest:
