@@ -7,14 +7,17 @@ the next shorter context: half an occurrence of each distinct byte seen goes to
 the escape (method D), and bytes that the longer context already offered are excluded from
 the shorter one.  Below the empty context all other bytes are equally likely.
 
-Training counts the contexts of all training texts.  The trie keeps byte strings
-that make up at least a ``1 / NODES`` share of the training text, at most
-``NODES`` of each length however large the corpus is; what falls below goes to
-the escape weight, so probabilities still add up to one.
+Every byte string of the training texts counts, however rare it is.  A string's
+score depends on the counts of its contexts only, and those meet where the last
+three context bytes are equal; shorter contexts are few and are broadcast.
 
 Beside it, each text gets the score of a smoothed word-frequency model over the
-same words.  Word counts are exact and stay distributed: each bucket of words
-meets in one task, which adds up its share of every text's score.
+same words and end marks.
+
+Both scores are sums over a text's strings and words, so all of them get their
+value once.  Those that make up at least a ``1 / FREQUENT`` share are a list of
+bounded length, which is broadcast and looked up where texts are read.  The rest
+meet their values in buckets, where no single one can take much room.
 
 A null text counts as empty: it has only its end mark.  Rows are scored
 independently, repeated ones too; an empty table gives an empty result, and
@@ -23,26 +26,29 @@ without training texts all bytes are equally likely.
 
 from __future__ import annotations
 
-from uuid import uuid4
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from marketlake.llm.frames import landed
-from marketlake.llm.text_arrays import is_space, lowered, steps, text_bytes, word_hashes
+from marketlake.llm.text_arrays import is_space, lowered, mixed, steps, text_bytes, word_hashes
 
 ORDER = 5
-NODES = 1 << 20
 END = 0x0A
 DISCOUNT = 0.5
-# Scores of byte strings that a worker remembers; a power of two.
-REMEMBERED = 1 << 21
-# Bytes of training text for each bucket of words.
+# Strings and words with at least this share (its inverse) of all are looked up where texts are read.
+FREQUENT = 1 << 22
+# Bytes of text for each bucket of rarer strings and words.
 BUCKET_BYTES = 12 << 20
 LEAST_BUCKETS = 48
+# Strings of up to so many bytes are broadcast.
+SHORT = 3
 _END_WORD = np.uint64(0x5851F42D4C957F2D)
+# Set in the keys of words; strings have 48 bits.
+_WORD = np.uint64(1 << 63)
 
 
 def context_strings(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -71,22 +77,39 @@ def context_strings(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray,
     return strings[real], np.concatenate([[0], np.cumsum(lengths + 1)])
 
 
-def string_counts(texts: DataFrame) -> DataFrame:
-    """How often each string of ORDER + 1 bytes occurs in column ``text``: ``string`` and ``n``."""
+def text_keys(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, int]:
+    """Keys of all strings and then of all words and end marks, the text of each, and the number of strings."""
+    strings, ends = context_strings(data, offsets)
+    hashes, starts = word_hashes(data, offsets)
+    first = np.searchsorted(starts, offsets)
+    words = np.insert(hashes, first[1:], _END_WORD) | _WORD
+    texts = np.arange(len(offsets) - 1)
+    owner = np.concatenate([np.repeat(texts, np.diff(ends)), np.repeat(texts, np.diff(first) + 1)])
+    return np.concatenate([strings, words]), owner, len(strings)
+
+
+def key_counts(texts: DataFrame) -> DataFrame:
+    """How often each string and word occurs in column ``text``, and how often where ``training`` is true."""
 
     def counted(batches):
         for batch in batches:
             data, offsets = text_bytes(batch.column("text"))
-            parts = []
+            training = batch.column("training").to_numpy(zero_copy_only=False).astype(bool)
+            parts = {True: [], False: []}
             for i, j in steps(offsets):
-                strings, _ = context_strings(data[offsets[i] : offsets[j]], offsets[i : j + 1] - offsets[i])
-                parts.append(np.unique(strings, return_counts=True))
-            if parts:
-                strings, where = np.unique(np.concatenate([p[0] for p in parts]), return_inverse=True)
-                counts = np.bincount(where, np.concatenate([p[1] for p in parts])).astype(np.int64)
-                yield pa.RecordBatch.from_arrays([pa.array(strings.view(np.int64)), pa.array(counts)], ["string", "n"])
+                keys, owner, _ = text_keys(data[offsets[i] : offsets[j]], offsets[i : j + 1] - offsets[i])
+                trained = training[i:j][owner]
+                for kind, found in parts.items():
+                    found.append(np.unique(keys[trained == kind], return_counts=True))
+            for kind, found in parts.items():
+                if found:
+                    keys, where = np.unique(np.concatenate([p[0] for p in found]), return_inverse=True)
+                    n = np.bincount(where, np.concatenate([p[1] for p in found]), len(keys)).astype(np.int64)
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array(keys.view(np.int64)), pa.array(n), pa.array(n * kind)], ["key", "n", "trained"])
 
-    return texts.mapInArrow(counted, "string long, n long").groupBy("string").agg(F.sum("n").alias("n"))
+    rows = texts.select("text", "training").mapInArrow(counted, "key long, n long, trained long")
+    return rows.groupBy("key").agg(F.sum("n").alias("n"), F.sum("trained").alias("trained"))
 
 
 class ContextTrie:
@@ -165,129 +188,168 @@ class ContextTrie:
         return result
 
 
-def train(texts: DataFrame, nodes: int = NODES) -> tuple[ContextTrie, int]:
-    """A trie of all texts in column ``text``, and the number of bytes it was trained on."""
-    counts = landed(string_counts(texts), "string-counts")
-    total = counts.agg(F.sum("n")).first()[0] or 0
-    levels = []
-    for length in range(ORDER + 1, 0, -1):
-        mask = (1 << 8 * length) - 1
-        frequent = (
-            counts.groupBy(F.col("string").bitwiseAND(F.lit(mask)).alias("string")).agg(F.sum("n").alias("n"))
-            .where(F.col("n") * nodes >= total).toArrow()
-        )
-        strings = frequent.column("string").to_numpy().astype(np.uint64)
-        order = np.argsort(strings)
-        levels.append((strings[order], frequent.column("n").to_numpy()[order]))
-    return ContextTrie(levels[::-1]), total
-
-
-_remembered: dict[str, tuple[np.ndarray, np.ndarray]] = {}
-
-
-def _scores(trie: ContextTrie, key: str, strings: np.ndarray) -> np.ndarray:
-    """Scores of strings, looked up among those the worker has met before."""
-    if key not in _remembered:
-        _remembered.clear()
-        _remembered[key] = np.full(REMEMBERED, ~np.uint64(0)), np.zeros(REMEMBERED)
-    met, scores = _remembered[key]
-    slots = (strings * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(64 - REMEMBERED.bit_length() + 1)).view(np.int64)
-    result = scores[slots]
-    new = np.flatnonzero(met[slots] != strings)
-    if len(new):
-        distinct, where = np.unique(strings[new], return_inverse=True)
-        found = trie.log_probability(distinct)
-        result[new] = found[where]
-        # Of strings that share a slot, one fancy assignment keeps the same one in both tables.
-        places = (distinct * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(64 - REMEMBERED.bit_length() + 1)).view(np.int64)
-        places, last = np.unique(places[::-1], return_index=True)
-        met[places], scores[places] = distinct[::-1][last], found[::-1][last]
-    return result
-
-
-def _word_rows(batch: pa.RecordBatch, trie: ContextTrie, key: str, buckets: int):
-    """Distinct words of each text by bucket; a text's first row has its id, length and score."""
+def _level(strings: np.ndarray, counts: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """Sorted last ``length`` bytes of strings, and their counts."""
+    short, where = np.unique(strings & np.uint64((1 << 8 * length) - 1), return_inverse=True)
+    return short, np.bincount(where, counts, len(short)).astype(np.int64)
+
+
+def _buckets(keys: np.ndarray, buckets: int) -> np.ndarray:
+    return ((mixed(keys) >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)).astype(np.int32)
+
+
+def key_values(counts: DataFrame, buckets: int) -> DataFrame:
+    """What each key of ``counts`` adds to a text's score: ``bucket``, ``key``, ``n`` and ``value``.
+
+    For a string it is the log10 probability of its last byte; for a word, log10
+    of its smoothed count, which is positive if training texts have the word.
+    """
+    short = (
+        counts.where("key >= 0 and trained > 0")
+        .groupBy(F.col("key").bitwiseAND(F.lit((1 << 8 * SHORT) - 1)).alias("key")).agg(F.sum("trained").alias("n")).toArrow()
+    )
+    strings, n = short.column("key").to_numpy().astype(np.uint64), short.column("n").to_numpy()
+    shared = counts.sparkSession.sparkContext.broadcast([_level(strings, n, k) for k in range(1, SHORT + 1)])
+
+    def valued(table: pa.Table) -> pa.Table:
+        keys, trained = table.column("key").to_numpy().view(np.uint64), table.column("trained").to_numpy()
+        values = np.log10(trained + 0.5)
+        is_string = keys < _WORD
+        known = is_string & (trained > 0)
+        longer = [_level(keys[known], trained[known], k) for k in range(SHORT + 1, ORDER + 2)]
+        values[is_string] = ContextTrie(shared.value + longer).log_probability(keys[is_string])
+        return pa.table({"bucket": _buckets(keys, buckets), "key": table.column("key"), "n": table.column("n"), "value": values})
+
+    context = F.shiftright("key", 8).bitwiseAND(F.lit((1 << 8 * SHORT) - 1))
+    meeting = F.pmod(F.xxhash64(F.when(F.col("key") >= 0, context).otherwise(F.col("key"))), F.lit(buckets))
+    return counts.groupBy(meeting).applyInArrow(valued, "bucket int, key long, n long, value double")
+
+
+class FrequentValues:
+    """Values of frequent keys; most are found by one look at a table of slots."""
+
+    def __init__(self, keys: np.ndarray, counts: np.ndarray, values: np.ndarray):
+        order = np.argsort(keys)
+        self.keys, self.values = keys[order], values[order]
+        self.bits = max(len(keys).bit_length(), 1)
+        self.slots = np.zeros(1 << self.bits, np.int32)
+        rising = np.argsort(counts[order])  # of keys that share a slot, the most frequent one comes last and stays
+        self.slots[self._slot(self.keys[rising])] = rising
+
+    def _slot(self, keys: np.ndarray) -> np.ndarray:
+        return (keys * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(64 - self.bits)).view(np.int64)
+
+    def find(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The value of each key, 0 where it isn't frequent, and the positions of those that aren't."""
+        if not len(self.keys):
+            return np.zeros(len(keys)), np.arange(len(keys))
+        at = self.slots[self._slot(keys)]
+        open_rows = np.flatnonzero(self.keys[at] != keys)
+        at[open_rows] = np.minimum(np.searchsorted(self.keys, keys[open_rows]), len(self.keys) - 1)
+        rare = open_rows[self.keys[at[open_rows]] != keys[open_rows]]
+        values = self.values[at]
+        values[rare] = 0
+        return values, rare
+
+
+def _sums(keys: np.ndarray, values: np.ndarray, owner: np.ndarray, size: int) -> dict[str, np.ndarray]:
+    """Sums over the keys of each text."""
+    word = keys >= _WORD
+    return {
+        "n_known": np.bincount(owner, word & (values > 0), size).astype(np.int64),
+        "part": np.bincount(owner, values * word, size),
+        "score": np.bincount(owner, values * ~word, size),
+    }
+
+
+def text_rows(batch: pa.RecordBatch, frequent: FrequentValues, buckets: int, schema: pa.Schema):
+    """A row for each text with the sums over its frequent keys, and rows with the other keys by bucket."""
     data, offsets = text_bytes(batch.column("text"))
+    ids = batch.column("row").to_numpy()
     for i, j in steps(offsets):
-        part, inner = data[offsets[i] : offsets[j]], offsets[i : j + 1] - offsets[i]
-        strings, ends = context_strings(part, inner)
-        scores = np.add.reduceat(_scores(trie, key, strings), ends[:-1])
-        hashes, starts = word_hashes(part, inner)
-        first = np.searchsorted(starts, inner)
-        words = np.insert(hashes, first[1:], _END_WORD)
-        first = first + np.arange(len(first))
-        for a, b in zip(first.tolist(), first[1:].tolist()):
-            words[a:b].sort()
-        owner = np.repeat(np.arange(j - i), np.diff(first))
-        new = np.flatnonzero(np.append(True, (words[1:] != words[:-1]) | (owner[1:] != owner[:-1])))
-        counts = np.diff(np.append(new, len(words))).astype(np.int32)
-        words, owner = words[new], owner[new]
-        bucket = ((words >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)).astype(np.int32)
-        cut = np.flatnonzero(np.append(True, (bucket[1:] != bucket[:-1]) | (owner[1:] != owner[:-1])))
-        who = owner[cut]
-        lead = np.append(True, who[1:] != who[:-1])
-        limits = pa.array(np.append(cut, len(words)).astype(np.int32))
-        rows = pa.array(who + i)
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(bucket[cut]), batch.column("row").take(rows),
-             batch.column("id").take(pa.array(who + i, mask=~lead)), batch.column("training").take(rows),
-             pa.array(np.diff(first)[who], mask=~lead), pa.array(scores[who], mask=~lead),
-             pa.ListArray.from_arrays(limits, pa.array(words.view(np.int64))),
-             pa.ListArray.from_arrays(limits, pa.array(counts))],
-            ["bucket", "row", "id", "training", "n_tokens", "score", "words", "counts"])
-
-
-def _bucket_scores(table: pa.Table) -> pa.Table:
-    """Each row's share of the word model's score, and in one more row the bucket's totals."""
-    column = {name: table.column(name).combine_chunks() for name in table.column_names}
-    lists = column["words"]
-    sizes = np.diff(lists.offsets.to_numpy())
-    counts = column["counts"].flatten().to_numpy().astype(np.int64)
-    _, word = np.unique(lists.flatten().to_numpy(), return_inverse=True)
-    training = np.repeat(column["training"].to_numpy(zero_copy_only=False), sizes)
-    trained = np.bincount(word, counts * training)
-    first = np.cumsum(sizes) - sizes
-    seen = trained[word]
-    return pa.table({
-        "row": pa.concat_arrays([column["row"], pa.nulls(1, pa.int64())]),
-        "id": pa.concat_arrays([column["id"], pa.nulls(1, column["id"].type)]),
-        "training": pa.concat_arrays([column["training"], pa.nulls(1, pa.bool_())]),
-        "n_tokens": pa.concat_arrays([column["n_tokens"], pa.array([int(trained.sum())])]),
-        "score": pa.concat_arrays([column["score"], pa.array([float((trained > 0).sum())])]),
-        "part": np.append(np.add.reduceat(counts * np.log10(seen + 0.5), first), 0.0),
-        "n_known": np.append(np.add.reduceat(counts * (seen > 0), first), 0),
-    })
-
-
-def score_texts(docs: DataFrame, training: Column, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+        keys, owner, strings = text_keys(data[offsets[i] : offsets[j]], offsets[i : j + 1] - offsets[i])
+        values, rare = frequent.find(keys)
+        texts = {name: batch.column(name).slice(i, j - i) for name in ("row", "id", "training")}
+        texts |= _sums(keys, values, owner, j - i)
+        texts |= {"n_tokens": np.bincount(owner[strings:], minlength=j - i), "bucket": (ids[i:j] % buckets).astype(np.int32)}
+        yield _filled(texts, j - i, schema)
+        bucket = _buckets(keys[rare], buckets)
+        order = np.argsort(bucket, kind="stable")
+        rare, bucket = rare[order], bucket[order]
+        cut = np.flatnonzero(np.diff(bucket, prepend=-1))
+        limits = pa.array(np.append(cut, len(rare)).astype(np.int32))
+        yield _filled({
+            "bucket": bucket[cut],
+            "keys": pa.ListArray.from_arrays(limits, pa.array(keys[rare].view(np.int64))),
+            "owners": pa.ListArray.from_arrays(limits, pa.array(ids[i:j][owner[rare]])),
+        }, len(cut), schema)
+
+
+def _filled(columns: dict, size: int, schema: pa.Schema) -> pa.RecordBatch:
+    """A batch of ``schema``; columns that aren't given are null."""
+    return pa.RecordBatch.from_arrays([
+        pa.nulls(size, f.type) if f.name not in columns
+        else columns[f.name] if isinstance(columns[f.name], pa.Array) else pa.array(columns[f.name], f.type)
+        for f in schema
+    ], schema=schema)
+
+
+def _bucket_sums(texts: pa.Table, values: pa.Table) -> pa.Table:
+    """The rows of texts as they are, and for each text with keys in the bucket the sums over them."""
+    whole = texts.filter(texts.column("row").is_valid()).drop_columns(["bucket", "keys", "owners"])
+    keys, owners = (texts.column(c).combine_chunks().flatten().to_numpy() for c in ("keys", "owners"))
+    if not len(keys):
+        return whole
+    keys, known = keys.view(np.uint64), values.column("key").to_numpy().view(np.uint64)
+    order = np.argsort(known)
+    found = values.column("value").to_numpy()[order[np.searchsorted(known[order], keys)]]
+    rows, owner = np.unique(owners, return_inverse=True)
+    sums = _filled({"row": rows} | _sums(keys, found, owner, len(rows)), len(rows), whole.schema)
+    return pa.concat_tables([whole, pa.Table.from_batches([sums])])
+
+
+def score_texts(
+    docs: DataFrame, training: Column, id_col: str = "doc_id", text_col: str = "text", frequent: int = FREQUENT
+) -> DataFrame:
     """Score all texts by models of those where ``training`` is true.
 
     Columns: ``id_col``, ``training``, ``n_tokens`` (words and the end mark),
     ``n_known`` (those that occur in training texts), ``train_tokens``,
     ``base_score`` and ``score``, both log10 probabilities of the whole text.
+    ``frequent`` decides only where values are looked up, not the scores.
     """
     rows = docs.select(
         F.col(id_col).alias("id"), F.col(text_col).alias("text"),
         F.coalesce(training, F.lit(False)).alias("training"), F.monotonically_increasing_id().alias("row"),
     )
-    trie, size = train(rows.where("training").select("text"))
-    shared = docs.sparkSession.sparkContext.broadcast(trie)
-    key, buckets = uuid4().hex, max(LEAST_BUCKETS, size // BUCKET_BYTES)
+    counts = landed(key_counts(rows), "string-counts")
+    is_word = F.col("key") < 0
+    size, tokens, vocabulary = (x or 0 for x in counts.agg(
+        F.sum("n"), F.sum(F.when(is_word, F.col("trained"))), F.count_if(is_word & (F.col("trained") > 0))
+    ).first())
+    buckets = max(LEAST_BUCKETS, size // BUCKET_BYTES)
+    values = landed(key_values(counts, buckets), "string-values")
+    is_frequent = F.col("n") >= size / frequent
+    top = values.where(is_frequent).select("key", "n", "value").toArrow()
+    shared = docs.sparkSession.sparkContext.broadcast(FrequentValues(
+        top.column("key").to_numpy().view(np.uint64), top.column("n").to_numpy(), top.column("value").to_numpy()
+    ))
+    kind = rows.schema["id"].dataType.simpleString()
+    scored = f"row long, id {kind}, training boolean, n_tokens long, n_known long, part double, score double"
+    spread_type = f"{scored}, bucket int, keys array<long>, owners array<long>"
+    schema = to_arrow_schema(StructType.fromDDL(spread_type))
 
-    def words(batches):
+    def spread(batches):
         for batch in batches:
-            yield from _word_rows(batch, shared.value, key, buckets)
+            yield from text_rows(batch, shared.value, buckets, schema)
 
-    kind = rows.schema["id"].dataType.simpleString()
-    scored = f"row long, id {kind}, training boolean, n_tokens long, score double"
-    spread = rows.mapInArrow(words, f"bucket int, {scored}, words array<long>, counts array<int>")
-    parts = landed(
-        spread.groupBy("bucket").applyInArrow(_bucket_scores, f"{scored}, part double, n_known long"), "word-scores"
+    parts = (
+        rows.mapInArrow(spread, spread_type).groupBy("bucket")
+        .cogroup(values.where(~is_frequent).select("bucket", "key", "value").groupBy("bucket"))
+        .applyInArrow(_bucket_sums, scored)
     )
-    totals = parts.where("row is null").agg(F.sum("n_tokens"), F.sum("score")).first()
-    tokens, vocabulary = totals[0] or 0, totals[1] or 0
     scale = float(np.log10(tokens + 0.5 * (vocabulary + 1)))
-    sums = parts.where("row is not null").groupBy("row").agg(
+    sums = parts.groupBy("row").agg(
         F.max("id").alias("id"), F.max("training").alias("training"),
         *(F.sum(c).alias(c) for c in ("n_tokens", "n_known", "part", "score")),
     )

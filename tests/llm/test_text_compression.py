@@ -78,3 +78,28 @@ def test_odd_tables(spark):
     untrained = text_compression.score_texts(rows, F.lit(None).cast("boolean")).where("doc_id is null").first()
     assert untrained.train_tokens == 0 and math.isclose(untrained.score, -2 * math.log10(256))
     assert text_compression.score_texts(rows.limit(0), F.lit(True)).count() == 0
+
+
+def test_rare_strings_of_a_large_corpus_count(spark):
+    # A made-up sentence that occurs once beside megabytes of other text.
+    rare = "quick zephyrs vex bold jackdaws"
+    rows = [(1, "the " * 800_000, True), (2, rare, True), (3, rare, False)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, learn boolean")
+    found = text_compression.score_texts(docs, F.col("learn")).where("doc_id = 3").first()
+    trie = trie_of("the " * 1000, rare)
+    strings, _ = text_compression.context_strings(np.frombuffer(rare.encode(), np.uint8), np.array([0, len(rare)]))
+    known = trie.log_probability(strings)[6:].sum()  # the first bytes depend on how often texts begin otherwise
+    assert found.n_known == found.n_tokens == 6 and known - 6 < found.score <= 0
+
+
+def test_scores_do_not_depend_on_where_values_are_looked_up(spark):
+    docs = read(spark, "sf0.001", "documents").select("doc_id", "text")
+    one, other = (
+        {r.doc_id: r for r in text_compression.score_texts(docs, F.col("doc_id") % 5 != 1, frequent=n).collect()}
+        for n in (10, 1 << 40)
+    )
+    assert one.keys() == other.keys() and one
+    for i, r in one.items():
+        assert r[:5] == other[i][:5]
+        assert math.isclose(r.score, other[i].score, rel_tol=1e-9)
+        assert math.isclose(r.base_score, other[i].base_score, rel_tol=1e-9)
