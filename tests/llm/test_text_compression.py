@@ -103,3 +103,15 @@ def test_scores_do_not_depend_on_where_values_are_looked_up(spark):
         assert r[:5] == other[i][:5]
         assert math.isclose(r.score, other[i].score, rel_tol=1e-9)
         assert math.isclose(r.base_score, other[i].base_score, rel_tol=1e-9)
+
+
+def test_frequent_words_and_end_marks_stay_out_of_the_buckets():
+    raw = [b"the word%d" % i for i in range(500)]
+    keys, _, strings = text_compression.text_keys(np.frombuffer(b"".join(raw), np.uint8), np.cumsum([0, *map(len, raw)]))
+    distinct, counts = np.unique(keys, return_counts=True)
+    top = counts >= 100
+    values, rare = text_compression.FrequentValues(distinct[top], counts[top], np.log10(counts[top])).find(keys)
+    sizes = counts[np.searchsorted(distinct, keys)]
+    assert (sizes[strings:] == 500).sum() == 1000  # "the" and the end mark of each text
+    assert np.array_equal(rare, np.flatnonzero(sizes < 100))
+    assert np.allclose(values, np.where(sizes >= 100, np.log10(sizes), 0))
