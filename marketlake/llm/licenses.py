@@ -6,7 +6,9 @@ differences away, and the digest of a whole text is then looked up among those o
 the known licences: full texts, and the one-sentence notices by which documents
 name a licence.  Each document is looked up as a whole and line by line, so a
 notice below an article is found too.  A text that merely quotes part of a
-licence has another digest and doesn't match.
+licence has another digest and doesn't match.  AGPL-3.0 and the Creative Commons
+licences other than CC0-1.0 and CC-BY-SA-4.0 are known by their notices only;
+their full texts can be given as ``known``.
 
 A null or empty text matches nothing.  Repeated rows match each; null ids are
 carried through; an empty table gives an empty result.
@@ -49,7 +51,9 @@ OPENINGS = [
     "This work is licensed under", "This software is licensed under", "This project is licensed under",
 ]
 
-COPYRIGHT_LINE = r"(?im)^\W*(?:(?:copyright|\(c\)|©)\s*(?:\(c\)|©|\d{4}|[<\[]year)[^\n]*|all rights reserved\W*)$"
+# Ends the terms of licences that go on with advice on how to apply them; copies often stop here.
+TERMS_END = "END OF TERMS AND CONDITIONS"
+COPYRIGHT_LINE = r"(?im)^\W*(?:(?:copyright|\(c\)|©)\s*(?:\(c\)|©|\d{4}|[<\[]y(?:ear|yyy))[^\n]*|all rights reserved\W*)$"
 # Letters that one spelling has and the other lacks, and letters written as "s" or otherwise.
 EXTRA_LETTER = r"(?<=o)u(?=rs?\b|red\b|rable)|(?<=dg)e(?=ment)|(?<=http)s(?=:)"
 SAME_AS_S = r"(?<=licen)c(?=e)|(?<=i)z(?=e|ing|ation)"
@@ -73,6 +77,7 @@ def known_licenses(spark: SparkSession) -> DataFrame:
         (entry.name.removesuffix(".txt"), entry.read_text("utf-8"))
         for entry in sorted(files("marketlake.llm").joinpath("license_texts").iterdir(), key=lambda e: e.name)
     ]
+    texts += [(key, text[: text.index(TERMS_END)] + TERMS_END) for key, text in texts if TERMS_END in text]
     notices = [(key, f"{opening} {the}{name}") for key, name in NAMES.items() for opening in OPENINGS for the in ("", "the ")]
     return spark.createDataFrame(texts + notices, "license string, text string")
 

@@ -41,3 +41,16 @@ def test_notices_in_documents(spark):
                "This work is licensed under the GNU General Public License, version 3.", "Licensed under CC BY-NC 4.0.")
     expected = {r.doc_id for r in docs.collect() if any(n == line for n in notices for line in (r.text or "").split("\n"))}
     assert expected and expected <= found
+
+
+def test_long_licences_match_as_whole_texts(spark):
+    names = ["Apache-2.0", "CC-BY-SA-4.0", "CC0-1.0", "GPL-2.0", "GPL-3.0", "LGPL-2.1", "LGPL-3.0", "MPL-2.0"]
+    folder = licenses.files("marketlake.llm").joinpath("license_texts")
+    texts = {name: folder.joinpath(f"{name}.txt").read_text("utf-8") for name in names}
+    apache = texts["Apache-2.0"]
+    # The copyright holder is made up for the test.
+    texts["Apache-2.0 applied"] = apache.replace("[yyyy] [name of copyright owner]", "2021 Some One")
+    texts["Apache-2.0 terms"] = apache.split("   APPENDIX:")[0]
+    docs = spark.createDataFrame([(n, t.replace("\n", "\r\n")) for n, t in texts.items()], "doc_id string, text string")
+    same_rows(licenses.find_licenses(docs).where("line is null"), [(n, n.split(" ")[0], None) for n in texts])
+    assert licenses.find_licenses(docs.selectExpr("doc_id", "left(text, 5000) text")).where("line is null").count() == 0
