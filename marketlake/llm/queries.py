@@ -88,7 +88,17 @@ def license_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
     return licenses.find_licenses(_table(spark, tables_dir, "documents"))
 
 
-def sampled_turns(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Four distinct piece segmentations of every conversation turn, for fine-tuning on varied tokens."""
-    turns = _table(spark, tables_dir, "conversations")
-    return segment_sampling.sampled_segmentations(turns, ["conv_id", "turn"], segment_sampling.model_path())
+def sampled_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Four distinct piece segmentations of every document and conversation turn, for training on varied tokens.
+
+    ``turn`` is null for documents, whose ``doc_id`` is in ``id``.
+    """
+    docs = _table(spark, tables_dir, "documents").select(
+        F.lit("documents").alias("source"), F.col("doc_id").alias("id"), F.lit(None).cast("long").alias("turn"), "text"
+    )
+    turns = _table(spark, tables_dir, "conversations").select(
+        F.lit("conversations").alias("source"), F.col("conv_id").alias("id"), "turn", "text"
+    )
+    return segment_sampling.sampled_segmentations(
+        docs.union(turns), ["source", "id", "turn"], segment_sampling.model_path()
+    )

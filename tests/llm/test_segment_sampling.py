@@ -3,8 +3,9 @@ from math import exp
 
 import pytest
 
-from marketlake.llm import segment_sampling
+from marketlake.llm import queries, segment_sampling
 from marketlake.llm.segment_sampling import SPACE, PieceLattices, model_path, sample_segmentations
+from tables import read
 
 
 @pytest.fixture(scope="module")
@@ -65,3 +66,12 @@ def test_samples_decode_to_their_text(spark):
     assert {tuple(r.ids) for r in again.collect()} == {tuple(r.ids) for r in back}
     assert len({tuple(r.ids) for r in back if r.key == 0}) == 3
     assert segment_sampling.sampled_segmentations(rows.limit(0), ["key"], model_path()).count() == 0
+
+
+def test_all_documents_and_turns_are_sampled(spark):
+    docs, turns = (read(spark, "sf0.001", name) for name in ("documents", "conversations"))
+    folder = docs.inputFiles()[0].split("/documents.parquet")[0]
+    found = queries.sampled_texts(spark, folder).select("source", "id", "turn").distinct().collect()
+    expected = {("documents", r.doc_id, None) for r in docs.collect()}
+    expected |= {("conversations", r.conv_id, r.turn) for r in turns.collect()}
+    assert {tuple(r) for r in found} == expected
