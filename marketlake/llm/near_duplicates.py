@@ -22,7 +22,7 @@ Candidates are thinned out by histograms of their shingles, whose distance is
 never larger than that of the sets, and the rest are compared exactly.  No link
 is lost on the way.
 
-Documents with equal sets are one node from the start.  A null or empty text, or
+Documents with equal sets are one node from the start, and only the first has signatures.  A null or empty text, or
 one of white space, has an empty set and links with nothing.  A text with fewer
 words than a shingle has its word sequence as its only shingle.  Rows repeated
 with one id give one result each; an empty table gives an empty result.
@@ -187,6 +187,19 @@ def shingle_profiles(docs: DataFrame, words: int = WORDS) -> DataFrame:
     return docs.select("id", "text").mapInArrow(profiles, f"id {kind}, size long, key long, histogram binary")
 
 
+def _without_copies(docs: DataFrame, filled: DataFrame, sets: DataFrame) -> DataFrame:
+    """The documents without those whose id is the first of no distinct set.
+
+    Signatures of copies would only repeat those of the first document, and all
+    copies of a text would meet in the same buckets.
+    """
+    copies = landed(filled.select("id").distinct().join(sets, F.col("id") == F.col("first_id"), "left_anti")
+                    .where("id is not null").select("id"), "equal-sets")
+    if copies.count() <= BROADCAST_IDS:
+        copies = F.broadcast(copies)
+    return docs.join(copies, "id", "left_anti")
+
+
 def _signature_rows(docs: DataFrame, common: np.ndarray, buckets: int, words: int, bands: Bands) -> DataFrame:
     """Signatures by bucket: one row for each set and bucket, with the key of the set."""
 
@@ -369,16 +382,16 @@ def link_groups(
     common = np.sort(common.column("key").to_numpy().view(np.uint64))
     # Each set has somewhat fewer signatures than shingles.
     buckets = max(LEAST_BUCKETS, (totals[1] or 0) // BUCKET_SIGNATURES)
-    candidates = landed(
-        _signature_rows(texts, common, buckets, words, bands)
-        .groupBy("bucket").applyInArrow(_group_candidates, "a long, b long, large boolean"),
-        "candidate-pairs",
-    )
     sets = landed(
         filled.groupBy("key").agg(F.min("id").alias("first_id"), F.first("size").alias("size"),
                                   F.first("histogram").alias("histogram")),
         "distinct-sets",
     )
+    candidates = landed(
+        _signature_rows(_without_copies(texts, filled, sets), common, buckets, words, bands)
+        .groupBy("bucket").applyInArrow(_group_candidates, "a long, b long, large boolean"),
+        "candidate-pairs",
+    )
     pairs = candidates.where("a != b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
     links = landed(_linked(landed(_plausible(pairs, sets, similarity), "plausible-pairs"), texts, sets, words, similarity), "links")
     members = candidates.where("large").select(F.col("b").alias("leader"), F.col("a").alias("key")).distinct()

@@ -100,3 +100,18 @@ def test_documents_against_all_pairs(spark):
     docs = read(spark, "sf0.001", "documents")
     rows = [(r.doc_id, r.text) for r in docs.select("doc_id", "text").collect()]
     same_rows(near_duplicates.link_groups(docs), expected(rows))
+
+
+def test_copies_have_no_signatures_of_their_own(spark, monkeypatch):
+    seen = []
+    rows_of = near_duplicates._signature_rows
+
+    def counted(docs, *rest):
+        seen.append(sorted(r.id for r in docs.collect()))
+        return rows_of(docs, *rest)
+
+    monkeypatch.setattr(near_duplicates, "_signature_rows", counted)
+    rows = [(i, "one two three four five six") for i in range(5, 50)] + [(1, "seven eight nine ten eleven twelve")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    same_rows(near_duplicates.link_groups(docs), [(i, 2, min(i, 5)) for i, _ in rows])
+    assert seen == [[1, 5]]
