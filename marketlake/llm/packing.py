@@ -6,6 +6,8 @@ each binary digit of the rest.  Each piece is a training sequence of its own, so
 no sequence mixes documents and none needs padding.  Batches take sequences of
 one length, which is what the buckets are for.
 
+Special tokens that a text spells out count as such, as the tokenizer reads them.
+
 A null text counts as empty and gives one sequence with the end token only.
 Repeated rows are cut like any other; null ids are carried through; an empty
 table gives no sequences.
@@ -52,7 +54,7 @@ def cut_documents(
     )
 
     def pieces(batches):
-        encode = encoder(tokenizer_file).encode
+        encode_all = encoder(tokenizer_file).encode_all
         for batch in batches:
             ids, texts = batch.column(0), batch.column(1)
             found, size = [], 0
@@ -62,8 +64,8 @@ def cut_documents(
                 arrays = [pa.array(c, k) for c, k in zip(columns, (pa.int64(), pa.int64(), pa.int64(), pa.binary()))]
                 return pa.RecordBatch.from_arrays([ids.take(pa.array(source)), *arrays], names)
 
-            for row, text in enumerate(texts):
-                tokens = encode(text.as_py() or "") + end
+            for row, tokens in enumerate(encode_all(text.as_py() or "" for text in texts)):
+                tokens += end
                 total, start = len(tokens) // 4, 0
                 for length in piece_lengths(total, longest):
                     found.append((row, start, length, total, tokens[4 * start : 4 * (start + length)]))

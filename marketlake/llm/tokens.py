@@ -1,24 +1,33 @@
 """Token ids of whole texts by a public tokenizer file, on executors.
 
-A byte-level tokenizer never joins text across the place where white space
-follows another character.  So a text is cut there, each distinct piece is
-encoded once and remembered, and a text's ids are put together from its pieces.
-The ids equal those of encoding the text in one go.
+A byte-level tokenizer joins a space to the word after it, and never joins text
+across the place before such a space, nor before white space that follows a word.
+So texts are cut there, each distinct word is encoded once and remembered, and a
+text's ids are put together from its words.  The ids equal those of encoding the
+text in one go.
 """
 
 from __future__ import annotations
 
 import os
 import re
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
-from struct import pack
 
-# Pieces a worker remembers before it starts afresh; bounds its memory.
-REMEMBERED_PIECES = 1_000_000
+import numpy as np
+
+# Words a worker remembers before it starts afresh, and the longest of them; bounds its memory.
+REMEMBERED_WORDS = 1_000_000
+REMEMBERED_CHARS = 100
 # Characters of text encoded in one step.
 STEP_CHARS = 1 << 20
 
-_pieces = re.compile(r"[ \t\n\r]*[^ \t\n\r]+|[ \t\n\r]+").findall
+# White space as the tokenizers' split pattern knows it.
+_WHITE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
+_has_run = re.compile(rf"[{_WHITE}] (?:[{_WHITE}]|\Z)").search
+_split_runs = re.compile(rf"(?<![{_WHITE}]) | (?![{_WHITE}]|\Z)").split
+_white_end = re.compile(rf"(?:\A|[{_WHITE}])\Z").search
+_cut = re.compile(rf"[^{_WHITE}](?= )")
 
 
 def tokenizer_path(name: str = "byte_bpe_50k.json") -> str:
@@ -26,52 +35,114 @@ def tokenizer_path(name: str = "byte_bpe_50k.json") -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
+# How byte-level tokenizers split texts before they merge bytes.
+_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+
+
 class Encoder:
-    """Encodes texts to little-endian unsigned 32-bit ids, without special tokens."""
+    """Encodes texts to little-endian unsigned 32-bit ids, adding no special tokens.
 
-    def __init__(self, path: str):
+    A special token that a text spells out gets its own id, or with ``plain`` the ids
+    of its characters.  Words short enough to remember are merged by ``tiktoken``, with
+    the vocabulary of the tokenizer file as ranks, which is several times faster.
+    """
+
+    def __init__(self, path: str, plain: bool = False):
+        import tiktoken
         from tokenizers import Tokenizer
 
         self._tokenizer = Tokenizer.from_file(path)
-        # Special tokens spelled out in a text are ordinary text.
-        self._tokenizer.encode_special_tokens = True
+        self._tokenizer.encode_special_tokens = plain
+        tokens = token_bytes(self._tokenizer)
+        self._merger = tiktoken.Encoding(
+            path, pat_str=_PATTERN, mergeable_ranks={data: i for i, data in tokens.items()}, special_tokens={}
+        )
+        self._widths = np.zeros(max(tokens) + 1, np.int64)
+        self._widths[list(tokens)] = [len(data) for data in tokens.values()]
+        special = [] if plain else [t.content for t in self._tokenizer.get_added_tokens_decoder().values()]
+        self._special = re.compile("|".join(map(re.escape, special)) or r"(?!)").search
         self._known: dict[str, bytes] = {}
 
     def encode(self, text: str) -> bytes:
         """The ids of one text as bytes, four for each id."""
-        return b"".join(self._encoded(text[at : at + size]) for at, size in _spans(text))
-
-    def _encoded(self, text: str) -> bytes:
-        pieces = _pieces(text)
+        return next(self.encode_all([text]))
+
+    def encode_all(self, texts: Iterable[str]) -> Iterator[bytes]:
+        """The ids of each text; texts are encoded in groups of about STEP_CHARS characters."""
+        group, size = [], 0
+        for text in texts:
+            if size + len(text) > STEP_CHARS:
+                yield from self._encoded(group)
+                group, size = [], 0
+            if len(text) > STEP_CHARS:
+                yield b"".join(self._encoded([span])[0] for span in _spans(text))
+            else:
+                group.append(text)
+                size += len(text)
+        yield from self._encoded(group)
+
+    def _encoded(self, texts: list[str]) -> list[bytes]:
         known = self._known
-        try:
-            return b"".join(map(known.__getitem__, pieces))
-        except KeyError:
-            pass
-        if len(known) > REMEMBERED_PIECES:
+        if len(known) > REMEMBERED_WORDS:
             known.clear()
-        new = [piece for piece in dict.fromkeys(pieces) if piece not in known]
-        for piece, found in zip(new, self._tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-            ids = found.ids
-            known[piece] = pack(f"<{len(ids)}I", *ids)
-        return b"".join(map(known.__getitem__, pieces))
-
-
-_cut = re.compile(r"[^ \t\n\r](?=[ \t\n\r])")
-
-
-def _spans(text: str):
-    """Spans of about STEP_CHARS that end where white space follows another character."""
+        split = [_split_runs(text) if _has_run(text) else text.split(" ") for text in texts]
+        firsts = [words.pop(0) for words in split]
+        new = set().union(*split).difference(known)
+        # Words that end in white space would join the space of the word after them.
+        apart = [word for word in new if _white_end(word) or not self._short(word)]
+        self._learn(list(new.difference(apart)))
+        known.update((word, self._ids(" " + word)) for word in apart)
+        found = [self._ids(first) + b"".join(map(known.__getitem__, words)) for first, words in zip(firsts, split)]
+        for word in apart:
+            if len(word) > REMEMBERED_CHARS:
+                del known[word]
+        return found
+
+    def _short(self, text: str) -> bool:
+        return len(text) <= REMEMBERED_CHARS and not self._special(text)
+
+    def _ids(self, text: str) -> bytes:
+        if self._short(text):
+            return np.array(self._merger.encode_ordinary(text), "<u4").tobytes()
+        return np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+
+    def _learn(self, words: list[str]) -> None:
+        """Remember the ids of words after a space: encoded as one text, then dealt out by their bytes."""
+        ids = np.array(self._merger.encode_ordinary("".join([" " + word for word in words])), "<u4")
+        ends = np.cumsum([len(word.encode()) + 1 for word in words], dtype=np.int64)
+        stops = 4 * np.searchsorted(np.cumsum(self._widths[ids]), ends) + 4
+        data, start = ids.tobytes(), 0
+        for word, stop in zip(words, stops.tolist()):
+            self._known[word] = data[start:stop]
+            start = stop
+
+
+def token_bytes(tokenizer) -> dict[int, bytes]:
+    """The bytes that each token of a byte-level tokenizer stands for, special tokens left out.
+
+    Such vocabularies spell every byte as a visible character: printable Latin-1
+    characters as themselves, the other bytes in order from U+0100 on.
+    """
+    visible = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+    others = [byte for byte in range(256) if byte not in visible]
+    spelled = {byte: byte for byte in visible} | {0x100 + n: byte for n, byte in enumerate(others)}
+    to_latin = {character: chr(byte) for character, byte in spelled.items()}
+    vocabulary = tokenizer.get_vocab(with_added_tokens=False)
+    return {i: token.translate(to_latin).encode("latin-1") for token, i in vocabulary.items()}
+
+
+def _spans(text: str) -> Iterator[str]:
+    """Parts of about STEP_CHARS characters that end where a space follows a word."""
     first = 0
     while first < len(text):
-        found = _cut.search(text, first + STEP_CHARS) if len(text) - first > STEP_CHARS else None
+        found = _cut.search(text, first + STEP_CHARS)
         last = found.end() if found else len(text)
-        yield first, last - first
+        yield text[first:last]
         first = last
 
 
 @lru_cache(maxsize=2)
-def encoder(path: str) -> Encoder:
+def encoder(path: str, plain: bool = False) -> Encoder:
     """The worker's encoder for a tokenizer file, loaded once."""
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-    return Encoder(path)
+    return Encoder(path, plain)

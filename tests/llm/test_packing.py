@@ -1,4 +1,8 @@
+import random
+import zlib
+
 import numpy as np
+import pytest
 from tokenizers import Tokenizer
 
 from marketlake.llm import packing, queries
@@ -10,9 +14,10 @@ def plain_ids(tokenizer, text):
     return tokenizer.encode(text or "", add_special_tokens=False).ids
 
 
-def reference():
+def reference(plain=False):
     tokenizer = Tokenizer.from_file(tokenizer_path())
-    tokenizer.encode_special_tokens = True
+    if plain:
+        tokenizer.encode_special_tokens = True
     return tokenizer
 
 
@@ -20,10 +25,19 @@ ODD = [None, "", " ", "  a  b\n\n c\t d ", "x y  z\x1c!\x1c? \x85", "<|endoft
        "\r\n\r\nA\r", "\U0001f600 \U0001f600\U0001f600", "word " * 30_000, "n" * 3000]
 
 
-def test_pieces_give_the_same_ids_as_whole_texts():
-    encoder, tokenizer = Encoder(tokenizer_path()), reference()
-    for text in ODD:
-        assert np.frombuffer(encoder.encode(text or ""), "<u4").tolist() == plain_ids(tokenizer, text)
+def random_texts(n, seed=5):
+    """Short texts of white space of all kinds, letters, signs and special tokens, made up for the test."""
+    parts = [" "] * 6 + list("\n\t\r\x0b\x0c\x1c\x85\xa0\u2003\u3000\u200b\u180eab!'s1\u00e9\u6f22") + ["<|endoftext|>", "  ", " \xa0 "]
+    pick = random.Random(seed)
+    return ["".join(pick.choices(parts, k=pick.randrange(15))) for _ in range(n)]
+
+
+@pytest.mark.parametrize("plain", [False, True])
+def test_words_give_the_same_ids_as_whole_texts(plain):
+    encoder, tokenizer = Encoder(tokenizer_path(), plain), reference(plain)
+    texts = [text or "" for text in ODD] + random_texts(3000) + ["a \xa0 \xa0 b", "word " * 300_000, "\xe9" * 5000 + " <|endoftext|>"]
+    for text, ids in zip(texts, encoder.encode_all(texts), strict=True):
+        assert np.frombuffer(ids, "<u4").tolist() == plain_ids(tokenizer, text)
 
 
 def test_lengths_are_binary_digits():
@@ -64,5 +78,11 @@ def test_buckets_hold_one_length_each(spark, scratch):
 def test_query_columns(spark):
     path = read(spark, "sf0.001", "documents").inputFiles()[0].rsplit("/", 1)[0]
     found = queries.packed_sequences(spark, path)
+    tokenizer = reference()
+    texts = {r.doc_id: r.text for r in read(spark, "sf0.001", "documents").collect()}
+    for row in found.collect():
+        ids = np.array(plain_ids(tokenizer, texts[row.doc_id]) + [0], "<u4")
+        assert row.doc_tokens == len(ids)
+        assert row.ids_crc32 == zlib.crc32(ids[row.start : row.start + row.length].tobytes())
     assert found.columns == ["doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset"]
     assert found.where("ids_crc32 < 0 or length > 1024").count() == 0
