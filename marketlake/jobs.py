@@ -19,10 +19,13 @@ from marketlake.operators import models as model_ops
 from marketlake.operators import filings as filing_ops
 from marketlake.operators import prices as price_ops
 from marketlake.operators import report as report_ops
+from marketlake.operators import revisions as revision_ops
 from marketlake.operators import store as store_ops
+from marketlake.operators import valuation as valuation_ops
 from marketlake.operators.decode import SCHEDULED, STANDALONE, decode_archives
 from marketlake.plans import filings as filing_plans
 from marketlake.plans import prices as price_plans
+from marketlake.plans import quarterly as quarterly_plans
 from marketlake.plans import report as report_plans
 from marketlake.plans import tickers as ticker_plans
 from marketlake.sources.archives import ARCHIVE_SCAN_COLUMNS, scan_archives
@@ -54,13 +57,20 @@ def _winners(spark, tables_dir, mode=SCHEDULED) -> DataFrame:
     return filing_ops.choose_winners(_decoded(spark, tables_dir, mode))
 
 
-def _filings(spark, tables_dir) -> DataFrame:
-    """Current filings: the documents a backfill would store."""
+def _filings(spark, tables_dir, keys=None) -> DataFrame:
+    """Current filings: the documents a backfill would store, with all facts or those of some keys."""
     return filing_plans.backfill_documents(
-        _t(spark, tables_dir, "filing_archives"), _t(spark, tables_dir, "filing_store")
+        _t(spark, tables_dir, "filing_archives"),
+        _t(spark, tables_dir, "filing_store"),
+        None if keys is None else report_ops.any_of(keys),
     )
 
 
+def _filings_with_columns(spark, tables_dir) -> DataFrame:
+    """Current filings with the facts that become typed columns."""
+    return _filings(spark, tables_dir, report_ops.FACT_COLUMNS.values())
+
+
 def _bars(spark, tables_dir) -> DataFrame:
     return price_ops.final_bars(_t(spark, tables_dir, "price_replies"))
 
@@ -121,6 +131,11 @@ def overwritten_facts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return filing_ops.overwritten_facts(_winners(spark, tables_dir))
 
 
+def fact_revision_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every value a filing's facts have had across its downloads, and when each was current."""
+    return revision_ops.fact_revision_history(_decoded(spark, tables_dir))
+
+
 def fact_value_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per concept: how often it is empty, numeric or text, and its longest value."""
     return filing_ops.fact_value_profile(filing_facts(spark, tables_dir))
@@ -156,6 +171,16 @@ def restated_facts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return store_ops.restated_facts(docs, base)
 
 
+def store_consolidation(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Both loaders' collections merged into one current document per filing."""
+    out_dir = out_dir or run_dir(spark, "consolidation")
+    merged = quarterly_plans.store_consolidation(_t(spark, tables_dir, "filing_store"), out_dir)
+    return merged.documents.select(
+        "ticker", "tahun", "triwulan", "collection", F.col("_id").alias("source_id"), "n_docs",
+        F.size("facts").alias("n_facts"), "facts",
+    )
+
+
 # ------------------------------------------------------------------- loads
 
 
@@ -227,21 +252,21 @@ def filing_json_export(spark: SparkSession, tables_dir: str, out_dir: str | None
 
 def facts_to_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Chosen fact keys of every current filing as typed columns."""
-    return report_ops.facts_to_columns(_filings(spark, tables_dir))
+    return report_ops.facts_to_columns(_filings_with_columns(spark, tables_dir))
 
 
 def sector_assignment(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Report sector of every filing issuer."""
-    return report_ops.sector_assignment(_filings(spark, tables_dir), _t(spark, tables_dir, "issuers"))
+    return report_ops.sector_assignment(_filings(spark, tables_dir, []), _t(spark, tables_dir, "issuers"))
 
 
-def _filings_with_sector(spark, tables_dir) -> DataFrame:
-    return report_ops.with_sector(_filings(spark, tables_dir), _t(spark, tables_dir, "issuers"))
+def _filings_with_sector(spark, tables_dir, keys=None) -> DataFrame:
+    return report_ops.with_sector(_filings(spark, tables_dir, keys), _t(spark, tables_dir, "issuers"))
 
 
 def sector_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Report metrics of every current filing, each sector with its income concept."""
-    return report_ops.sector_metrics(_filings_with_sector(spark, tables_dir))
+    return report_ops.sector_metrics(_filings_with_sector(spark, tables_dir, report_ops.metric_keys()))
 
 
 def sector_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -261,32 +286,32 @@ def concept_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def balance_sheet_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Does assets = liabilities + equity hold for each filing?"""
-    return report_ops.balance_sheet_check(_filings(spark, tables_dir))
+    return report_ops.balance_sheet_check(_filings_with_columns(spark, tables_dir))
 
 
 def quarterly_from_ytd(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Quarter-alone income figures from year-to-date ones."""
-    return report_ops.quarterly_from_ytd(_filings(spark, tables_dir))
+    return report_ops.quarterly_from_ytd(_filings(spark, tables_dir, report_ops.ytd_keys().values()))
 
 
 def yoy_growth(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Growth of revenue, profit and assets against the same quarter a year before."""
-    return report_ops.yoy_growth(_filings(spark, tables_dir))
+    return report_ops.yoy_growth(_filings(spark, tables_dir, report_ops.GROWTH_CONCEPTS.values()))
 
 
 def financial_ratios(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Return on equity, debt to equity, net margin and current ratio."""
-    return report_ops.financial_ratios(_filings(spark, tables_dir))
+    return report_ops.financial_ratios(_filings_with_columns(spark, tables_dir))
 
 
 def market_cap_at_period_end(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Market value of each filing issuer at its period end."""
-    return report_ops.market_cap_at_period_end(_filings(spark, tables_dir), _bars(spark, tables_dir))
+    return report_ops.market_cap_at_period_end(_filings_with_columns(spark, tables_dir), _bars(spark, tables_dir))
 
 
 def valuation_multiples(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Price to earnings and price to book at each filing's period end."""
-    return report_ops.valuation_multiples(_filings(spark, tables_dir), _bars(spark, tables_dir))
+    return report_ops.valuation_multiples(_filings_with_columns(spark, tables_dir), _bars(spark, tables_dir))
 
 
 def report_build(
@@ -314,6 +339,58 @@ def report_backfill(spark: SparkSession, tables_dir: str, out_dir: str | None =
     )
 
 
+def quarterly_report_run(
+    spark: SparkSession, tables_dir: str, as_of: str = AS_OF, out_dir: str | None = None
+) -> DataFrame:
+    """The quarterly run: load the landed archives, then publish the report built from the result."""
+    out_dir = out_dir or run_dir(spark, "quarterly")
+    run = quarterly_plans.quarterly_report_run(
+        positional_tickers(_t(spark, tables_dir, "ticker_lines")),
+        _t(spark, tables_dir, "filing_archives"),
+        _t(spark, tables_dir, "filing_store"),
+        _t(spark, tables_dir, "issuers"),
+        as_of,
+        out_dir,
+    )
+    return run.report
+
+
+def comparative_restatements(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Prior-year figures that differ from what the issuer first reported for that period."""
+    filings = filing_plans.backfill_documents(
+        _t(spark, tables_dir, "filing_archives"), _t(spark, tables_dir, "filing_store"), revision_ops.COMPARATIVE_KEYS
+    )
+    return revision_ops.comparative_restatements(filings)
+
+
+# --------------------------------------------------------------- valuation
+
+
+def _archive_amounts(spark, tables_dir) -> DataFrame:
+    """Every decodable archive as a document of the facts that become typed columns."""
+    scanned = scan_archives(_t(spark, tables_dir, "filing_archives"))
+    listing = scanned.select("path", "ticker", "tahun", "triwulan", "modificationTime", "content")
+    decoded = decode_archives(listing, fact_keys=report_ops.any_of(report_ops.FACT_COLUMNS.values()))
+    return filing_ops.filing_documents(decoded.where(F.col("status") == "ok"))
+
+
+def point_in_time_valuation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily price to earnings and price to book, by filings that had landed before each day."""
+    return valuation_ops.point_in_time_valuation(_bars(spark, tables_dir), _archive_amounts(spark, tables_dir))
+
+
+def stock_screener(spark: SparkSession, tables_dir: str, as_of: str = AS_OF) -> DataFrame:
+    """Sector, price, valuation, profitability, yearly return and dividend yield of every live issuer."""
+    return valuation_ops.stock_screener(
+        _t(spark, tables_dir, "issuers"), _bars(spark, tables_dir), _archive_amounts(spark, tables_dir), as_of
+    )
+
+
+def value_quintile_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly returns of five groups of shares, from cheap to dear on the earnings known then."""
+    return valuation_ops.value_quintile_backtest(_bars(spark, tables_dir), _archive_amounts(spark, tables_dir))
+
+
 # ------------------------------------------------------------------ prices
 
 
@@ -601,7 +678,7 @@ def issuer_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Peer clusters of issuers by financial ratios and price behaviour."""
     bars = materialize(_bars(spark, tables_dir))
     features = model_ops.issuer_features(
-        _filings(spark, tables_dir), bar_ops.daily_returns(bars), bar_ops.split_adjusted_closes(bars)
+        _filings_with_columns(spark, tables_dir), bar_ops.daily_returns(bars), bar_ops.split_adjusted_closes(bars)
     )
     return model_ops.issuer_clusters(features)
 

@@ -24,6 +24,7 @@ among those that have text (empty elements never override).
 from __future__ import annotations
 
 import io
+import re
 import sys
 import xml.etree.ElementTree as ET
 import zipfile
@@ -180,13 +181,17 @@ def decode_archive(content: bytes | None, mode: str = SCHEDULED):
     return info.filename, "ok", source.size, n_keys, (elements, last_any, last_text)
 
 
-def _decoder(mode: str, passthrough: list[str], piece: int):
+def _decoder(mode: str, passthrough: list[str], piece: int, fact_keys: str | None):
+    wanted = re.compile(fact_keys).fullmatch if fact_keys is not None else None
+
     def decode_batches(batches):
         for batch in batches:
             first, held, decoded = 0, 0, []
             for content in batch.column("content"):
-                decoded.append(decode_archive(content.as_py(), mode))
-                held += len(decoded[-1][4][0]) if decoded[-1][4] else 0
+                *outcome, found = decode_archive(content.as_py(), mode)
+                rows = found and _element_rows(*found, wanted)
+                decoded.append((*outcome, rows))
+                held += len(rows or ())
                 if held >= piece:
                     yield _decoded_rows(batch.slice(first, len(decoded)), decoded, passthrough)
                     first, held, decoded = first + len(decoded), 0, []
@@ -196,15 +201,22 @@ def _decoder(mode: str, passthrough: list[str], piece: int):
     return decode_batches
 
 
+def _element_rows(elements, last_any, last_text, wanted) -> list[tuple]:
+    """(ordinal, name, context, text, flags) of an instance's elements, or of those with a wanted fact key."""
+    rows = zip(range(len(elements)), elements, last_any, last_text)
+    return [
+        (ordinal, *element, last, with_text)
+        for ordinal, element, last, with_text in rows
+        if wanted is None or wanted(f"{element[0]}_{element[1]}")
+    ]
+
+
 def _decoded_rows(batch: pa.RecordBatch, decoded: list[tuple], passthrough: list[str]) -> pa.RecordBatch:
     """Output rows for the archives of a batch, with what was decoded from each."""
     offsets, columns = [0], [[], [], [], [], [], []]
-    for *_, found in decoded:
-        if found:
-            elements, last_any, last_text = found
-            names, contexts, texts = zip(*elements) if elements else ((), (), ())
-            parts = range(len(elements)), names, contexts, texts, last_any, last_text
-            for column, values in zip(columns, parts):
+    for *_, rows in decoded:
+        if rows:
+            for column, values in zip(columns, zip(*rows)):
                 column.extend(values)
         offsets.append(len(columns[0]))
     values = pa.StructArray.from_arrays(
@@ -220,16 +232,22 @@ def _decoded_rows(batch: pa.RecordBatch, decoded: list[tuple], passthrough: list
     )
 
 
-def decode_archives(archives: DataFrame, mode: str = SCHEDULED, piece: int = PIECE_ELEMENTS) -> DataFrame:
+def decode_archives(
+    archives: DataFrame, mode: str = SCHEDULED, piece: int = PIECE_ELEMENTS, fact_keys: str | None = None
+) -> DataFrame:
     """One row per archive with member, status, instance_bytes, n_keys and elements.
 
     All columns of the input except ``content`` pass through unchanged.  Select
     and filter the input before calling this: nothing is pushed through the
     Python stage.  Rows are handed on whenever ``piece`` elements have come
     together, so a batch of large filings is never held as a whole.
+
+    ``fact_keys`` is a pattern that whole fact keys (``<name>_<context>``) match: only
+    such elements are handed on, so what no later step reads never leaves the task.
+    ``n_keys`` counts all of them.
     """
     if mode not in (SCHEDULED, STANDALONE):
         raise ValueError(f"unknown member rule {mode!r}")
     passthrough = [f for f in archives.schema.fields if f.name != "content"]
     schema = T.StructType(passthrough + DECODED_FIELDS)
-    return archives.mapInArrow(_decoder(mode, [f.name for f in passthrough], piece), schema)
+    return archives.mapInArrow(_decoder(mode, [f.name for f in passthrough], piece, fact_keys), schema)

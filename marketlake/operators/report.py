@@ -12,6 +12,8 @@ gives the same rows.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -56,6 +58,19 @@ FACT_COLUMNS = {
 }
 
 
+def any_of(keys) -> str:
+    """A pattern for exactly these fact keys."""
+    return "|".join(sorted(re.escape(key) for key in keys))
+
+
+def metric_keys(metrics=None) -> set[str]:
+    """All fact keys that the report's metrics read."""
+    found: set[str] = set()
+    for spec in (metrics or REPORT_METRICS).values():
+        found.update(*(spec.values() if isinstance(spec, dict) else [spec]))
+    return found
+
+
 def fact_amount(key: str, facts: str = "facts") -> Column:
     """Exact amount of one fact key of a document, null when absent or not a number."""
     entry = F.try_element_at(F.col(facts), F.lit(key))
@@ -225,9 +240,14 @@ def _long_amounts(filings: DataFrame, concepts: dict[str, str]) -> DataFrame:
     return rows.where(F.col("value").isNotNull())
 
 
+def ytd_keys() -> dict[str, str]:
+    """The year-to-date fact key of each income concept."""
+    return {c: f"{c}_CurrentYearDuration" for c in YTD_CONCEPTS}
+
+
 def quarterly_from_ytd(filings: DataFrame) -> DataFrame:
     """Quarter-alone values from year-to-date figures (TW1 is its own quarter)."""
-    rows = _long_amounts(filings, {c: f"{c}_CurrentYearDuration" for c in YTD_CONCEPTS}).select(
+    rows = _long_amounts(filings, ytd_keys()).select(
         *FILING_KEY, "concept", F.col("value").alias("ytd"), quarter_number(F.col("triwulan")).alias("q")
     )
     w = Window.partitionBy("ticker", "tahun", "concept").orderBy("q")
@@ -255,7 +275,7 @@ def yoy_growth(filings: DataFrame) -> DataFrame:
     return out.withColumn("growth", growth)
 
 
-def _ratio(num: Column, den: Column) -> Column:
+def ratio(num: Column, den: Column) -> Column:
     return F.when(num.isNotNull() & den.isNotNull() & (den != 0), num.cast("double") / den.cast("double"))
 
 
@@ -264,10 +284,10 @@ def financial_ratios(filings: DataFrame) -> DataFrame:
     a = {k: fact_amount(v) for k, v in FACT_COLUMNS.items()}
     return filings.select(
         *FILING_KEY,
-        _ratio(a["profit_loss"], a["equity"]).alias("roe"),
-        _ratio(a["liabilities"], a["equity"]).alias("der"),
-        _ratio(a["profit_loss"], a["revenue"]).alias("npm"),
-        _ratio(a["current_assets"], a["current_liabilities"]).alias("current_ratio"),
+        ratio(a["profit_loss"], a["equity"]).alias("roe"),
+        ratio(a["liabilities"], a["equity"]).alias("der"),
+        ratio(a["profit_loss"], a["revenue"]).alias("npm"),
+        ratio(a["current_assets"], a["current_liabilities"]).alias("current_ratio"),
     )
 
 
@@ -319,6 +339,6 @@ def valuation_multiples(filings: DataFrame, bars: DataFrame) -> DataFrame:
     annual_eps = F.col("eps").cast("double") * 4 / q
     return j.select(
         *FILING_KEY,
-        _ratio(F.col("close"), annual_eps).alias("pe"),
-        _ratio(F.col("market_cap"), F.col("equity").cast("double")).alias("pbv"),
+        ratio(F.col("close"), annual_eps).alias("pe"),
+        ratio(F.col("market_cap"), F.col("equity").cast("double")).alias("pbv"),
     )

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from marketlake.functions import hex_id, ustrip
 from marketlake.operators.filings import FILING_KEY
+from marketlake.schemas import FACTS_MAP
 
 SCHEDULED_PREFIX = "idx_lapkeu"
 STANDALONE_PREFIX = "Lapkeu"
@@ -126,6 +127,60 @@ def latest_documents(store: DataFrame, key=tuple(FILING_KEY)) -> DataFrame:
     return store.groupBy(*key).agg(F.max_by(doc, order).alias("d")).select("d.*")
 
 
+def keyed_documents(store: DataFrame) -> DataFrame:
+    """Stored documents with a missing year or quarter read from their collection's name.
+
+    ``reason`` says what a document's filing key still lacks; it is null when complete.
+    """
+    period = F.regexp_extract(F.col("collection"), r"([0-9]{4})(TW[1-4])\z", 0)
+    named = F.when(period != "", period)
+    return (
+        store.withColumn("tahun", F.coalesce("tahun", F.substring(named, 1, 4)))
+        .withColumn("triwulan", F.coalesce("triwulan", F.substring(named, 5, 3)))
+        .withColumn(
+            "reason",
+            F.when(F.col("ticker").isNull(), "no_ticker").when(F.col("tahun").isNull() | F.col("triwulan").isNull(), "no_period"),
+        )
+    )
+
+
+def stripped_facts(facts):
+    """A facts map with every value stripped, null values as '' and a null map as an empty one."""
+    cleaned = F.transform_values(
+        facts,
+        lambda _, fact: F.struct(
+            ustrip(F.coalesce(fact["value"], F.lit(""))).alias("value"),
+            fact["context"].alias("context"),
+            fact["name"].alias("name"),
+        ),
+    )
+    return F.coalesce(cleaned, F.create_map().cast(FACTS_MAP))
+
+
+def consolidated_documents(keyed: DataFrame) -> DataFrame:
+    """One current document per filing from all loaders' copies, in its period's collection.
+
+    The copy with the latest processing stamp wins whole (a missing or unreadable
+    stamp ranks lowest, equal ones go by ``_id``); facts of copies are never mixed.
+    ``n_docs`` counts the copies.
+    """
+    order = F.struct(processed_time(keyed).alias("t"), F.col("_id").alias("i"))
+    document = F.struct("_id", "file_info", "facts", "processed_date")
+    merged = keyed.groupBy(*FILING_KEY).agg(
+        F.max_by(document, order).alias("d"), F.count(F.lit(1)).cast("int").alias("n_docs")
+    )
+    facts = stripped_facts(F.col("d.facts"))
+    return merged.select(
+        "d._id",
+        collection_name(F.col("tahun"), F.col("triwulan")).alias("collection"),
+        *FILING_KEY,
+        "d.file_info",
+        facts.alias("facts"),
+        "d.processed_date",
+        "n_docs",
+    )
+
+
 def scheduled_base(store: DataFrame) -> DataFrame:
     """Base documents of the scheduled loader: each in its own period's collection."""
     own = store.where(F.col("collection") == collection_name(F.col("tahun"), F.col("triwulan")))

@@ -143,17 +143,22 @@ def filing_backfill(
     return FilingLoad(merged, rejects, None, store_path)
 
 
-def backfill_documents(listing: DataFrame, store: DataFrame) -> DataFrame:
+def backfill_documents(listing: DataFrame, store: DataFrame, fact_keys: str | None = None) -> DataFrame:
     """The rows a backfill would store, computed lazily without writing.
 
     One row per filing key in base or winners with its facts map; the input
-    of the report and analysis queries that read "current filings".
+    of the report and analysis queries that read "current filings".  With
+    ``fact_keys``, a pattern that whole fact keys match, only such facts leave the
+    decoder and the store's scan, so later shuffles carry no others.
     """
     decoded = decode_archives(
         scan_archives(listing).select(
             "path", "ticker", "tahun", "triwulan", "modificationTime", "content"
-        )
+        ),
+        fact_keys=fact_keys,
     )
+    if fact_keys is not None:
+        store = store.withColumn("facts", F.map_filter("facts", lambda key, _: key.rlike(f"^(?:{fact_keys})$")))
     docs = ops.filing_documents(ops.choose_winners(decoded))
     return merge_documents(docs, scheduled_base(store))
 

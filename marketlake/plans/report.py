@@ -49,6 +49,22 @@ def publish(staged: DataFrame, report_path: str, fmt: str = "parquet", **options
     return True
 
 
+def stage_and_publish(rows: DataFrame, stage_path: str, report_path: str, fmt: str = "parquet", **options) -> None:
+    """Stage report rows in a folder of their own, then publish what was staged."""
+    write_table(rows, stage_path)
+    publish(read_or_empty(rows.sparkSession, stage_path, REPORT_SCHEMA), report_path, fmt, **options)
+
+
+def published_period(spark, report_path: str, tahun: str, triwulan: str, fmt: str = "parquet", **options) -> DataFrame:
+    """The published rows of one period, by issuer."""
+    published = read_or_empty(spark, report_path, REPORT_SCHEMA, fmt, **options)
+    return (
+        published.where((F.col("tahun") == tahun) & (F.col("triwulan") == triwulan))
+        .select(*REPORT_COLUMNS)
+        .orderBy("emiten")
+    )
+
+
 def report_build(
     store: DataFrame, issuers: DataFrame, as_of: str, staging_root: str, report_path: str, fmt: str = "parquet", **options
 ) -> DataFrame:
@@ -60,15 +76,9 @@ def report_build(
     tahun, triwulan = period_of(as_of)
     period_docs = store.where(F.col("collection") == f"idx_lapkeu{tahun}{triwulan}")
     if not period_docs.isEmpty():
-        stage_path = f"{staging_root}/{tahun}{triwulan}"
-        write_table(report_rows(store, issuers, tahun, triwulan), stage_path)
-        publish(read_or_empty(spark, stage_path, REPORT_SCHEMA), report_path, fmt, **options)
-    published = read_or_empty(spark, report_path, REPORT_SCHEMA, fmt, **options)
-    return (
-        published.where((F.col("tahun") == tahun) & (F.col("triwulan") == triwulan))
-        .select(*REPORT_COLUMNS)
-        .orderBy("emiten")
-    )
+        rows = report_rows(store, issuers, tahun, triwulan)
+        stage_and_publish(rows, f"{staging_root}/{tahun}{triwulan}", report_path, fmt, **options)
+    return published_period(spark, report_path, tahun, triwulan, fmt, **options)
 
 
 def all_period_rows(store: DataFrame, issuers: DataFrame) -> DataFrame:

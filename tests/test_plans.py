@@ -4,6 +4,7 @@ from conftest import data_dir
 from pyspark.sql import functions as F
 
 from marketlake import jobs
+from marketlake.operators import report as report_ops
 from marketlake.sources.archives import period_filter, scan_archives
 from marketlake.sources.tables import read_table
 
@@ -51,3 +52,21 @@ def test_store_collection_reads_prune_partitions(spark, scratch):
     scan = [line for line in plan_of(one).splitlines() if "FileScan parquet" in line][0]
     assert "PartitionFilters: [isnotnull(collection" in scan and "idx_lapkeu2025TW1" in scan
     assert one.count() == store.where(F.col("collection") == "idx_lapkeu2025TW1").count()
+
+
+def test_report_queries_carry_only_their_own_facts(spark):
+    tables = data_dir("sf0.001")
+    wanted = set(report_ops.FACT_COLUMNS.values())
+    rows = jobs._filings_with_columns(spark, tables).select(F.map_keys("facts").alias("keys")).collect()
+    carried = {key for row in rows for key in row["keys"] or []}
+    assert carried and carried <= wanted
+    plan = plan_of(jobs.facts_to_columns(spark, tables))
+    scan = plan[plan.index("Scan parquet") :]
+    assert "map_filter" in scan
+
+
+def test_filings_with_some_facts_equal_those_with_all(spark):
+    tables = data_dir("odd")
+    some = report_ops.facts_to_columns(jobs._filings_with_columns(spark, tables))
+    everything = report_ops.facts_to_columns(jobs._filings(spark, tables))
+    assert sorted(map(str, some.collect())) == sorted(map(str, everything.collect()))
