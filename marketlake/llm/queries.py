@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlake.llm import exact_duplicates, licenses, line_quality, near_duplicates, packing, segment_sampling
-from marketlake.llm import text_compression, vector_search, warc_archive
+from marketlake.llm import text_compression, token_alignment, vector_search, warc_archive
 from marketlake.llm.tokens import tokenizer_path
 from marketlake.work import run_dir
 
@@ -102,3 +102,10 @@ def sampled_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return segment_sampling.sampled_segmentations(
         docs.union(turns), ["source", "id", "turn"], segment_sampling.model_path()
     )
+
+
+def aligned_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How a byte-level and a piece tokenizer cut every document, and how common its links are."""
+    return token_alignment.align_documents(
+        _table(spark, tables_dir, "documents"), tokenizer_path(), tokenizer_path("piece_bpe_32k.model")
+    )

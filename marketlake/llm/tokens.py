@@ -27,6 +27,8 @@ _WHITE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 _has_run = re.compile(rf"[{_WHITE}] (?:[{_WHITE}]|\Z)").search
 _split_runs = re.compile(rf"(?<![{_WHITE}]) | (?![{_WHITE}]|\Z)").split
 _white_end = re.compile(rf"(?:\A|[{_WHITE}])\Z").search
+_single_spaces = re.compile(rf"(?<=[^{_WHITE}]) (?=[^{_WHITE}])").split
+_white_pair = re.compile(rf"[{_WHITE}]{{2}}").search
 _cut = re.compile(rf"[^{_WHITE}](?= )")
 
 
@@ -53,7 +55,7 @@ class Encoder:
 
         self._tokenizer = Tokenizer.from_file(path)
         self._tokenizer.encode_special_tokens = plain
-        tokens = token_bytes(self._tokenizer)
+        self.tokens = tokens = token_bytes(self._tokenizer)
         self._merger = tiktoken.Encoding(
             path, pat_str=_PATTERN, mergeable_ranks={data: i for i, data in tokens.items()}, special_tokens={}
         )
@@ -81,22 +83,36 @@ class Encoder:
                 size += len(text)
         yield from self._encoded(group)
 
+    def after_space(self, words: list[str]) -> list[bytes]:
+        """The ids of each word with a space before it."""
+        long = self._know(set(words))
+        found = [self._known[word] for word in words]
+        self._forget(long)
+        return found
+
     def _encoded(self, texts: list[str]) -> list[bytes]:
-        known = self._known
-        if len(known) > REMEMBERED_WORDS:
-            known.clear()
         split = [_split_runs(text) if _has_run(text) else text.split(" ") for text in texts]
         firsts = [words.pop(0) for words in split]
-        new = set().union(*split).difference(known)
+        long = self._know(set().union(*split))
+        known = self._known.__getitem__
+        found = [self._ids(first) + b"".join(map(known, words)) for first, words in zip(firsts, split)]
+        self._forget(long)
+        return found
+
+    def _know(self, words: set[str]) -> list[str]:
+        """Make sure that all words are known, and name those that are too long to remember."""
+        if len(self._known) > REMEMBERED_WORDS:
+            self._known.clear()
+        new = words.difference(self._known)
         # Words that end in white space would join the space of the word after them.
         apart = [word for word in new if _white_end(word) or not self._short(word)]
         self._learn(list(new.difference(apart)))
-        known.update((word, self._ids(" " + word)) for word in apart)
-        found = [self._ids(first) + b"".join(map(known.__getitem__, words)) for first, words in zip(firsts, split)]
-        for word in apart:
-            if len(word) > REMEMBERED_CHARS:
-                del known[word]
-        return found
+        self._known.update((word, self._ids(" " + word)) for word in apart)
+        return [word for word in apart if len(word) > REMEMBERED_CHARS]
+
+    def _forget(self, words: list[str]) -> None:
+        for word in words:
+            del self._known[word]
 
     def _short(self, text: str) -> bool:
         return len(text) <= REMEMBERED_CHARS and not self._special(text)
@@ -131,6 +147,12 @@ def token_bytes(tokenizer) -> dict[int, bytes]:
     return {i: token.translate(to_latin).encode("latin-1") for token, i in vocabulary.items()}
 
 
+def spaced_words(text: str) -> list[str]:
+    """The text cut at every single space between two words; other white space stays in the words."""
+    plain = not (text[:1] == " " or text[-1:] == " " or _white_pair(text))
+    return text.split(" ") if plain else _single_spaces(text)
+
+
 def _spans(text: str) -> Iterator[str]:
     """Parts of about STEP_CHARS characters that end where a space follows a word."""
     first = 0
