@@ -10,8 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlake.llm import exact_duplicates, licenses, line_quality, near_duplicates, packing, segment_sampling
-from marketlake.llm import text_compression, token_alignment, vector_search, warc_archive
+from marketlake.llm import centroid_clusters, exact_duplicates, licenses, line_quality, near_duplicates, packing
+from marketlake.llm import segment_sampling, text_compression, token_alignment, vector_search, warc_archive
 from marketlake.llm.tokens import tokenizer_path
 from marketlake.work import run_dir
 
@@ -109,3 +109,9 @@ def aligned_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
     return token_alignment.align_documents(
         _table(spark, tables_dir, "documents"), tokenizer_path(), tokenizer_path("piece_bpe_32k.model")
     )
+
+
+def vector_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All vectors in 40 clusters, started from vectors that a hash of their ids picks."""
+    by_hash = F.sha2(F.concat(F.lit("2:"), F.col("vec_id").cast("string")).cast("binary"), 256)
+    return centroid_clusters.cluster_vectors(_table(spark, tables_dir, "embeddings"), by_hash)
