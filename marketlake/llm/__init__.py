@@ -11,7 +11,10 @@ Each module holds one operator as functions from DataFrames to DataFrames:
 * ``near_duplicates``: exact Jaccard join on word shingles;
 * ``text_compression``: scores texts with a byte-context model;
 * ``token_files``: counts documents and tokens of flat token files;
-* ``vector_search``: nearest neighbours by an inverted multi-index.
+* ``vector_search``: nearest neighbours by an inverted multi-index;
+* ``centroid_clusters``: exact k-means that spares most distances;
+* ``bin_packing``: shards of equal size that keep copies of a text together;
+* ``token_alignment``: links between the tokens of two tokenizers.
 
 ``queries`` applies each of them to a folder of Parquet tables.
 """

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlake.llm import centroid_clusters, exact_duplicates, licenses, line_quality, near_duplicates, packing
+from marketlake.llm import bin_packing, centroid_clusters, exact_duplicates, licenses, line_quality, near_duplicates, packing
 from marketlake.llm import segment_sampling, text_compression, token_alignment, vector_search, warc_archive
 from marketlake.llm.tokens import tokenizer_path
 from marketlake.work import run_dir
@@ -115,3 +115,11 @@ def vector_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All vectors in 40 clusters, started from vectors that a hash of their ids picks."""
     by_hash = F.sha2(F.concat(F.lit("2:"), F.col("vec_id").cast("string")).cast("binary"), 256)
     return centroid_clusters.cluster_vectors(_table(spark, tables_dir, "embeddings"), by_hash)
+
+
+def document_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All documents in 40 shards of nearly equal size in bytes, equal texts together."""
+    shards = bin_packing.shard_documents(_table(spark, tables_dir, "documents"), shards=40)
+    return shards.select(
+        "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard")
+    )
