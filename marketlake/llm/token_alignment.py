@@ -39,7 +39,7 @@ from marketlake.llm.tokens import encoder, spaced_words, token_bytes
 # Pairs whose counts every task holds; 17 bytes each.
 KNOWN_PAIRS = 1 << 21
 # Bytes of text that are aligned together.
-STEP_BYTES = 8 << 20
+STEP_BYTES = 4 << 20
 
 
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
@@ -169,7 +169,8 @@ class Texts:
         once = pa.table({"text": text, "word": self.places}).group_by(["text", "word"], use_threads=False).aggregate([])
         place = once["word"].to_numpy()
         links = words.link_pairs[expanded(words.first_link[place], words.links[place])]
-        linked = pa.table({"text": np.repeat(once["text"].to_numpy(), words.links[place]), "pair": links})
+        text = np.repeat(once["text"].to_numpy().astype(np.int32), words.links[place])
+        linked = pa.table({"text": text, "pair": links.astype(np.int32)})
         counts = (
             linked.group_by(["text", "pair"], use_threads=False).aggregate([])
             .group_by("pair", use_threads=False).aggregate([([], "count_all")])
