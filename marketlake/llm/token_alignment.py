@@ -34,12 +34,14 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from marketlake.llm.frames import landed
-from marketlake.llm.tokens import encoder, spaced_words, token_bytes
+from marketlake.llm.tokens import Encoder, spaced_words
 
 # Pairs whose counts every task holds; 17 bytes each.
 KNOWN_PAIRS = 1 << 21
+# Words that the first tokenizer remembers between batches, which spell each word once anyway.
+REMEMBERED_WORDS = 100_000
 # Bytes of text that are aligned together.
-STEP_BYTES = 4 << 20
+STEP_BYTES = 2 << 20
 
 
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
@@ -107,7 +109,7 @@ class Aligner:
     def __init__(self, byte_level_file: str, piece_file: str):
         from sentencepiece import SentencePieceProcessor
 
-        self._first = encoder(byte_level_file, plain=True)
+        self._first = Encoder(byte_level_file, plain=True, remembered=REMEMBERED_WORDS)
         self._second = SentencePieceProcessor(model_file=piece_file)
         widths = np.zeros(max(self._first.tokens) + 1, np.int64)
         widths[list(self._first.tokens)] = [len(data) for data in self._first.tokens.values()]
@@ -196,6 +198,8 @@ def grouped(batches, column: str):
             held = ends[first - 1] if first else 0
             last = max(first + 1, int(np.searchsorted(ends, held + STEP_BYTES, "right")))
             yield batch.slice(first, last - first)
+            # Joins and groupings leave free memory behind, which the worker would keep.
+            pa.default_memory_pool().release_unused()
             first = last
 
 

@@ -49,7 +49,7 @@ class Encoder:
     the vocabulary of the tokenizer file as ranks, which is several times faster.
     """
 
-    def __init__(self, path: str, plain: bool = False):
+    def __init__(self, path: str, plain: bool = False, remembered: int = REMEMBERED_WORDS):
         import tiktoken
         from tokenizers import Tokenizer
 
@@ -64,6 +64,7 @@ class Encoder:
         special = [] if plain else [t.content for t in self._tokenizer.get_added_tokens_decoder().values()]
         self._special = re.compile("|".join(map(re.escape, special)) or r"(?!)").search
         self._known: dict[str, bytes] = {}
+        self._remembered = remembered
 
     def encode(self, text: str) -> bytes:
         """The ids of one text as bytes, four for each id."""
@@ -101,7 +102,7 @@ class Encoder:
 
     def _know(self, words: set[str]) -> list[str]:
         """Make sure that all words are known, and name those that are too long to remember."""
-        if len(self._known) > REMEMBERED_WORDS:
+        if len(self._known) > self._remembered:
             self._known.clear()
         new = words.difference(self._known)
         # Words that end in white space would join the space of the word after them.
