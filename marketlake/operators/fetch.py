@@ -18,6 +18,7 @@ import json
 import sys
 import time
 import urllib.request
+import uuid
 from datetime import datetime, timezone
 
 import pandas as pd
@@ -70,6 +71,31 @@ def read_url(url: str, timeout: float) -> bytes:
         return reply.read()
 
 
+def remembering(fetch, folder: str):
+    """A fetch that keeps every answer in a shared folder, by the digest of its address.
+
+    A task that runs again after a lost executor reads what it had already fetched
+    instead of asking the site once more.  Failures aren't kept.
+    """
+
+    def fetch_once(url: str, timeout: float) -> bytes:
+        filesystem, base = open_folder(folder)
+        name = f"{base}/{hashlib.sha256(url.encode()).hexdigest()}"
+        if filesystem.get_file_info(name).is_file:
+            with filesystem.open_input_stream(name) as kept:
+                return kept.read()
+        content = fetch(url, timeout)
+        filesystem.create_dir(base, recursive=True)
+        # A name appears only once its file is whole.
+        part = f"{name}.{uuid.uuid4().hex}"
+        with filesystem.open_output_stream(part) as out:
+            out.write(content)
+        filesystem.move(part, name)
+        return content
+
+    return fetch_once
+
+
 def _fetch_archives(fetch, timeout: float, pause: float):
     def run(frames):
         first = True

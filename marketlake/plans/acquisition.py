@@ -7,12 +7,25 @@ retry or a second action would hit the remote site twice.
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from marketlake.functions.periods import period_of
 from marketlake.operators import fetch as fetch_ops
+from marketlake.operators.decode import decode_archives
+from marketlake.operators.filings import FILING_KEY
+from marketlake.plans.filings import FilingLoad, filing_ingest, load_decoded
+from marketlake.plans.prices import price_ingest
+from marketlake.plans.tickers import archive_url
+from marketlake.schemas import ARCHIVE_LISTING, PRICE_REPLIES
 from marketlake.sinks.files import path_segment, write_files
 from marketlake.sinks.tables import land
+from marketlake.sources.archives import list_landing_folder, period_filter, scan_archives
+from marketlake.sources.tickers import distinct_tickers, named_tickers, positional_tickers
+from marketlake.work import run_folder
 
 
 def fetch_to_landing(
@@ -72,20 +85,23 @@ def acquire_and_ingest(
 ):
     """The quarterly filing flow end to end: list, fetch what is missing, land, ingest.
 
-    Reads the filing list by position, builds the period's manifest, fetches
-    only the archives that have not landed yet, files them under
-    ``landing_root`` and loads every landed archive of the period into the
-    store (``filing_ingest``).  Returns the load's outputs.
+    Reads the filing list by position, builds the period's manifest, fetches every
+    filing that has no archive yet which decodes, files the answers under
+    ``landing_root`` and loads every landed archive of the period into the store
+    (``filing_ingest``).  So a truncated download or an error page is fetched again by
+    the next run.  Returns the load's outputs.
     """
-    from marketlake.plans.filings import filing_ingest
-    from marketlake.plans.tickers import filing_manifest
-    from marketlake.sources.archives import list_landing_folder
-    from marketlake.sources.tickers import positional_tickers
-    from marketlake.work import run_folder
-
+    tahun, triwulan = period_of(as_of)
     tickers = positional_tickers(ticker_lines)
-    landed = _landing_listing(spark, landing_root)
-    manifest = filing_manifest(tickers, landed, as_of, url_prefix).where(~F.col("landed"))
+    landed = period_filter(scan_archives(_landing_listing(spark, landing_root), encoded=True), tahun, triwulan)
+    decoded = decode_archives(landed.select("ticker", "content"), fact_keys="")
+    usable = decoded.where(F.col("status") == "ok").select("ticker").distinct()
+    manifest = wanted_urls(
+        distinct_tickers(tickers).join(usable, "ticker", "left_anti").select(
+            "ticker", F.lit(tahun).alias("tahun"), F.lit(triwulan).alias("triwulan")
+        ),
+        url_prefix,
+    )
     fetch_to_landing(
         manifest,
         f"{run_folder(out_dir, 'fetch')}/fetched",
@@ -94,14 +110,76 @@ def acquire_and_ingest(
         pause=pause,
         concurrency=concurrency,
     )
-    return filing_ingest(tickers, list_landing_folder(spark, landing_root), store, as_of, out_dir)
+    return filing_ingest(tickers, _landing_listing(spark, landing_root), store, as_of, out_dir, encoded=True)
+
+
+def wanted_urls(wanted: DataFrame, prefix: str) -> DataFrame:
+    """Wanted filings with their address; signs that an address can't hold are percent-encoded."""
+    url = archive_url(prefix, path_segment(F.col("ticker")), F.col("tahun"), F.col("triwulan"))
+    return wanted.select(*FILING_KEY, url.alias("url"))
+
+
+@dataclass
+class Acquisition:
+    """What became of every wanted filing, the store load, and the filings still missing."""
+
+    ledger: DataFrame
+    load: FilingLoad
+    missing: DataFrame
+
+
+def acquire_filings(
+    wanted: DataFrame,
+    store: DataFrame,
+    prefixes: list[str],
+    out_dir: str,
+    fetch=fetch_ops.read_url,
+    timeout: float = 30.0,
+    pause: float = 2.0,
+    concurrency: int = 1,
+) -> Acquisition:
+    """Fetch filings of any periods, once more those without a usable answer, and load them.
+
+    ``wanted`` has ticker, tahun and triwulan.  Every filing is asked for at the first
+    address prefix; only those whose answer failed or didn't decode are asked for at
+    the next one, which may be the same site again.  The ledger has one row per filing:
+    ``attempts``, the last answer's ``status`` ('not_found' without an answer), its
+    ``sha256`` and ``n_facts``.  Answers that don't decode are quarantined by the load.
+
+    Answers are kept in a shared folder as they come in, so that a task that runs
+    again doesn't ask the site again.
+    """
+    run = run_folder(out_dir, "acquisition")
+    todo, rounds = wanted.select(*FILING_KEY).distinct(), []
+    for attempt, prefix in enumerate(prefixes, 1):
+        answers = land(
+            fetch_ops.fetch_filing_archives(
+                wanted_urls(todo, prefix), fetch_ops.remembering(fetch, f"{run}/answers-{attempt}"), timeout, pause, concurrency
+            ),
+            f"{run}/fetched-{attempt}",
+        )
+        listing = answers.select(
+            F.col("url").alias("path"),
+            *FILING_KEY,
+            F.col("fetched_at").alias("modificationTime"),
+            F.lit(attempt).alias("attempts"),
+            F.sha2("content", 256).alias("sha256"),
+            "content",
+        )
+        decoded = land(decode_archives(listing), f"{run}/decoded-{attempt}")
+        todo = decoded.where(F.col("status") != "ok").select(*FILING_KEY)
+        rounds.append(decoded)
+    decoded = reduce(DataFrame.unionByName, rounds)
+    status = F.when(F.col("sha256").isNull(), "not_found").otherwise(F.col("status"))
+    last = F.max_by(F.struct("attempts", status.alias("status"), "sha256", F.col("n_keys").alias("n_facts")), "attempts")
+    ledger = land(decoded.groupBy(*FILING_KEY).agg(last.alias("last")).select(*FILING_KEY, "last.*"), f"{run}/ledger")
+    load = load_decoded(decoded.where(F.col("sha256").isNotNull()).drop("attempts", "sha256"), store, out_dir)
+    missing = land(ledger.where(F.col("status") != "ok").select(*FILING_KEY, "status"), f"{run}/missing")
+    return Acquisition(ledger, load, missing)
 
 
 def _landing_listing(spark, landing_root: str) -> DataFrame:
     """The landing folder's finished archives, or none when the folder is new."""
-    from marketlake.schemas import ARCHIVE_LISTING
-    from marketlake.sources.archives import list_landing_folder
-
     try:
         return list_landing_folder(spark, landing_root)
     except Exception as exc:
@@ -125,11 +203,6 @@ def fetch_and_load_prices(
     ticker, lands the replies (and per-ticker failures) once, and runs the
     daily load on the landed replies.  Returns the load's outputs.
     """
-    from marketlake.plans.prices import price_ingest
-    from marketlake.schemas import PRICE_REPLIES
-    from marketlake.sources.tickers import named_tickers
-    from marketlake.work import run_folder
-
     tickers = named_tickers(ticker_lines)
     landed = fetch_replies(
         tickers, provider, run_date, f"{run_folder(out_dir, 'replies')}/replies", pause, concurrency

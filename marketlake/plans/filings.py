@@ -93,6 +93,7 @@ def filing_ingest(
     out_dir: str,
     store_path: str | None = None,
     mode: str = SCHEDULED,
+    encoded: bool = False,
 ) -> FilingLoad:
     """Quarterly load of one period for the listed tickers.
 
@@ -107,12 +108,13 @@ def filing_ingest(
     ``mode`` picks the reader: the scheduled loader (default) writes
     'idx_lapkeu<tahun>TW<q>'; the standalone loader reads only a top-level
     instance member, keeps values unstripped, drops elements without text and
-    writes 'Lapkeu<tahun>TW<q>'.
+    writes 'Lapkeu<tahun>TW<q>'.  ``encoded`` says that the listing's folders may have
+    percent-encoded names.
     """
     tahun, triwulan = period_of(as_of)
     store_path = store_path or f"{out_dir}/store"
     listed = distinct_tickers(ticker_lines_tickers)
-    scanned = period_filter(scan_archives(listing), tahun, triwulan).join(
+    scanned = period_filter(scan_archives(listing, encoded), tahun, triwulan).join(
         listed, "ticker", "left_semi"
     )
     decoded = decode_landed(scanned, mode)
@@ -128,6 +130,13 @@ def filing_ingest(
     return FilingLoad(merged, rejects, missing, store_path)
 
 
+def load_decoded(decoded: DataFrame, store: DataFrame, out_dir: str, store_path: str | None = None) -> FilingLoad:
+    """Upsert archives of any periods that are decoded and landed already."""
+    store_path = store_path or f"{out_dir}/store"
+    merged, rejects = _load(decoded, scheduled_base(store), store, run_folder(out_dir, "filings"), store_path)
+    return FilingLoad(merged, rejects, None, store_path)
+
+
 def filing_backfill(
     listing: DataFrame, store: DataFrame, out_dir: str, store_path: str | None = None
 ) -> FilingLoad:
@@ -136,11 +145,7 @@ def filing_backfill(
     Standalone collections give no base documents; collections that get no
     winner are not rewritten.  A new store starts as a copy of ``store``.
     """
-    store_path = store_path or f"{out_dir}/store"
-    decoded = decode_landed(scan_archives(listing))
-    landed = run_folder(out_dir, "backfill")
-    merged, rejects = _load(decoded, scheduled_base(store), store, landed, store_path)
-    return FilingLoad(merged, rejects, None, store_path)
+    return load_decoded(decode_landed(scan_archives(listing)), store, out_dir, store_path)
 
 
 def backfill_documents(listing: DataFrame, store: DataFrame, fact_keys: str | None = None) -> DataFrame:

@@ -25,22 +25,28 @@ def list_landing_folder(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def scan_archives(listing: DataFrame) -> DataFrame:
+def scan_archives(listing: DataFrame, encoded: bool = False) -> DataFrame:
     """Finished archives with the filing key read from the path.
 
     Keeps files whose name ends in '.zip' in any case (empty files too) and
     takes tahun, triwulan, ticker and file_name from the last four path
-    segments, as written.  All listing columns are kept.
+    segments, as written.  All listing columns are kept.  In folders that this
+    library wrote, names that a path can't hold are percent-encoded; ``encoded`` reads
+    them back.
     """
     parts = F.split(F.col("path"), "/")
     file_name = F.try_element_at(parts, F.lit(-1))
-    return (
+    scanned = (
         listing.withColumn("file_name", file_name)
         .where(F.lower(F.col("file_name")).endswith(".zip"))
         .withColumn("tahun", F.try_element_at(parts, F.lit(-4)))
         .withColumn("triwulan", F.try_element_at(parts, F.lit(-3)))
         .withColumn("ticker", F.try_element_at(parts, F.lit(-2)))
     )
+    if encoded:
+        plain = F.url_decode(F.replace(F.col("ticker"), F.lit("+"), F.lit("%2B")))
+        scanned = scanned.withColumn("ticker", plain)
+    return scanned
 
 
 ARCHIVE_SCAN_COLUMNS = [

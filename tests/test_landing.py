@@ -3,13 +3,16 @@
 import os
 
 import pyarrow.parquet as pq
+import pytest
 from conftest import data_dir
 from pyspark.sql import functions as F
 
+from marketlake.operators import fetch as fetch_ops
 from marketlake.operators import filings as ops
 from marketlake.operators.decode import decode_archives
 from marketlake.plans import acquisition
 from marketlake.plans.tickers import filing_manifest
+from marketlake.schemas import FILING_STORE
 from marketlake.sources.archives import list_landing_folder, scan_archives
 from marketlake.sources.tables import read_table
 from marketlake.streaming import filings as filing_streams
@@ -127,6 +130,72 @@ def test_quarterly_flow_fetches_only_what_is_missing(spark, scratch):
     assert [r["ticker"] for r in fetched.collect()] == ["BBBB"]
 
 
+def put_archive(path, value=None):
+    """A made-up file of the download site: a filing with one fact, or an error page."""
+    os.makedirs(os.path.dirname(path), exist_ok=True)
+    xml = f'<r><Cash contextRef="C">{value}</Cash></r>'.encode()
+    with open(path, "wb") as out:
+        out.write(b"<html>busy</html>" if value is None else make_zip([("instance.xbrl", xml)]))
+
+
+def test_bad_downloads_are_fetched_again_by_the_next_run(spark, scratch):
+    site, landing = f"{scratch}/site/Laporan Keuangan Tahun 2025/TW1", f"{scratch}/landing"
+    put_archive(f"{site}/AAAA/instance.zip")
+    put_archive(f"{site}/B:B+1/instance.zip", 2)
+    lines = spark.createDataFrame(
+        [(0, "filings", 0, "Kode"), (1, "filings", 1, "AAAA"), (2, "filings", 2, "B:B+1")],
+        "line_id long, list_name string, line_no long, line string",
+    )
+    store = spark.createDataFrame([], FILING_STORE)
+
+    def run():
+        load = acquisition.acquire_and_ingest(
+            spark, lines, store, "2025-05-12", f"file://{scratch}/site/", landing, f"{scratch}/out", pause=0.0)
+        return {r.ticker: r.facts["Cash_C"].value for r in load.result.collect()}
+
+    assert run() == {"B:B+1": "2"}
+    put_archive(f"{site}/AAAA/instance.zip", 1)
+    put_archive(f"{site}/B:B+1/instance.zip", 3)
+    assert run() == {"AAAA": "1", "B:B+1": "2"}
+
+
+def test_answers_are_kept_for_tasks_that_run_again(scratch):
+    asked = []
+
+    def fetch(url, timeout):
+        asked.append(url)
+        if url == "down":
+            raise OSError("down")
+        return url.encode()
+
+    once = fetch_ops.remembering(fetch, f"{scratch}/answers")
+    assert [once("a", 1), once("b", 1), once("a", 1)] == [b"a", b"b", b"a"]
+    for _ in range(2):
+        with pytest.raises(OSError):
+            once("down", 1)
+    assert asked == ["a", "b", "down", "down"]
+
+
+def test_filings_of_all_periods_are_asked_for_again_once(spark, scratch):
+    folder = "{0}/site/{1}/Laporan Keuangan Tahun {2}/{3}/{4}/instance.zip".format
+    put_archive(folder(scratch, 1, 2024, "TW4", "AAAA"), 1)
+    put_archive(folder(scratch, 1, 2025, "TW1", "AAAA"))
+    put_archive(folder(scratch, 2, 2025, "TW1", "AAAA"), 3)
+    put_archive(folder(scratch, 2, 2025, "TW1", "A/B"))
+    wanted = spark.createDataFrame(
+        [("AAAA", "2024", "TW4"), ("AAAA", "2025", "TW1"), ("A/B", "2025", "TW1"), ("C", "2025", "TW1")],
+        "ticker string, tahun string, triwulan string")
+    site = f"file://{scratch}/site"
+    run = acquisition.acquire_filings(
+        wanted, spark.createDataFrame([], FILING_STORE), [f"{site}/1/", f"{site}/2/"], f"{scratch}/out", pause=0.0)
+    found = {(r.ticker, r.tahun): (r.attempts, r.status, r.sha256 is not None, r.n_facts) for r in run.ledger.collect()}
+    assert found == {("AAAA", "2024"): (1, "ok", True, 1), ("AAAA", "2025"): (2, "ok", True, 1),
+                     ("A/B", "2025"): (2, "not_zip", True, None), ("C", "2025"): (2, "not_found", False, None)}
+    assert {(r.tahun, r.facts["Cash_C"].value) for r in run.load.result.collect()} == {("2024", "1"), ("2025", "3")}
+    assert {(r.ticker, r.reason) for r in run.load.rejects.collect()} == {("AAAA", "not_zip"), ("A/B", "not_zip")}
+    assert {r.ticker for r in run.missing.collect()} == {"A/B", "C"}
+
+
 def test_daily_price_flow(spark, scratch):
     import datetime as dt
     import json
