@@ -22,6 +22,7 @@ import uuid
 from datetime import datetime, timezone
 
 import pandas as pd
+import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
@@ -146,18 +147,34 @@ def folder_provider(base_url: str, timeout: float = 30.0):
     return provider
 
 
+def folder_day_provider(base_url: str, timeout: float = 30.0):
+    """A provider that replays one day's replies, saved as '<base_url>/<symbol>/<YYYY-MM-DD>.json'."""
+
+    def provider(symbol: str, day) -> list[dict]:
+        return json.loads(read_url(f"{base_url.rstrip('/')}/{symbol}/{day}.json", timeout))
+
+    return provider
+
+
 def _reply_id(symbol: str, bar_date: str, fetched_at: datetime) -> int:
     digest = hashlib.sha256(f"{symbol}|{bar_date}|{fetched_at.isoformat()}".encode()).digest()
     return int.from_bytes(digest[:8], "big") >> 1
 
 
+def _number(value) -> float | None:
+    try:
+        return float(value)
+    except (TypeError, ValueError):
+        return None
+
+
 def _fetch_bars(provider, run_date, suffix: str, pause: float):
     columns = [f.name for f in PROVIDER_REPLY.fields]
 
     def run(frames):
         first = True
         for pdf in frames:
-            for ticker in pdf["ticker"]:
+            for ticker, *day in pdf.itertuples(index=False):
                 out = []
                 if not first and pause > 0:
                     time.sleep(pause)
@@ -166,8 +183,9 @@ def _fetch_bars(provider, run_date, suffix: str, pause: float):
                 stamp = datetime.now(timezone.utc)
                 base = dict.fromkeys(columns)
                 base.update(fetched_at=stamp, run_date=run_date, symbol=symbol, ticker=ticker)
+                base.update(bar_date=str(day[0]) if day else None)
                 try:
-                    replies = provider(symbol) or []
+                    replies = provider(symbol, *day) or []
                 except Exception as exc:
                     replies = []
                     out.append({**base, "reason": f"{type(exc).__name__}: {exc}"})
@@ -176,11 +194,14 @@ def _fetch_bars(provider, run_date, suffix: str, pause: float):
                 for reply in replies:
                     row = dict(base)
                     row.update({k: reply.get(k) for k in REPLY_FIELDS})
-                    row["fetch_id"] = _reply_id(symbol, str(row["bar_date"]), stamp)
+                    row["fetch_id"] = reply.get("fetch_id", _reply_id(symbol, str(row["bar_date"]), stamp))
+                    if "fetched_at" in reply:
+                        row["fetched_at"] = datetime.fromisoformat(reply["fetched_at"])
                     out.append(row)
                 frame = pd.DataFrame(out, columns=columns)
                 for name in REPLY_FIELDS[1:]:
-                    frame[name] = pd.to_numeric(frame[name], errors="coerce").astype("float64")
+                    # Arrow arrays tell a missing value from one that is not a number.
+                    frame[name] = pd.arrays.ArrowExtensionArray(pa.array([_number(row[name]) for row in out], pa.float64()))
                 yield frame
 
     return run
@@ -201,3 +222,21 @@ def fetch_price_bars(
     """
     listed = tickers.select("ticker").distinct().repartition(concurrency)
     return listed.mapInPandas(_fetch_bars(provider, run_date, suffix, pause), PROVIDER_REPLY)
+
+
+def fetch_missing_days(
+    days: DataFrame,
+    provider,
+    run_date,
+    suffix: str = ".JK",
+    pause: float = 2.0,
+    concurrency: int = 1,
+) -> DataFrame:
+    """Ask the provider for single days (``ticker``, ``bar_date``), paced per task.
+
+    ``provider(symbol, day)`` returns that day's replies.  One that replays older
+    answers can give their ``fetch_id`` and ``fetched_at`` (ISO text), which are kept.
+    The rows are those of ``fetch_price_bars``; a failure names the day it was asked for.
+    """
+    wanted = days.select("ticker", "bar_date").distinct().repartition(concurrency)
+    return wanted.mapInPandas(_fetch_bars(provider, run_date, suffix, pause), PROVIDER_REPLY)

@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketlake.functions import bar_id, month_label
+from marketlake.schemas import BARS
 
 SUFFIX = ".JK"
 
@@ -32,21 +33,7 @@ BAR_VALUES = [
     "stock_splits",
 ]
 
-HISTORY_COLUMNS = [
-    "ticker",
-    "bar_date",
-    "_id",
-    "open_price",
-    "high_price",
-    "low_price",
-    "close_price",
-    "volume",
-    "dividends",
-    "stock_splits",
-    "first_fetched_at",
-    "last_fetched_at",
-    "n_fetches",
-]
+HISTORY_COLUMNS = BARS.fieldNames()
 
 
 def usable(col: Column) -> Column:
@@ -70,6 +57,11 @@ def bar_day(bar_date_text: Column) -> Column:
     return F.when(head.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"), F.try_to_date(head, "yyyy-MM-dd"))
 
 
+def bar_month(day: Column) -> Column:
+    """The month that a bar is stored under, as yyyy-MM."""
+    return F.date_format(day, "yyyy-MM")
+
+
 def classify_replies(replies: DataFrame) -> DataFrame:
     """Replies with ticker, trading date and the first failed check (null if none).
 

@@ -3,9 +3,8 @@
 The store holds one document per filing: ticker, tahun, triwulan, file_info,
 a facts map keyed ``<name>_<context>`` and a processing stamp, grouped in
 collections named ``idx_lapkeu<tahun>TW<q>`` (scheduled loader) or
-``Lapkeu<tahun>TW<q>`` (standalone loader).  It is kept as Parquet
-partitioned by collection, so a period's collection is one partition that an
-upsert replaces as a whole.
+``Lapkeu<tahun>TW<q>`` (standalone loader).  A period's collection is one part of
+the stored table, which an upsert replaces as a whole.
 """
 
 from __future__ import annotations

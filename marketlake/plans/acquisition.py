@@ -14,7 +14,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketlake.functions.periods import period_of
+from marketlake.operators import bars as bar_ops
 from marketlake.operators import fetch as fetch_ops
+from marketlake.operators import prices as price_ops
 from marketlake.operators.decode import decode_archives
 from marketlake.operators.filings import FILING_KEY
 from marketlake.plans.filings import FilingLoad, filing_ingest, load_decoded
@@ -23,6 +25,7 @@ from marketlake.plans.tickers import archive_url
 from marketlake.schemas import ARCHIVE_LISTING, PRICE_REPLIES
 from marketlake.sinks.files import path_segment, write_files
 from marketlake.sinks.tables import land
+from marketlake.sinks.versions import newest_version, replace_parts
 from marketlake.sources.archives import list_landing_folder, period_filter, scan_archives
 from marketlake.sources.tickers import distinct_tickers, named_tickers, positional_tickers
 from marketlake.work import run_folder
@@ -209,3 +212,57 @@ def fetch_and_load_prices(
     )
     replies = landed.where(F.col("reason").isNull()).select(*PRICE_REPLIES.fieldNames())
     return price_ingest(tickers, replies, str(run_date), out_dir)
+
+
+@dataclass
+class GapBackfill:
+    """What became of every missing trading day, the answers that gave no bar, and the bar table."""
+
+    days: DataFrame
+    rejects: DataFrame
+    bars_path: str
+
+
+def price_gap_backfill(
+    bars: DataFrame,
+    provider,
+    run_date,
+    out_dir: str,
+    bars_path: str | None = None,
+    pause: float = 2.0,
+    concurrency: int = 1,
+) -> GapBackfill:
+    """Ask the provider again for every ticker's missing trading days and merge the answers.
+
+    ``bars`` is the bar table so far.  ``days`` gets one row per missing day: 'filled'
+    with the bar's prices and volume, 'rejected' when the answer has no usable volume,
+    or 'no_data' without an answer; a failed request stops no other.  Bars held
+    already never change.  The merged table is written to ``bars_path`` by month, all
+    at once: whole if it is new there, and else only the months that got bars.  The
+    next run wants only the days that stayed open.
+    """
+    bars_path = bars_path or f"{out_dir}/bars"
+    run = run_folder(out_dir, "price-gaps")
+    key = ["ticker", "bar_date"]
+    wanted = land(bar_ops.trading_day_gaps(bars).select(*key), f"{run}/wanted")
+    answers = land(fetch_ops.fetch_missing_days(wanted, provider, run_date, pause=pause, concurrency=concurrency), f"{run}/answers")
+    replies = answers.where(F.col("reason").isNull()).select(*PRICE_REPLIES.fieldNames())
+    classified = price_ops.classify_replies(replies)
+    rejects = land(
+        classified.where(F.col("reason").isNotNull()).select("ticker", F.col("day").alias("bar_date"), "fetch_id", "reason"),
+        f"{run}/rejects",
+    )
+    filled = land(price_ops.final_bars(replies).join(wanted, key, "left_semi"), f"{run}/filled")
+
+    month = price_ops.bar_month(F.col("bar_date"))
+    held = bars.select(*price_ops.HISTORY_COLUMNS).withColumn("bar_month", month)
+    added = filled.select(*price_ops.HISTORY_COLUMNS).withColumn("bar_month", month)
+    if newest_version(bars.sparkSession, bars_path) is not None:
+        held = held.join(added.select("bar_month").distinct(), "bar_month", "left_semi")
+    replace_parts(held.unionByName(added), bars_path, "bar_month")
+
+    values = ["open_price", "high_price", "low_price", "close_price", "volume"]
+    answered = rejects.select(*key, F.lit(True).alias("answered")).distinct()
+    outcome = wanted.join(filled.select(*key, "_id", *values), key, "left").join(answered, key, "left")
+    status = F.when(F.col("_id").isNotNull(), "filled").when(F.col("answered"), "rejected").otherwise("no_data")
+    return GapBackfill(land(outcome.select(*key, status.alias("status"), *values), f"{run}/days"), rejects, bars_path)

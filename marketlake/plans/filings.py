@@ -2,9 +2,8 @@
 
 A load decodes the candidate archives once, lands the decoded rows, and
 from that landed copy derives the winners, the rejects and the upserted
-documents.  The upsert is computed in full and landed before any store
-partition is replaced, so the store is never read and overwritten by the
-same plan.
+documents.  The store's new collections become visible all at once
+(``sinks.versions``), so a load that stops midway leaves the store as it was.
 """
 
 from __future__ import annotations
@@ -27,10 +26,11 @@ from marketlake.operators.store import (
     scheduled_base,
 )
 from marketlake.sinks.files import path_segment, write_text_files
-from marketlake.sinks.tables import land, path_exists, replace_partitions
+from marketlake.sinks.tables import land
+from marketlake.sinks.versions import newest_version, replace_parts
 from marketlake.sources.archives import period_filter, scan_archives
 from marketlake.sources.tickers import distinct_tickers
-from marketlake.work import materialize, run_dir, run_folder
+from marketlake.work import run_dir, run_folder
 
 RESULT_COLUMNS = [*FILING_KEY, "action", "n_facts", "file_size", "facts"]
 
@@ -55,12 +55,12 @@ class FilingLoad:
         return self.merged.where(F.col("action") != "kept")
 
 
-def decode_landed(scanned: DataFrame, mode: str = SCHEDULED) -> DataFrame:
-    """Decode finished archives once and cut the lineage there."""
+def decode_landed(scanned: DataFrame, path: str, mode: str = SCHEDULED) -> DataFrame:
+    """Decode finished archives once into a table, where rejects are found without reading facts."""
     listing = scanned.select(
         "path", "ticker", "tahun", "triwulan", "modificationTime", "content"
     )
-    return materialize(decode_archives(listing, mode))
+    return land(decode_archives(listing, mode), path)
 
 
 def _load(
@@ -79,9 +79,8 @@ def _load(
     merged = land(merge_documents(docs, base, prefix, key), f"{out_dir}/merged")
     rejects = ops.rejects_with_supersession(ops.reject_reasons(decoded), winners)
     rejects = land(rejects, f"{out_dir}/rejects")
-    new_store = not path_exists(merged.sparkSession, store_path)
-    to_write = land(documents_to_write(merged, store, everything=new_store), f"{out_dir}/documents")
-    replace_partitions(to_write, store_path, ["collection"])
+    new_store = newest_version(merged.sparkSession, store_path) is None
+    replace_parts(documents_to_write(merged, store, everything=new_store), store_path, "collection")
     return merged, rejects
 
 
@@ -117,10 +116,10 @@ def filing_ingest(
     scanned = period_filter(scan_archives(listing, encoded), tahun, triwulan).join(
         listed, "ticker", "left_semi"
     )
-    decoded = decode_landed(scanned, mode)
+    landed = run_folder(out_dir, f"filings-{tahun}{triwulan}")
+    decoded = decode_landed(scanned, f"{landed}/decoded", mode)
     prefix = SCHEDULED_PREFIX if mode == SCHEDULED else STANDALONE_PREFIX
     base = period_base(store, f"{prefix}{tahun}{triwulan}", FILING_KEY if mode == SCHEDULED else ["ticker"])
-    landed = run_folder(out_dir, f"filings-{tahun}{triwulan}")
     merged, rejects = _load(decoded, base, store, landed, store_path, mode)
     landed_keys = decoded.select("ticker").distinct()
     missing = listed.join(landed_keys, "ticker", "left_anti").select(
@@ -145,7 +144,8 @@ def filing_backfill(
     Standalone collections give no base documents; collections that get no
     winner are not rewritten.  A new store starts as a copy of ``store``.
     """
-    return load_decoded(decode_landed(scan_archives(listing)), store, out_dir, store_path)
+    decoded = decode_landed(scan_archives(listing), f"{run_folder(out_dir, 'backfill')}/decoded")
+    return load_decoded(decoded, store, out_dir, store_path)
 
 
 def backfill_documents(listing: DataFrame, store: DataFrame, fact_keys: str | None = None) -> DataFrame:
@@ -170,10 +170,11 @@ def backfill_documents(listing: DataFrame, store: DataFrame, fact_keys: str | No
 
 def archive_rejects(listing: DataFrame, out_dir: str) -> DataFrame:
     """Quarantine archives that cannot be decoded, written to their own table."""
-    decoded = decode_landed(scan_archives(listing))
+    landed = run_folder(out_dir, "rejects")
+    decoded = decode_landed(scan_archives(listing), f"{landed}/decoded")
     winners = ops.choose_winners(decoded)
     rejects = ops.rejects_with_supersession(ops.reject_reasons(decoded), winners)
-    return land(rejects, f"{run_folder(out_dir, 'rejects')}/rejects")
+    return land(rejects, f"{landed}/rejects")
 
 
 def export_filing_json(listing: DataFrame, out_root: str, mode: str = SCHEDULED) -> DataFrame:

@@ -75,7 +75,7 @@ def price_rejects(replies: DataFrame, path: str) -> DataFrame:
 
 def price_history_build(replies: DataFrame, path: str) -> DataFrame:
     """Write the final bar table partitioned by month of bar_date and return it."""
-    bars = ops.final_bars(replies).withColumn("bar_month", F.date_format("bar_date", "yyyy-MM"))
+    bars = ops.final_bars(replies).withColumn("bar_month", ops.bar_month(F.col("bar_date")))
     bars = bars.hint("rebalance", "bar_month")
     landed = land(bars, path, ["bar_month"])
     return landed.select(*ops.HISTORY_COLUMNS)

@@ -12,7 +12,8 @@ from marketlake.operators import report as report_ops
 from marketlake.operators import store as store_ops
 from marketlake.plans.filings import FilingLoad, filing_ingest
 from marketlake.plans.report import published_period, stage_and_publish
-from marketlake.sinks.tables import land, replace_partitions
+from marketlake.sinks.tables import land
+from marketlake.sinks.versions import replace_parts
 from marketlake.work import run_folder
 
 
@@ -98,5 +99,5 @@ def store_consolidation(store: DataFrame, out_dir: str, store_path: str | None =
         f"{landed}/quarantine",
     )
     documents = land(store_ops.consolidated_documents(keyed.where(F.col("reason").isNull())), f"{landed}/documents")
-    replace_partitions(documents.select(*store_ops.STORE_COLUMNS), store_path, ["collection"])
+    replace_parts(documents.select(*store_ops.STORE_COLUMNS), store_path, "collection")
     return ConsolidatedStore(documents, quarantine, store_path)

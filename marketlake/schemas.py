@@ -84,6 +84,25 @@ PRICE_REPLIES = T.StructType(
     ]
 )
 
+# Final bars: one per ticker and trading day, with the fetches behind it.
+BARS = T.StructType(
+    [
+        T.StructField("ticker", T.StringType()),
+        T.StructField("bar_date", T.DateType()),
+        T.StructField("_id", T.StringType()),
+        T.StructField("open_price", T.DoubleType()),
+        T.StructField("high_price", T.DoubleType()),
+        T.StructField("low_price", T.DoubleType()),
+        T.StructField("close_price", T.DoubleType()),
+        T.StructField("volume", T.LongType()),
+        T.StructField("dividends", T.DoubleType()),
+        T.StructField("stock_splits", T.DoubleType()),
+        T.StructField("first_fetched_at", T.TimestampType()),
+        T.StructField("last_fetched_at", T.TimestampType()),
+        T.StructField("n_fetches", T.IntegerType()),
+    ]
+)
+
 TABLES = {
     "issuers": ISSUERS,
     "ticker_lines": TICKER_LINES,

@@ -1,7 +1,8 @@
 """The filing document store as a Spark source.
 
-Any Spark data source can hold the store (``format`` and ``options``); the
-default is Parquet partitioned by collection.  The schema is always given,
+Loads keep the store as a table whose writes become visible as a whole
+(``sinks.versions``), with one part per collection.  Any other Spark data source
+can be read as well (``format`` and ``options``).  The schema is always given,
 never inferred: inferring over the facts map would make one field per
 distinct fact key.
 """
@@ -12,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlake.schemas import FILING_STORE
+from marketlake.sinks.versions import newest_version, read_parts
 
 
 def read_filing_store(
@@ -26,6 +28,8 @@ def read_filing_store(
     For pretty-printed JSON exports pass ``fmt="json"`` and
     ``options={"multiLine": "true"}``.
     """
+    if fmt == "parquet" and newest_version(spark, path) is not None:
+        return read_parts(spark, path, FILING_STORE, None if collection is None else [collection])
     reader = spark.read.format(fmt).schema(FILING_STORE)
     if options:
         reader = reader.options(**options)

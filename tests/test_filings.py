@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from marketlake import jobs
 from marketlake.plans import filings as plans
+from marketlake.sources.store import read_filing_store
 from marketlake.sources.tables import read_table
 
 WS = "".join(chr(c) for c in range(0x110000) if chr(c).isspace())
@@ -197,7 +198,7 @@ def test_backfill_is_idempotent_and_order_free(spark, tables, scratch):
             assert {k: v["value"] for k, v in r["facts"].items()} == {
                 k: v[2] for k, v in deduped(best[key][3]).items()
             }
-    store = spark.read.parquet(first.store_path)
+    store = read_filing_store(spark, first.store_path)
     shuffled = read_table(spark, tables, "filing_archives").orderBy(F.rand(3))
     second = plans.filing_backfill(shuffled, store, f"{scratch}/b")
     again = {(r["ticker"], r["tahun"], r["triwulan"]): r for r in second.result.collect()}
@@ -215,7 +216,7 @@ def test_ingest_rerun_changes_no_facts(spark, tables, scratch):
         read_table(spark, tables, "filing_archives"),
     )
     first = plans.filing_ingest(*args, read_table(spark, tables, "filing_store"), "2025-05-12", f"{scratch}/a")
-    store = spark.read.parquet(first.store_path)
+    store = read_filing_store(spark, first.store_path)
     second = plans.filing_ingest(*args, store, "2025-05-12", f"{scratch}/b")
     a = {(r["ticker"]): r["facts"] for r in first.result.collect()}
     b = {(r["ticker"]): r["facts"] for r in second.result.collect()}
@@ -357,7 +358,7 @@ def test_standalone_ingest_writes_its_own_collection(spark, tables, scratch):
     assert set(rows) == set(best) | set(base)
     for key, (t, path, size, elements) in best.items():
         assert rows[key][3] == {k: v[2] for k, v in deduped(elements, True).items()}
-    written = {r["_id"]: r for r in spark.read.parquet(load.store_path).where("collection != 'Lapkeu2025TW1'").collect()}
+    written = {r["_id"]: r for r in read_filing_store(spark, load.store_path).where("collection != 'Lapkeu2025TW1'").collect()}
     before = read_table(spark, tables, "filing_store").where("collection != 'Lapkeu2025TW1'").collect()
     assert {r["_id"]: r["processed_date"] for r in before} == {i: r["processed_date"] for i, r in written.items()}
 
@@ -367,12 +368,12 @@ def test_load_keeps_every_document_it_does_not_replace(spark, tables, scratch):
     store = read_table(spark, tables, "filing_store")
     archives = read_table(spark, tables, "filing_archives").where("path like '%/2025/TW1/%'")
     load = plans.filing_backfill(archives, store, f"{scratch}/a")
-    after = {r["_id"] for r in spark.read.parquet(load.store_path).select("_id").collect()}
+    after = {r["_id"] for r in read_filing_store(spark, load.store_path).select("_id").collect()}
     assert {r["_id"] for r in store.select("_id").collect()} <= after
-    again = plans.filing_backfill(archives, spark.read.parquet(load.store_path), f"{scratch}/b", load.store_path)
+    again = plans.filing_backfill(archives, read_filing_store(spark, load.store_path), f"{scratch}/b", load.store_path)
     facts = lambda rows: {r[:3]: r["facts"] for r in rows.collect()}
     assert facts(again.result) == facts(load.result)
-    assert {r["_id"] for r in spark.read.parquet(load.store_path).select("_id").collect()} == after
+    assert {r["_id"] for r in read_filing_store(spark, load.store_path).select("_id").collect()} == after
 
 
 def test_planning_starts_no_job(spark, tables):

@@ -1,5 +1,6 @@
 """Archives as files: folder scans, the binary-file stream, fetching to the landing folder."""
 
+import datetime as dt
 import os
 
 import pyarrow.parquet as pq
@@ -9,10 +10,12 @@ from pyspark.sql import functions as F
 
 from marketlake.operators import fetch as fetch_ops
 from marketlake.operators import filings as ops
+from marketlake.operators import prices as price_ops
 from marketlake.operators.decode import decode_archives
 from marketlake.plans import acquisition
 from marketlake.plans.tickers import filing_manifest
-from marketlake.schemas import FILING_STORE
+from marketlake.schemas import BARS, FILING_STORE, PRICE_REPLIES
+from marketlake.sinks.versions import read_parts
 from marketlake.sources.archives import list_landing_folder, scan_archives
 from marketlake.sources.tables import read_table
 from marketlake.streaming import filings as filing_streams
@@ -196,8 +199,38 @@ def test_filings_of_all_periods_are_asked_for_again_once(spark, scratch):
     assert {r.ticker for r in run.missing.collect()} == {"A/B", "C"}
 
 
+def test_missing_days_are_asked_for_until_they_are_filled(spark, scratch):
+    # Made-up bars: BBBB lacks two of the three days between its first and last bar.
+    def reply(ticker, day, volume=10.0, fetch_id=0):
+        stamp = dt.datetime(2025, 5, day, 12, tzinfo=dt.timezone.utc)
+        return (fetch_id or hash((ticker, day)), stamp, stamp.date(), f"{ticker}.JK", f"2025-05-{day:02}",
+                1.0, 2.0, 1.0, 2.0, 2.0, volume, 0.0, 0.0)
+
+    replies = [reply("AAAA", day) for day in range(5, 10)] + [reply("BBBB", 5), reply("BBBB", 7), reply("BBBB", 9)]
+    bars = price_ops.final_bars(spark.createDataFrame(replies, PRICE_REPLIES))
+    answer = {"bar_date": "2025-05-06", "open_price": 3, "high_price": 4, "low_price": 3, "close_price": 4, "volume": 7.9}
+
+    def provider(symbol, day):
+        if str(day) != "2025-05-06":
+            raise OSError("busy")
+        return [answer, {**answer, "volume": None}]
+
+    def run(bars, provider):
+        found = acquisition.price_gap_backfill(bars, provider, dt.date(2025, 5, 12), f"{scratch}/out", pause=0.0)
+        return {(r.ticker, r.bar_date.day): (r.status, r.close_price, r.volume) for r in found.days.collect()}, found
+
+    first, found = run(bars, provider)
+    assert first == {("BBBB", 6): ("filled", 4.0, 7), ("BBBB", 8): ("no_data", None, None)}
+    merged = read_parts(spark, found.bars_path, BARS)
+    before = {tuple(r) for r in bars.collect()}
+    assert before < {tuple(r) for r in merged.collect()} and merged.count() == len(before) + 1
+    second, found = run(merged, lambda symbol, day: [{**answer, "bar_date": str(day), "volume": None}])
+    assert second == {("BBBB", 8): ("rejected", None, None)}
+    assert [tuple(r)[0::3] for r in found.rejects.collect()] == [("BBBB", "missing_volume")]
+    assert read_parts(spark, found.bars_path, BARS).count() == len(before) + 1
+
+
 def test_daily_price_flow(spark, scratch):
-    import datetime as dt
     import json
 
     from marketlake.operators.fetch import folder_provider
