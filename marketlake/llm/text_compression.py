@@ -46,6 +46,8 @@ BUCKET_BYTES = 12 << 20
 LEAST_BUCKETS = 48
 # Strings of up to so many bytes are broadcast.
 SHORT = 3
+# Bytes as they are read: in lower case, and every white space as a space.
+_PLAIN = np.where(is_space(np.arange(256)), np.uint8(0x20), lowered(np.arange(256)))
 _END_WORD = np.uint64(0x5851F42D4C957F2D)
 # Set in the keys of words; strings have 48 bits.
 _WORD = np.uint64(1 << 63)
@@ -57,23 +59,29 @@ def context_strings(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray,
     Returns them with the offsets of the texts.  Before a text's first byte stand end marks.
     """
     space = is_space(data)
+    begins = np.flatnonzero(space[:-1] & ~space[1:]) + 1
+    firsts = offsets[:-1].copy()  # of each text the first byte that is no space, or that of the next text with one
+    spaced = np.flatnonzero(np.append(space, True)[firsts])
+    firsts[spaced] = np.append(begins, len(data))[np.searchsorted(begins, firsts[spaced])]
+    # One space stays before each word but the first of a text.
     kept = ~space
-    starts = np.flatnonzero(kept[1:] & space[:-1]) + 1
-    first_word = np.searchsorted(np.flatnonzero(kept), offsets[:-1])
-    firsts = np.append(np.flatnonzero(kept), len(data))[first_word]
-    kept[np.setdiff1d(starts, firsts, assume_unique=False) - 1] = True
-    sums = np.concatenate([[0], np.cumsum(kept)])
-    lengths = np.diff(sums[offsets])
+    kept[:-1] |= kept[1:]
+    leading = firsts[firsts > 0] - 1
+    kept[leading[space[leading]]] = False
+    lengths = np.diff(np.concatenate([[0], np.cumsum(kept)])[offsets])
     ends = np.cumsum(lengths + ORDER + 1)
-    stream = np.full(ends[-1] if len(ends) else 0, END, np.uint8)
-    shift = np.repeat((ORDER + 1) * np.arange(len(lengths)) + ORDER, lengths)
-    plain = np.where(space, np.uint8(0x20), lowered(data))
-    stream[np.arange(len(shift)) + shift] = plain[kept]
-    strings = stream.astype(np.uint64)
-    for k in range(1, ORDER + 1):
-        strings[k:] |= stream[:-k].astype(np.uint64) << np.uint64(8 * k)
-    real = np.ones(len(stream), bool)
+    real = np.ones(ends[-1] if len(ends) else 0, bool)
     real[((ends - lengths - ORDER - 1)[:, None] + np.arange(ORDER)).ravel()] = False
+    inside = real.copy()
+    inside[ends - 1] = False
+    stream = np.full(len(real), END, np.uint8)
+    stream[inside] = _PLAIN[data[kept]]
+    two = stream.astype(np.uint16)
+    two[1:] |= two[:-1] << np.uint16(8)
+    four = two.astype(np.uint32)
+    four[2:] |= two[:-2].astype(np.uint32) << np.uint32(16)
+    strings = four.astype(np.uint64)
+    strings[4:] |= two[:-4].astype(np.uint64) << np.uint64(32)
     return strings[real], np.concatenate([[0], np.cumsum(lengths + 1)])
 
 
