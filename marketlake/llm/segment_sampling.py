@@ -13,6 +13,13 @@ bounds for sets of paths, always opens the set with the best one, and follows it
 down to a single path.  Every set that branches off on the way gets its own bound,
 drawn below that of the set it came from.
 
+The same sample comes from independent draws that arrive at random times, one per
+unit of time on average: a path's noise is the negative logarithm of the time at which
+it first arrives, so the ``count`` first distinct arrivals are the best paths.  A text
+of some length hardly ever draws a path twice, so its paths are drawn this way, those
+of many texts at a time on arrays.  Texts that would repeat themselves, which are
+short, are searched.  Which way a text goes depends on its lattice alone.
+
 Pieces never span the start of a word, so each distinct word's lattice is built
 once.  Draws depend on the row's key and the seed alone: repeated rows get equal
 samples, however the table is partitioned.  A null or empty text has one
@@ -26,19 +33,29 @@ import re
 from bisect import bisect_right
 from functools import lru_cache
 from heapq import heappop, heappush
-from itertools import accumulate
+from itertools import accumulate, chain
 from math import exp, log
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from marketlake.llm.text_arrays import mixed, steps, text_bytes
+from marketlake.llm.token_alignment import expanded, offsets_of
+
 SPACE = "▁"
 # Lattices that a worker remembers before it starts afresh.
 REMEMBERED_WORDS = 25_000
-# Token ids that a task hands on at a time.
-BATCH_IDS = 1 << 18
+# Bytes of text whose words share a table of lattices, and bytes whose paths are drawn together.
+TABLE_BYTES = 6 << 20
+DRAW_BYTES = 1 << 18
+# A text is searched if ``count`` times the chance that two draws are equal exceeds this.  Below it,
+# any ``count`` paths leave a share of at least 1 - sqrt(0.8) to the others, so new ones soon arrive.
+REPEATS = 0.8
+# Two draws with a smaller chance to be equal than this, which is below rounding, are taken to differ.
+NEVER = 1e-18
 
 _words = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+").findall
 
@@ -181,9 +198,280 @@ def sample_segmentations(lattices: PieceLattices, text: str, count: int, seed: i
     return result
 
 
+class WordTable:
+    """The lattices of many distinct words, as arrays.
+
+    Every character of a word is a node, and so is each word's end.  A node's edges
+    are the pieces that begin there, the longest first; ``next`` is the node after a
+    piece, or -1 at the end.
+    """
+
+    def __init__(self, trie: PieceTrie, words: pa.Array):
+        ended = pc.binary_join_element_wise(words.cast(pa.string()), "\0", "")
+        codes = np.frombuffer(text_bytes(ended)[0].tobytes().decode().encode("utf-32-le"), np.uint32)
+        codes = np.where(codes == 0x20, np.uint32(ord(SPACE)), codes)
+        self.lengths = pc.utf8_length(ended).to_numpy().astype(np.int32)
+        ends = np.cumsum(self.lengths, dtype=np.int32) - 1
+        self.starts = ends - self.lengths + 1
+        left = np.repeat(ends, self.lengths) - np.arange(len(codes), dtype=np.int32)
+        found = trie.pieces_at(codes, left)
+        size = np.zeros(len(codes), np.int32)
+        ranks = []
+        for at, _ in found:
+            ranks.append(size[at])
+            size[at] += 1
+        # Edges lie in the order of their nodes' distances from the end of the word.
+        order = np.argsort(left.astype(np.uint16) if left.max() < 1 << 16 else left, kind="stable")
+        self.first = np.empty(len(order), np.int32)
+        bounds = offsets_of(size[order])
+        self.first[order] = bounds[:-1]
+        self.piece, self.next = np.empty(bounds[-1], np.int32), np.empty(bounds[-1], np.int32)
+        for length, ((at, pieces), rank) in enumerate(zip(found, ranks), 1):
+            edge = self.first[at] + size[at] - 1 - rank
+            after = at + length
+            self.piece[edge], self.next[edge] = pieces, np.where(left[after] > 0, after, -1)
+        self.weight = trie.weights(self.piece)
+        self._add_up(order, bounds, np.cumsum(np.bincount(left)))
+
+    def _add_up(self, order: np.ndarray, bounds: np.ndarray, levels: np.ndarray) -> None:
+        """From the words' ends on: log weight of all paths, chances of edges, and the chance that two draws are equal."""
+        self.total, self.equal = np.zeros(len(order)), np.ones(len(order))
+        self.limit = np.empty(len(self.piece))
+        for a, b in zip(levels.tolist(), levels[1:].tolist()):
+            nodes, low, high = order[a:b], bounds[a], bounds[b]
+            first, sizes, after = bounds[a:b] - low, np.diff(bounds[a : b + 1]), self.next[low:high]
+            weights = self.weight[low:high] + self.total[after]
+            top = np.maximum.reduceat(weights, first)
+            chances = np.exp(weights - np.repeat(top, sizes))
+            whole = np.add.reduceat(chances, first)
+            self.total[nodes] = top + np.log(whole)
+            chances /= np.repeat(whole, sizes)
+            self.equal[nodes] = np.add.reduceat(chances * chances * self.equal[after], first)
+            sums = np.cumsum(chances)
+            self.limit[low:high] = sums - np.repeat(sums[first] - chances[first], sizes)
+            self.limit[low + first + sizes - 1] = 2.0  # whatever is drawn, the last edge takes it
+
+    def paths(self, starts: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Draw a path from each start to the end of its word: all edges, and the number of each path's.
+
+        The random number at a node is a hash of the path's key and the node's place.
+        """
+        keys = keys - starts.astype(np.uint64) * _STEP
+        lanes, nodes, drawn = None, starts, []
+        lengths = np.ones(len(starts), np.int64)
+        while len(nodes):
+            chances = _uniform(keys + nodes.astype(np.uint64) * _STEP)
+            edges = self.first[nodes]
+            beyond = np.flatnonzero(chances > self.limit[edges])
+            while len(beyond):
+                edges[beyond] += 1
+                beyond = beyond[chances[beyond] > self.limit[edges[beyond]]]
+            drawn.append((lanes, edges))
+            nodes = self.next[edges]
+            going = np.flatnonzero(nodes >= 0)
+            nodes, keys, lanes = nodes[going], keys[going], going if lanes is None else lanes[going]
+            lengths[lanes] += 1
+        offsets = offsets_of(lengths)
+        result = np.empty(offsets[-1], np.int32)
+        for step, (lanes, edges) in enumerate(drawn):
+            result[offsets[:-1] if lanes is None else offsets[lanes] + step] = edges
+        return result, lengths
+
+    def ids(self, edges: np.ndarray, bounds: np.ndarray, trie: PieceTrie) -> pa.ListArray:
+        """Token ids of runs of edges; a character without a piece becomes its bytes."""
+        ids = self.piece[edges]
+        spelled = np.flatnonzero(ids < 0)
+        if len(spelled):
+            raw = [trie.spelled(-1 - code) for code in ids[spelled].tolist()]
+            sizes = np.ones(len(ids), np.int64)
+            sizes[spelled] = list(map(len, raw))
+            places = offsets_of(sizes)
+            ids = np.repeat(ids, sizes)
+            ids[expanded(places[spelled], sizes[spelled])] = list(chain.from_iterable(raw))
+            bounds = places[bounds]
+        return pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(ids))
+
+
+class PieceTrie:
+    """The vocabulary by common beginnings, to find the pieces at many places of a text at once."""
+
+    def __init__(self, lattices: PieceLattices):
+        prefixes = {"": 0}
+        for piece in lattices.pieces:
+            for end in range(1, len(piece) + 1):
+                prefixes.setdefault(piece[:end], len(prefixes))
+        codes = np.array([prefixes[p[:-1]] << 21 | ord(p[-1]) for p in prefixes if p], np.int64)
+        order = np.argsort(codes)
+        self._codes, self._nodes = codes[order], order + 1
+        self._roots = np.zeros(0x110000, np.int32)
+        single = codes < 1 << 21
+        self._roots[codes[single]] = np.flatnonzero(single) + 1
+        known = [lattices.pieces.get(p) for p in prefixes]
+        self._piece = np.array([k[0][0] if k else -1 for k in known], np.int32)
+        self._weight = np.zeros(self._piece.max() + 1)
+        self._weight[[k[0][0] for k in known if k]] = [k[1] for k in known if k]
+        self._bytes, self._byte_weight = lattices.bytes, lattices.byte_weight
+        # Pairs of ASCII bytes that no piece has inside.
+        self.cuts = np.zeros((256, 256), bool)
+        self.cuts[:128, :128] = True
+        for piece in lattices.pieces:
+            data = piece.replace(SPACE, " ").encode()
+            for pair in zip(data, data[1:]):
+                self.cuts[pair] = False
+        self.cuts = self.cuts.ravel()
+
+    def pieces_at(self, codes: np.ndarray, left: np.ndarray) -> list[tuple[np.ndarray, np.ndarray]]:
+        """Places and pieces of 1, 2, ... characters; a character without a piece is -1 less its code."""
+        at = np.flatnonzero(left)
+        nodes = self._roots[codes[at]]
+        pieces = self._piece[nodes]
+        found = [(at, np.where(pieces >= 0, pieces, -1 - codes[at].astype(np.int32)))]
+        at, nodes = at[nodes > 0], nodes[nodes > 0]
+        while len(at):
+            more = left[at] > len(found)
+            at, nodes = at[more], nodes[more]
+            wanted = (nodes.astype(np.int64) << 21) | codes[at + len(found)]
+            place = np.minimum(np.searchsorted(self._codes, wanted), len(self._codes) - 1)
+            known = self._codes[place] == wanted
+            at, nodes = at[known], self._nodes[place[known]]
+            pieces = self._piece[nodes]
+            found.append((at[pieces >= 0], pieces[pieces >= 0]))
+        return found
+
+    def spelled(self, code: int) -> list[int]:
+        """The byte tokens of a character."""
+        return [self._bytes[b] for b in chr(code).encode("utf-8", "replace")]
+
+    def weights(self, pieces: np.ndarray) -> np.ndarray:
+        """Log weights of pieces and of spelled characters."""
+        codes = -1 - pieces
+        sizes = 1 + (codes >= 0x80).astype(np.int64) + (codes >= 0x800) + (codes >= 0x10000)
+        return np.where(pieces >= 0, self._weight[np.maximum(pieces, 0)], sizes * self._byte_weight)
+
+
+_STEP = np.uint64(0x9E3779B97F4A7C15)
+
+
+def _uniform(keys: np.ndarray) -> np.ndarray:
+    """A random number above 0 and up to 1 for each key."""
+    keys = mixed(keys)
+    keys >>= np.uint64(11)
+    found = keys.view(np.int64).astype(np.float64)
+    found += 1
+    found *= 2.0**-53
+    return found
+
+
+def words_of(texts: pa.Array, trie: PieceTrie) -> tuple[pa.Array, np.ndarray]:
+    """All words of texts that begin with a space, and where each text's words start.
+
+    A word ends where no piece of the vocabulary goes on.
+    """
+    data, offsets = text_bytes(texts)
+    begins = np.ones(len(data), bool)
+    begins[1:] = trie.cuts[data[:-1].astype(np.int32) << 8 | data[1:]]
+    begins[offsets[:-1]] = True
+    starts = np.flatnonzero(begins)
+    bounds = pa.py_buffer(np.append(starts, len(data)))
+    words = pa.LargeStringArray.from_buffers(len(starts), bounds, pa.py_buffer(np.ascontiguousarray(data)))
+    return words, np.searchsorted(starts, offsets)
+
+
+class ArrivingPaths:
+    """Distinct paths of many texts in the order of their arrival."""
+
+    def __init__(self, table: WordTable, trie: PieceTrie, places: np.ndarray, offsets: np.ndarray, seeds: np.ndarray):
+        """``places``: words of all texts in the table, from ``offsets`` on; every text has one at least."""
+        self.table, self.trie, self.starts, self.offsets, self.seeds = table, trie, table.starts[places], offsets, mixed(seeds)
+        self.totals = np.add.reduceat(table.total[self.starts], offsets[:-1])
+        self.begins = offsets_of(table.lengths[places])[:-1]
+        self.begins -= np.repeat(self.begins[offsets[:-1]], np.diff(offsets))
+
+    def _keys(self, texts: np.ndarray, first: int, draws: int) -> np.ndarray:
+        return mixed(self.seeds[texts][:, None] + np.arange(first + 1, first + draws + 1).astype(np.uint64) * _STEP)
+
+    def waits(self, texts: np.ndarray, first: int, draws: int) -> np.ndarray:
+        """How long each of the paths ``first``, ... lets wait, a row per text."""
+        return -np.log(_uniform(self._keys(texts, first, draws)))
+
+    def draw(self, texts: np.ndarray, first: int, draws: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Paths ``first``, ... of some texts: edges, bounds of the paths, and log probabilities, a row per text."""
+        sizes = np.diff(self.offsets)[texts]
+        repeated = np.repeat(sizes, draws)
+        words = expanded(np.repeat(self.offsets[texts], draws), repeated)
+        keys = np.repeat(self._keys(texts, first, draws).ravel(), repeated)
+        edges, lengths = self.table.paths(self.starts[words], keys + (self.begins[words] + 1).astype(np.uint64) * _STEP)
+        bounds = offsets_of(lengths)[offsets_of(repeated)]
+        chances = np.add.reduceat(self.table.weight[edges], bounds[:-1]).reshape(-1, draws)
+        return edges, bounds, chances - self.totals[texts][:, None]
+
+    def sample(self, count: int, draws: int):
+        """Texts, and for ``count`` paths of each their ids, log probabilities and inclusion probabilities.
+
+        ``draws`` paths are drawn at first: one more than ``count``, or ``count`` if the next one is surely new.
+        """
+        texts = np.arange(len(self.seeds))
+        edges, bounds, chances = self.draw(texts, 0, draws)
+        times = self.waits(texts, 0, count + 1).sum(axis=1)
+        # Equal paths have equal probabilities.
+        alike = np.flatnonzero((np.diff(np.sort(chances, axis=1), axis=1) < 1e-6).any(axis=1))
+        again = {}
+        for text in alike.tolist():
+            runs = [edges[bounds[i] : bounds[i + 1]] for i in range(text * draws, (text + 1) * draws)]
+            if len({run.tobytes() for run in runs}) < draws:
+                again[text] = self._distinct(text, count)
+        plain = np.setdiff1d(texts, list(again))
+        kept = (plain[:, None] * draws + np.arange(count)).ravel()
+        sizes = np.diff(bounds)[kept]
+        parts = [(plain, edges[expanded(bounds[kept], sizes)], sizes, chances[plain, :count], times[plain])]
+        parts += [(np.array([text]), *found) for text, found in again.items()]
+        texts, edges, sizes, chances, times = map(np.concatenate, zip(*parts))
+        return texts, self.table.ids(edges, offsets_of(sizes), self.trie), chances, -np.expm1(-np.exp(chances) * times[:, None])
+
+    def _distinct(self, text: int, count: int):
+        """Draw for one text until one path more than ``count`` has arrived."""
+        found, time, drawn, draws = {}, 0.0, 0, 2 * count
+        while True:
+            edges, bounds, chances = self.draw(np.array([text]), drawn, draws)
+            waits = self.waits(np.array([text]), drawn, draws)
+            for a, b, chance, wait in zip(bounds, bounds[1:], chances[0], waits[0]):
+                time += wait
+                found.setdefault(edges[a:b].tobytes(), (edges[a:b], chance))
+                if len(found) > count:
+                    runs, chances = zip(*list(found.values())[:count])
+                    return np.concatenate(runs), np.array(list(map(len, runs))), np.array([chances]), np.array([time])
+            drawn += draws
+
+
+def _sampled(lattices: PieceLattices, trie: PieceTrie, texts: pa.Array, seeds: np.ndarray, count: int):
+    """Samples of texts in parts: the texts' places, and for ``count`` or fewer paths of each what a row holds."""
+    plain = pc.replace_substring(pc.fill_null(texts, ""), SPACE, " ")
+    words, offsets = words_of(pc.binary_join_element_wise("", plain, " "), trie)
+    words = words.dictionary_encode()
+    table, places = WordTable(trie, words.dictionary), words.indices.to_numpy()
+    with np.errstate(divide="ignore"):
+        equal = np.add.reduceat(np.log(table.equal[table.starts])[places], offsets[:-1])
+    searched = equal > np.log(REPEATS / count)
+    searched |= pc.equal(plain, "").to_numpy(zero_copy_only=False)
+    for text in np.flatnonzero(searched).tolist():
+        found = sample_segmentations(lattices, plain[text].as_py(), count, int(seeds[text] >> np.uint64(1)))
+        ids, chances, inclusion = zip(*found)
+        yield np.full(len(ids), text), np.arange(1, len(ids) + 1), pa.array(ids, pa.list_(pa.int32())), chances, inclusion
+    lengths, sizes = pc.binary_length(plain).to_numpy(), np.diff(offsets)
+    surely = equal < np.log(NEVER)
+    for drawn, draws in ((np.flatnonzero(surely), count), (np.flatnonzero(~surely & ~searched), count + 1)):
+        for i, j in steps(offsets_of(lengths[drawn]), DRAW_BYTES):
+            part = drawn[i:j]
+            words = places[expanded(offsets[part], sizes[part])]
+            paths = ArrivingPaths(table, trie, words, offsets_of(sizes[part]), seeds[part])
+            found, ids, chances, inclusion = paths.sample(count, draws)
+            yield np.repeat(part[found], count), np.tile(np.arange(1, count + 1), len(found)), ids, chances.ravel(), inclusion.ravel()
+
+
 @lru_cache(maxsize=2)
-def _lattices(path: str, sharpness: float) -> PieceLattices:
-    return PieceLattices(path, sharpness)
+def _lattices(path: str, sharpness: float) -> tuple[PieceLattices, PieceTrie]:
+    lattices = PieceLattices(path, sharpness)
+    return lattices, PieceTrie(lattices)
 
 
 def sampled_segmentations(
@@ -200,26 +488,15 @@ def sampled_segmentations(
     names = [*key, "sample", "ids", "log_probability", "inclusion"]
 
     def sample(batches):
-        lattices = _lattices(model_file, sharpness)
+        lattices, trie = _lattices(model_file, sharpness)
         for batch in batches:
-            found, held = [], 0
-
-            def result():
-                source, *columns = zip(*found)
-                keys = [batch.column(k).take(pa.array(source)) for k in range(len(key))]
-                return pa.RecordBatch.from_arrays([*keys, *(pa.array(c, t) for c, t in zip(columns, kinds))], names)
-
-            for row, (row_seed, text) in enumerate(zip(*(batch.column(len(key) + k).to_pylist() for k in (0, 1)))):
-                for k, (ids, chance, inclusion) in enumerate(
-                    sample_segmentations(lattices, text or "", count, row_seed % (1 << 63)), 1
-                ):
-                    found.append((row, k, ids, chance, inclusion))
-                    held += len(ids)
-                if held > BATCH_IDS:
-                    yield result()
-                    found, held = [], 0
-            if found:
-                yield result()
+            _, bounds = text_bytes(batch.column("_text"))
+            for i, j in steps(bounds, TABLE_BYTES):
+                part = batch.slice(i, j - i)
+                seeds = part.column("_seed").to_numpy().view(np.uint64)
+                for source, *columns in _sampled(lattices, trie, part.column("_text"), seeds, count):
+                    keys = [part.column(k).take(pa.array(source)) for k in range(len(key))]
+                    yield pa.RecordBatch.from_arrays([*keys, *(pa.array(c, t) for c, t in zip(columns, kinds))], names)
 
     fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in rows.schema.fields[: len(key)])
     return rows.mapInArrow(sample, f"{fields}, sample int, ids array<int>, log_probability double, inclusion double")

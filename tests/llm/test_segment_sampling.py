@@ -1,10 +1,12 @@
 from collections import Counter
 from math import exp
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from marketlake.llm import queries, segment_sampling
-from marketlake.llm.segment_sampling import SPACE, PieceLattices, model_path, sample_segmentations
+from marketlake.llm.segment_sampling import SPACE, PieceLattices, PieceTrie, model_path, sample_segmentations
 from tables import read
 
 
@@ -47,6 +49,27 @@ def test_samples_are_distinct_and_follow_the_probabilities(lattices):
             assert estimate[ids] / draws == pytest.approx(chance, rel=0.25, abs=0.01)
 
 
+def test_paths_drawn_for_many_texts_follow_the_probabilities(monkeypatch):
+    lattices = PieceLattices(model_path(), sharpness=0.1)  # flat enough that no text is searched
+    monkeypatch.setattr(segment_sampling, "sample_segmentations", None)
+    expected, draws = every_path(lattices, "the en"), 6000
+    first, estimate, texts = Counter(), Counter(), set()
+    seeds = np.arange(draws, dtype=np.uint64)
+    for source, sample, ids, chances, inclusion in segment_sampling._sampled(
+        lattices, PieceTrie(lattices), pa.array(["the en"] * draws), seeds, 3
+    ):
+        for text, k, path, chance, included in zip(source, sample, map(tuple, ids.to_pylist()), chances, inclusion):
+            texts.add((text, path))
+            first[path] += k == 1
+            assert exp(chance) == pytest.approx(expected[path])
+            estimate[path] += exp(chance) / included
+    assert len(texts) == 3 * draws
+    for path, chance in expected.items():
+        if chance > 0.01:
+            assert first[path] / draws == pytest.approx(chance, abs=0.03)
+            assert estimate[path] / draws == pytest.approx(chance, rel=0.25, abs=0.01)
+
+
 def test_few_segmentations_are_all_returned(lattices):
     expected = every_path(lattices, "at")
     found = sample_segmentations(lattices, "at", 1000, 1)
