@@ -44,6 +44,8 @@ FREQUENT = 1 << 22
 # Bytes of text for each bucket of rarer strings and words.
 BUCKET_BYTES = 12 << 20
 LEAST_BUCKETS = 48
+# Bytes of text whose counts a task adds up before it hands them on.
+COUNTED_BYTES = 16 << 20
 # Strings of up to so many bytes are broadcast.
 SHORT = 3
 # Bytes as they are read: in lower case, and every white space as a space.
@@ -101,20 +103,30 @@ def key_counts(texts: DataFrame) -> DataFrame:
 
     def counted(batches):
         for batch in batches:
-            data, offsets = text_bytes(batch.column("text"))
-            training = batch.column("training").to_numpy(zero_copy_only=False).astype(bool)
-            parts = {True: [], False: []}
-            for i, j in steps(offsets):
-                keys, owner, _ = text_keys(data[offsets[i] : offsets[j]], offsets[i : j + 1] - offsets[i])
-                trained = training[i:j][owner]
-                for kind, found in parts.items():
-                    found.append(np.unique(keys[trained == kind], return_counts=True))
+            _, bounds = text_bytes(batch.column("text"))
+            for first, last in steps(bounds, COUNTED_BYTES):
+                yield from added_up(batch.slice(first, last - first))
+                # The worker would keep the memory of what it has handed on.
+                pa.default_memory_pool().release_unused()
+
+    def added_up(batch):
+        data, offsets = text_bytes(batch.column("text"))
+        training = batch.column("training").to_numpy(zero_copy_only=False).astype(bool)
+        parts = {True: [], False: []}
+        for i, j in steps(offsets):
+            keys, owner, _ = text_keys(data[offsets[i] : offsets[j]], offsets[i : j + 1] - offsets[i])
+            trained = training[i:j][owner]
             for kind, found in parts.items():
-                if found:
-                    keys, where = np.unique(np.concatenate([p[0] for p in found]), return_inverse=True)
-                    n = np.bincount(where, np.concatenate([p[1] for p in found]), len(keys)).astype(np.int64)
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array(keys.view(np.int64)), pa.array(n), pa.array(n * kind)], ["key", "n", "trained"])
+                found.append(np.unique(keys[trained == kind], return_counts=True))
+        for kind, found in parts.items():
+            keys, n = (np.concatenate(part) for part in zip(*found))
+            found.clear()
+            order = np.argsort(keys, kind="stable")
+            keys, n = keys[order], n[order]
+            first = np.flatnonzero(np.append(True, keys[1:] != keys[:-1])[: len(keys)])
+            n = np.add.reduceat(n, first) if len(first) else n
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(keys[first].view(np.int64)), pa.array(n), pa.array(n * kind)], ["key", "n", "trained"])
 
     rows = texts.select("text", "training").mapInArrow(counted, "key long, n long, trained long")
     return rows.groupBy("key").agg(F.sum("n").alias("n"), F.sum("trained").alias("trained"))
@@ -350,6 +362,7 @@ def score_texts(
     def spread(batches):
         for batch in batches:
             yield from text_rows(batch, shared.value, buckets, schema)
+            pa.default_memory_pool().release_unused()
 
     parts = (
         rows.mapInArrow(spread, spread_type).groupBy("bucket")

@@ -53,6 +53,14 @@ def word_scores(rows):
             for i, ws in split.items()}
 
 
+def test_strings_are_counted_in_parts_of_a_batch(spark, monkeypatch):
+    texts = [("some words here " * 9, True), ("other words", False), (None, True), ("some words", True)] * 5
+    rows = spark.createDataFrame(texts, "text string, training boolean").coalesce(1)
+    whole = sorted(map(tuple, text_compression.key_counts(rows).collect()))
+    monkeypatch.setattr(text_compression, "COUNTED_BYTES", 100)
+    assert sorted(map(tuple, text_compression.key_counts(rows).collect())) == whole
+
+
 def test_scores_of_documents(spark):
     docs = read(spark, "sf0.01", "documents").select("doc_id", "text").union(
         spark.createDataFrame([(10_001, None), (10_002, ""), (10_003, " \n "), (10_004, "The " * 50_000)], "doc_id long, text string")
