@@ -1,8 +1,7 @@
 """Return correlations between tickers: top peers and peer groups.
 
 Correlating every pair of tickers is a matrix product over trading days, so
-it runs as a blocked product.  Tickers are hashed into blocks whose size is
-fixed (not the data size); every ticker's return vector is sent to the tasks
+it runs as a blocked product.  Tickers are hashed into blocks of a bounded size; every ticker's return vector is sent to the tasks
 of its block's pairs, and one grouped pandas task per pair of blocks computes
 all masked Pearson correlations of that block pair with numpy.  A task emits
 only what the query needs (each ticker's best candidates, or the strong
@@ -37,6 +36,10 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 # Tickers of a block; a few hundred tickers already spread over several tasks.
 BLOCK_TICKERS = 256
+# Every vector is sent once per block, so blocks grow before there are more of them than
+# BLOCKS, up to a size whose matrices still fit a task.
+BLOCKS = 8
+MOST_TICKERS = 1024
 # Share of its sum of squares below which a variance is rounding.
 FLAT = 1e-12
 
@@ -163,6 +166,12 @@ def _pair_task(mode: str, k: int, threshold: float, min_common: int):
     return run
 
 
+def block_count(tickers: int, block_size: int = BLOCK_TICKERS) -> int:
+    """How many blocks of ``block_size`` tickers, or of more where that would make more than BLOCKS."""
+    size = max(block_size, min(MOST_TICKERS, math.ceil(tickers / BLOCKS)))
+    return max(1, math.ceil(tickers / size))
+
+
 def correlated_pairs(
     returns: DataFrame,
     mode: str = "top",
@@ -179,7 +188,7 @@ def correlated_pairs(
     """
     vectors = materialize(return_vectors(returns))
     n_tickers = vectors.count()
-    blocks = max(1, math.ceil(n_tickers / block_size))
+    blocks = block_count(n_tickers, block_size)
     keyed = vectors.withColumn("block", F.pmod(F.xxhash64("ticker"), F.lit(blocks)).cast("int"))
     spread = keyed.select(
         "*", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias("other")

@@ -47,6 +47,11 @@ def test_top_peers_match_brute_force(spark, returns_pd, block_size):
     assert len(got) == sum(min(3, len(v)) for v in want.values())
 
 
+def test_vectors_are_not_sent_to_ever_more_small_blocks():
+    assert [corr_ops.block_count(n) for n in (0, 1, 256, 600, 2_000, 8_000)] == [1, 1, 1, 3, 8, 8]
+    assert corr_ops.block_count(102_400) == 100
+
+
 def test_peer_groups_are_components_of_strong_edges(spark, returns_pd):
     exact = pairwise(returns_pd)
     nodes = sorted(returns_pd["ticker"].unique())
