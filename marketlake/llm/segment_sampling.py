@@ -454,7 +454,7 @@ def _sampled(lattices: PieceLattices, trie: PieceTrie, texts: pa.Array, seeds: n
     searched = equal > np.log(REPEATS / count)
     searched |= pc.equal(plain, "").to_numpy(zero_copy_only=False)
     for text in np.flatnonzero(searched).tolist():
-        found = sample_segmentations(lattices, plain[text].as_py(), count, int(seeds[text] >> np.uint64(1)))
+        found = sample_segmentations(lattices, plain[text].as_py(), count, int(seeds[text]) % (1 << 63))
         ids, chances, inclusion = zip(*found)
         yield np.full(len(ids), text), np.arange(1, len(ids) + 1), pa.array(ids, pa.list_(pa.int32())), chances, inclusion
     lengths, sizes = pc.binary_length(plain).to_numpy(), np.diff(offsets)
