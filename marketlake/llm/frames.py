@@ -8,13 +8,13 @@ from marketlake.sinks.tables import land
 from marketlake.work import run_dir
 
 
-def landed(df: DataFrame, label: str) -> DataFrame:
+def landed(df: DataFrame, label: str, **options) -> DataFrame:
     """Write a frame once below the shared checkpoint folder and read it from there.
 
     Several later steps then read files instead of computing the frame again,
-    and the files outlive any executor.
+    and the files outlive any executor.  ``options`` go to the writer.
     """
-    return land(df, run_dir(df.sparkSession, label))
+    return land(df, run_dir(df.sparkSession, label), **options)
 
 
 def spare_name(df: DataFrame, wanted: str) -> str:

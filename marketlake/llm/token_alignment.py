@@ -42,6 +42,9 @@ KNOWN_PAIRS = 1 << 21
 REMEMBERED_WORDS = 100_000
 # Bytes of text that are aligned together.
 STEP_BYTES = 2 << 20
+# Aligned batches that are written and read in one go; each takes some MB, so the default of 128 MB
+# or 100 rows, whichever is more, would hold hundreds of MB for every task.
+ROWS_TOGETHER = 8
 
 
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
@@ -282,7 +285,10 @@ def align_documents(
     ``count_sum`` adds up the links' document counts, and ``groups_sha256`` is the
     digest of all groups as text (``a1,a2|b1;a3|b2,b3``), empty without tokens.
     """
-    aligned = landed(align_batches(docs, byte_level_file, piece_file, id_col, text_col), "alignments")
+    aligned = landed(
+        align_batches(docs, byte_level_file, piece_file, id_col, text_col), "alignments",
+        **{"parquet.block.row.count.limit": ROWS_TOGETHER},
+    )
     counts = pair_counts(aligned)
     frequent, least = frequent_pairs(counts, known_pairs)
     sent = docs.sparkSession.sparkContext.broadcast([column.to_numpy() for column in frequent.columns])

@@ -3,6 +3,7 @@
 import hashlib
 from collections import Counter
 
+import pyarrow.parquet as pq
 import pytest
 from sentencepiece import SentencePieceProcessor
 from test_packing import ODD, random_texts, reference
@@ -75,6 +76,20 @@ def test_empty_table_and_long_text(spark):
     assert token_alignment.align_documents(docs.limit(0), *FILES).count() == 0
 
 
+def test_few_aligned_batches_are_held_together(spark, monkeypatch):
+    frames, land = [], token_alignment.landed
+    monkeypatch.setattr(token_alignment, "landed", lambda *args, **options: frames.append(land(*args, **options)) or frames[-1])
+    docs = spark.range(20).selectExpr("id as doc_id", "concat('word ', id) as text").coalesce(1)
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 1)  # so each text is a batch
+    try:
+        assert token_alignment.align_documents(docs, *FILES).count() == 20
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    files = [pq.ParquetFile(name.removeprefix("file://")).metadata for name in frames[0].inputFiles()]
+    sizes = [file.row_group(i).num_rows for file in files for i in range(file.num_row_groups)]
+    assert sum(sizes) == 20 and max(sizes) <= token_alignment.ROWS_TOGETHER
+
+
 def test_query(spark):
     docs = read(spark, "sf0.001", "documents")
     folder = docs.inputFiles()[0].rsplit("/", 1)[0]
