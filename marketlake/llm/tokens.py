@@ -17,7 +17,7 @@ from functools import lru_cache
 import numpy as np
 
 # Words a worker remembers before it starts afresh, and the longest of them; bounds its memory.
-REMEMBERED_WORDS = 1_000_000
+REMEMBERED_WORDS = 250_000
 REMEMBERED_CHARS = 100
 # Characters of text encoded in one step.
 STEP_CHARS = 1 << 20

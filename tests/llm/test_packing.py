@@ -1,4 +1,5 @@
 import random
+import tracemalloc
 import zlib
 
 import numpy as np
@@ -86,3 +87,15 @@ def test_query_columns(spark):
         assert row.ids_crc32 == zlib.crc32(ids[row.start : row.start + row.length].tobytes())
     assert found.columns == ["doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset"]
     assert found.where("ids_crc32 < 0 or length > 1024").count() == 0
+
+
+def test_remembered_words_take_bounded_memory():
+    encoder = Encoder(tokenizer_path())
+    tracemalloc.start()
+    try:
+        for part in range(8):
+            # Words made up for the test, all of them different.
+            encoder.encode(" ".join(f"w{part}x{n}" for n in range(100_000)))
+        assert tracemalloc.get_traced_memory()[0] < 64e6
+    finally:
+        tracemalloc.stop()
