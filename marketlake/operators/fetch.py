@@ -21,10 +21,10 @@ import urllib.request
 import uuid
 from datetime import datetime, timezone
 
-import pandas as pd
 import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from marketlake.schemas import PRICE_REPLIES
@@ -49,6 +49,9 @@ PROVIDER_REPLY = T.StructType(
     [*PRICE_REPLIES.fields, T.StructField("ticker", T.StringType()), T.StructField("reason", T.StringType())]
 )
 
+# Rows of replies that a task hands on together.
+HANDED_ROWS = 1000
+
 REPLY_FIELDS = [
     "bar_date",
     "open_price",
@@ -98,23 +101,26 @@ def remembering(fetch, folder: str):
 
 
 def _fetch_archives(fetch, timeout: float, pause: float):
-    def run(frames):
+    types = [pa.string()] * 4 + [pa.timestamp("us", "UTC"), pa.binary(), pa.int64(), pa.string()]
+    schema = pa.schema(list(zip(FETCHED_ARCHIVE.names, types)))
+
+    def run(batches):
         first = True
-        for pdf in frames:
-            for row in pdf.itertuples(index=False):
+        for batch in batches:
+            for row in batch.to_pylist():
                 if not first and pause > 0:
                     time.sleep(pause)
                 first = False
                 stamp = datetime.now(timezone.utc)
                 try:
-                    content = fetch(row.url, timeout)
+                    content = fetch(row["url"], timeout)
                     reason = None if content else "empty"
                 except Exception as exc:
                     content, reason = None, f"{type(exc).__name__}: {exc}"
-                fetched = (row.ticker, row.tahun, row.triwulan, row.url, stamp, content,
-                           len(content) if content is not None else None, reason)
+                length = len(content) if content is not None else None
+                fetched = row | {"fetched_at": stamp, "content": content, "length": length, "reason": reason}
                 # One archive at a time, so a task never holds more.
-                yield pd.DataFrame([fetched], columns=[f.name for f in FETCHED_ARCHIVE.fields])
+                yield pa.RecordBatch.from_pylist([fetched], schema)
 
     return run
 
@@ -132,7 +138,7 @@ def fetch_filing_archives(
     the fetch time.  Land the result before reading it twice.
     """
     rows = manifest.select("ticker", "tahun", "triwulan", "url").repartition(concurrency)
-    return rows.mapInPandas(_fetch_archives(fetch, timeout, pause), FETCHED_ARCHIVE)
+    return rows.mapInArrow(_fetch_archives(fetch, timeout, pause), FETCHED_ARCHIVE)
 
 
 def folder_provider(base_url: str, timeout: float = 30.0):
@@ -168,43 +174,51 @@ def _number(value) -> float | None:
         return None
 
 
-def _fetch_bars(provider, run_date, suffix: str, pause: float):
-    columns = [f.name for f in PROVIDER_REPLY.fields]
+def _fetch_bars(provider, suffix: str, pause: float):
+    schema = pa.schema([(name, pa.string()) for name in ("ticker", "symbol", "bar_date", "fetched_at", "reason")]
+                       + [("fetch_id", pa.int64())] + [(name, pa.float64()) for name in REPLY_FIELDS[1:]])
 
-    def run(frames):
-        first = True
-        for pdf in frames:
-            for ticker, *day in pdf.itertuples(index=False):
-                out = []
+    def run(batches):
+        first, out = True, []
+        for batch in batches:
+            for ticker, *day in zip(*(column.to_pylist() for column in batch.columns)):
                 if not first and pause > 0:
                     time.sleep(pause)
                 first = False
                 symbol = f"{ticker}{suffix}"
                 stamp = datetime.now(timezone.utc)
-                base = dict.fromkeys(columns)
-                base.update(fetched_at=stamp, run_date=run_date, symbol=symbol, ticker=ticker)
-                base.update(bar_date=str(day[0]) if day else None)
+                base = {"ticker": ticker, "symbol": symbol, "fetched_at": stamp.isoformat()}
+                base["bar_date"] = str(day[0]) if day else None
                 try:
-                    replies = provider(symbol, *day) or []
+                    replies, reason = provider(symbol, *day) or [], "empty"
                 except Exception as exc:
-                    replies = []
-                    out.append({**base, "reason": f"{type(exc).__name__}: {exc}"})
-                if not replies and not out:
-                    out.append({**base, "reason": "empty"})
+                    replies, reason = [], f"{type(exc).__name__}: {exc}"
+                if not replies:
+                    out.append({**base, "reason": reason})
                 for reply in replies:
-                    row = dict(base)
-                    row.update({k: reply.get(k) for k in REPLY_FIELDS})
-                    row["fetch_id"] = reply.get("fetch_id", _reply_id(symbol, str(row["bar_date"]), stamp))
+                    row = base | {name: _number(reply.get(name)) for name in REPLY_FIELDS[1:]}
+                    bar_date = reply.get("bar_date")
+                    row["bar_date"] = None if bar_date is None else str(bar_date)
+                    row["fetch_id"] = reply.get("fetch_id", _reply_id(symbol, str(bar_date), stamp))
                     if "fetched_at" in reply:
-                        row["fetched_at"] = datetime.fromisoformat(reply["fetched_at"])
+                        row["fetched_at"] = datetime.fromisoformat(reply["fetched_at"]).isoformat()
                     out.append(row)
-                frame = pd.DataFrame(out, columns=columns)
-                for name in REPLY_FIELDS[1:]:
-                    # Arrow arrays tell a missing value from one that is not a number.
-                    frame[name] = pd.arrays.ArrowExtensionArray(pa.array([_number(row[name]) for row in out], pa.float64()))
-                yield frame
+                # Handing rows on costs far more than a row itself.
+                if len(out) >= HANDED_ROWS:
+                    yield pa.RecordBatch.from_pylist(out, schema)
+                    out = []
+        if out:
+            yield pa.RecordBatch.from_pylist(out, schema)
 
-    return run
+    types = {field.name: field.dataType for field in PROVIDER_REPLY}
+    texts = {"fetched_at": T.StringType()}
+    return run, T.StructType([T.StructField(name, texts.get(name, types[name])) for name in schema.names])
+
+
+def _provider_replies(wanted: DataFrame, provider, run_date, suffix: str, pause: float) -> DataFrame:
+    rows = wanted.mapInArrow(*_fetch_bars(provider, suffix, pause))
+    given = {"fetched_at": F.col("fetched_at").cast("timestamp"), "run_date": F.lit(run_date).cast("date")}
+    return rows.select(*(given.get(name, F.col(name)).alias(name) for name in PROVIDER_REPLY.fieldNames()))
 
 
 def fetch_price_bars(
@@ -221,7 +235,7 @@ def fetch_price_bars(
     reason for a ticker whose request failed or came back empty.
     """
     listed = tickers.select("ticker").distinct().repartition(concurrency)
-    return listed.mapInPandas(_fetch_bars(provider, run_date, suffix, pause), PROVIDER_REPLY)
+    return _provider_replies(listed, provider, run_date, suffix, pause)
 
 
 def fetch_missing_days(
@@ -239,4 +253,4 @@ def fetch_missing_days(
     The rows are those of ``fetch_price_bars``; a failure names the day it was asked for.
     """
     wanted = days.select("ticker", "bar_date").distinct().repartition(concurrency)
-    return wanted.mapInPandas(_fetch_bars(provider, run_date, suffix, pause), PROVIDER_REPLY)
+    return _provider_replies(wanted, provider, run_date, suffix, pause)

@@ -3,6 +3,7 @@
 import datetime as dt
 import os
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from conftest import data_dir
@@ -260,3 +261,15 @@ def test_daily_price_flow(spark, scratch):
     assert load.count == 1
     assert [(r["ticker"], r["reason"]) for r in load.rejects.collect()] == [("BBBB", "missing_volume")]
     assert {r["ticker"] for r in load.missing.collect()} == {"CCCC"}
+
+
+def test_replies_of_many_requests_are_handed_on_together():
+    # Tickers and answers made up for the test.
+    wanted = pa.RecordBatch.from_pydict({"ticker": [f"T{n}" for n in range(500)]})
+    answer = {"bar_date": "2025-05-12", "close_price": 7, "volume": float("nan"), "fetched_at": "2025-05-12T09:00:00+07:00"}
+    run, _ = fetch_ops._fetch_bars(lambda symbol: [answer] if symbol != "T3.JK" else [], ".JK", 0.0)
+    (batch,) = run([wanted])
+    rows = batch.to_pylist()
+    assert [r["ticker"] for r in rows] == wanted.column("ticker").to_pylist()
+    assert [r["ticker"] for r in rows if r["reason"]] == ["T3"]
+    assert rows[0]["close_price"] == 7.0 and rows[0]["volume"] != rows[0]["volume"] and rows[0]["open_price"] is None
