@@ -1,11 +1,14 @@
 """Archive decoding and the fact rules of both readers, on archives built here."""
 
 import io
+import tracemalloc
 import zipfile
 from datetime import datetime
 
+import pyarrow as pa
 import pytest
 
+from marketlake.operators import decode
 from marketlake.operators import filings as ops
 from marketlake.operators.decode import SCHEDULED, STANDALONE, decode_archive, decode_archives
 from marketlake.schemas import ARCHIVE_LISTING
@@ -193,6 +196,20 @@ def test_large_filings_come_in_several_pieces(spark):
         assert [e.raw_text for e in found["AB3"].elements] == [f"v{i}" for i in range(203)]
 
 
+def test_more_archives_in_a_batch_take_no_more_memory():
+    facts = "".join(f'<f{i} contextRef="C">v{i}</f{i}>' for i in range(500))
+    content = make_zip([("instance.xbrl", f"<r>{facts}</r>".encode())])
+    peaks = []
+    for archives in (20, 20, 120):  # the first run also fills caches
+        batch = pa.RecordBatch.from_pydict({"content": [content] * archives})
+        tracemalloc.start()
+        rows = sum(out.num_rows for out in decode._decoder(SCHEDULED, [], decode.PIECE_ELEMENTS, None)([batch]))
+        peaks.append(tracemalloc.get_traced_memory()[1])
+        tracemalloc.stop()
+        assert rows == archives
+    assert peaks[2] < 1.5 * peaks[1]
+
+
 def test_damaged_member_with_bad_xml_is_no_zip():
     good = make_zip([("instance.xbrl", b"<r><open>" + bytes(range(32, 127)) * 3000)])
     assert decode_archive(good, SCHEDULED)[1] == "bad_xml"
